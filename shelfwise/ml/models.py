@@ -1,0 +1,163 @@
+"""Training and applying best-seller classifiers.
+
+A model is a plain ``PipelineModel``: medians, scaling, category encoding and classifier are
+fitted on the same rows, and are saved and loaded together.
+"""
+
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import (
+    FeatureHasher,
+    Imputer,
+    OneHotEncoder,
+    SQLTransformer,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwise.functions import products as rules
+from shelfwise.ml.features import FEATURES, require_values, with_feature_vectors
+from shelfwise.ml.metrics import THRESHOLD
+from shelfwise.ml.splits import SEED
+from shelfwise.session import cached, parallelism
+from shelfwise.sources.tables import literal_table
+
+FOREST_TREES = 100
+FOREST_DEPTH = 6
+
+# A model holds its category names, so beyond this many they are hashed into as many slots.
+MAX_CATEGORY_SLOTS = 4096
+
+# Declared on the label so that Spark neither scans for the classes nor finds only one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+@dataclass(frozen=True)
+class LogisticFit:
+    """Weights by term, on the standardised scale, and how the optimiser fared."""
+
+    coefficients: dict[str, float]
+    iterations: int
+    converged: bool
+
+
+def forest(max_depth: int = FOREST_DEPTH) -> RandomForestClassifier:
+    """The standard best-seller classifier."""
+    return RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=max_depth, seed=SEED)
+
+
+def logistic() -> LogisticRegression:
+    """The linear alternative. A light penalty keeps one-label categories' weights finite."""
+    return LogisticRegression(regParam=0.001, tol=1e-5)
+
+
+def training_rows(
+    examples: DataFrame, columns: Sequence[str], key: str = "asin"
+) -> AbstractContextManager[DataFrame]:
+    """The examples cached for the many passes of a fit, spread evenly and in a fixed order.
+
+    A forest draws its samples by row position. Ordering by ``key`` makes the model independent
+    of the file layout, and a partition that is recomputed after a failure identical.
+    """
+    narrow = examples.select(key, *columns, F.col("label").alias("label", metadata=_TWO_CLASSES))
+    spread = narrow.repartition(parallelism(examples.sparkSession), key)
+    return cached(spread.sortWithinPartitions(key).drop(key))
+
+
+def fit_preparation(
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    with_category: bool = False,
+    max_category_slots: int = MAX_CATEGORY_SLOTS,
+) -> PipelineModel:
+    """Learn from ``rows`` how to fill, standardise and assemble the ``features`` vector."""
+    checks = [F.count(name).alias(name) for name in features]
+    if with_category:
+        checks.append(F.approx_count_distinct("category_name").alias("categories"))
+    counts = rows.agg(*checks).first()
+    require_values(features, [name for name in features if counts[name]])
+
+    filled = [f"filled_{name}" for name in features]
+    scaled = "scaled" if with_category else "features"
+    stages = [
+        Imputer(strategy="median", inputCols=list(features), outputCols=filled),
+        VectorAssembler(inputCols=filled, outputCol="filled"),
+        StandardScaler(withMean=True, inputCol="filled", outputCol=scaled),
+    ]
+    if with_category:
+        stages += _category_stages(counts["categories"], max_category_slots)
+        stages.append(VectorAssembler(inputCols=[scaled, "category_vector"], outputCol="features"))
+    return Pipeline(stages=stages).fit(rows)
+
+
+def fit_classifier(
+    rows: DataFrame, preparation: PipelineModel, classifier: Estimator
+) -> PipelineModel:
+    """Train ``classifier`` behind a fitted preparation, which several classifiers may share."""
+    fitted = classifier.fit(preparation.transform(rows))
+    # The training summary holds the whole session and would travel to every scoring task, which
+    # fails once anyone has used an Observation in that session. Python has no call to drop it.
+    fitted._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([*preparation.stages, fitted])
+
+
+def train(
+    examples: DataFrame,
+    classifier: Estimator,
+    features: Sequence[str] = FEATURES,
+    with_category: bool = False,
+    key: str = "asin",
+) -> PipelineModel:
+    """A whole model learned from ``examples`` and nothing else; pass only training rows."""
+    columns = [*features, "category_name"] if with_category else features
+    with training_rows(examples, columns, key) as rows:
+        return fit_classifier(rows, fit_preparation(rows, features, with_category), classifier)
+
+
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the model's ``probability`` of a best seller and the 0/1 ``prediction`` it implies."""
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    scored = model.transform(rows).select(*rows.columns, probability)
+    return scored.withColumn("prediction", (F.col("probability") > THRESHOLD).cast("int"))
+
+
+def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """The five features by their share of a forest's impurity decrease, highest first."""
+    shares = dict(zip(FEATURES, model.stages[-1].featureImportances.toArray().tolist()))
+    ranked = sorted(shares, key=shares.get, reverse=True)
+    rows = [(name, shares[name], place) for place, name in enumerate(ranked, start=1)]
+    return literal_table(spark, rows, {"feature": "string", "importance": "double", "place": "int"})
+
+
+def fit_logistic_weights(products: DataFrame, max_iterations: int = 200) -> LogisticFit:
+    """Maximum-likelihood weights of the exactly filled and standardised features; no penalty."""
+    vectors = with_feature_vectors(products.where(rules.is_labelled()))
+    examples = vectors.withColumn("features", array_to_vector(F.col("features")))
+    with training_rows(examples, ["features"]) as rows:
+        model = LogisticRegression(maxIter=max_iterations, tol=1e-9).fit(rows)
+    weights = dict(zip(FEATURES, model.coefficients.toArray().tolist()))
+    iterations = model.summary.totalIterations
+    return LogisticFit(
+        {"intercept": model.intercept, **weights}, iterations, iterations < max_iterations
+    )
+
+
+def _category_stages(categories: int, max_slots: int) -> list[Estimator | Transformer]:
+    """Stages that make ``category_vector``; null and unseen names are allowed."""
+    if categories > max_slots:
+        hasher = FeatureHasher(inputCols=["category_name"], outputCol="category_vector")
+        return [hasher.setNumFeatures(max_slots)]
+    return [
+        # Spark ML names every slot after its category and rejects the empty name.
+        SQLTransformer(statement="SELECT *, concat('=', category_name) AS category FROM __THIS__"),
+        StringIndexer(inputCol="category", outputCol="category_slot", handleInvalid="keep"),
+        OneHotEncoder(inputCol="category_slot", outputCol="category_vector", dropLast=False),
+    ]

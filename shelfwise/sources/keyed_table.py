@@ -1,0 +1,68 @@
+"""A stored table with one row per key that takes changes without being rewritten."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwise.sources.outputs import Output, Version
+from shelfwise.sources.schemas import ddl
+from shelfwise.sources.scratch import stage
+
+MAX_FOLDERS = 16
+
+_ROWS = "rows"
+_VERSION = "_version"
+
+
+class KeyedTable:
+    """A base folder of Parquet rows plus folders of later rows that replace or add to them.
+
+    A change costs as much as the rows it holds. Once there are ``max_folders`` folders, the next
+    change folds them into a new base, which keeps reading cheap. Null is a key like any other.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, max_folders: int = MAX_FOLDERS):
+        self.output = Output(spark, root)
+        self._spark = spark
+        self._key = key
+        self._max_folders = max_folders
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        version = self.output.current()
+        reader = self._spark.read.schema(version.notes["schema"])
+        base, *later = version.paths(_ROWS)
+        rows = reader.parquet(base).drop(_VERSION)
+        if not later:
+            return rows
+        changes = reader.parquet(*later)
+        if len(later) > 1:
+            newest = F.max_by(F.struct(*rows.columns), _VERSION).alias("newest")
+            changes = changes.groupBy(self._key).agg(newest).select("newest.*")
+        return self._overlay(rows, changes.drop(_VERSION))
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> Version:
+        """Store ``rows``, at most one per key, in place of the current rows of their keys."""
+        with self.upserting(rows, **notes) as draft:
+            return draft
+
+    @contextmanager
+    def upserting(self, rows: DataFrame, **notes: Any) -> Iterator[Version]:
+        """Like ``upsert``, but what the block writes into the draft is published with the rows."""
+        previous = self.output.latest()
+        fold = previous is not None and len(previous.folders) >= self._max_folders
+        if fold:
+            rows = self._overlay(self.read(), stage(rows))
+        with self.output.publish(append=not fold, **notes) as draft:
+            stored = rows.withColumn(_VERSION, F.lit(draft.number))
+            stored.write.parquet(draft.path(_ROWS))
+            draft.notes["schema"] = ddl(dict(stored.dtypes))
+            yield draft
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = changes.select(F.col(self._key).alias("_changed"))
+        kept = rows.join(changed, F.col(self._key).eqNullSafe(F.col("_changed")), "left_anti")
+        return kept.unionByName(changes)
