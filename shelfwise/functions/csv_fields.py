@@ -7,23 +7,30 @@ whether a record is sound and how it is trimmed.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma, any quoted stretches (a doubled quote joins two; the last may be unclosed), then the
-# rest up to the next comma. Possessive quantifiers keep matching linear and off the JVM stack.
-_FIELD = ',((?:"[^"]*+"?)*+[^,]*+)'
+# A comma, then either a quoted field up to its closing quote (and beyond, if stray text follows)
+# or a plain field. Possessive quantifiers keep matching linear and off the JVM's stack.
+_FIELD = ',("(?:[^"]++|"")*+(?:"[^,]++)?|[^,]*+)'
 
 
 def split_fields(record: Column | str) -> Column:
-    """The record's fields as written, quotes included. Backslashes are ordinary characters."""
+    """The record's fields, for ``field_text`` to read; a quoted one keeps its opening quote.
+
+    An unclosed quote runs to the end of the record. Backslashes are ordinary characters.
+    """
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
 
 
-def field_at(fields: Column | str, position: Column | int, trim: bool = False) -> Column:
-    """The text of one of ``split_fields``' fields, counted from 0; null if empty or missing.
+def field_text(fields: Column | str, position: Column | int, trim: bool = False) -> Column:
+    """The unquoted text of one of ``split_fields``' fields, counted from 0; null if missing.
 
     With ``trim``, an unquoted field loses its outer spaces and tabs; a quoted one never does.
     """
     written = F.get(fields, position)
-    unquoted = F.regexp_replace(F.substr(written, F.lit(2)), '"("?)', "$1")
-    plain = F.regexp_extract(written, r"(?s)[^ \t](?:.*[^ \t])?", 0) if trim else written
-    text = F.when(written.startswith('"'), unquoted).otherwise(plain)
-    return F.nullif(text, F.lit(""))
+    unquoted = F.replace(F.substr(written, F.lit(2)), F.lit('""'), F.lit('"'))
+    plain = F.btrim(written, F.lit(" \t")) if trim else written
+    return F.when(written.startswith('"'), unquoted).otherwise(plain)
+
+
+def field_at(fields: Column | str, position: Column | int, trim: bool = False) -> Column:
+    """Like ``field_text``, but an empty field is null too."""
+    return F.nullif(field_text(fields, position, trim), F.lit(""))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.csv_fields import field_at, split_fields
+from shelfwise.functions.csv_fields import field_text, split_fields
 from shelfwise.functions.numbers import or_zero, to_whole_number
 from shelfwise.functions.text import strip
 from shelfwise.operators.joins import join_null_safe
@@ -22,8 +22,8 @@ def demand_from_lines(lines: DataFrame) -> DataFrame:
     stripped = with_computed_once(lines, line=strip("line_text"))
     records = stripped.where(~F.col("line").startswith(HEADER_START))
     texts = records.select(split_fields("line").alias("fields")).select(
-        field_at("fields", EXPORT_POSITIONS["category_name"]).alias("category"),
-        field_at("fields", EXPORT_POSITIONS["bought_in_last_month"]).alias("purchases"),
+        field_text("fields", EXPORT_POSITIONS["category_name"]).alias("category"),
+        field_text("fields", EXPORT_POSITIONS["bought_in_last_month"]).alias("purchases"),
     )
     sales = with_computed_once(
         texts, category_name=strip("category"), units=to_whole_number("purchases")

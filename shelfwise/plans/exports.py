@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.csv_fields import field_at, split_fields
+from shelfwise.functions.csv_fields import field_text, split_fields
 from shelfwise.operators.joins import join_lookup
 from shelfwise.operators.parsing import parse_export_lines
 from shelfwise.plans.publishing import check_row_count
@@ -35,7 +35,7 @@ def read_export_files(spark: SparkSession, location: str) -> DataFrame:
     has, and a column is null for the files that lack it. A file without a header has the standard
     layout.
     """
-    is_header = field_at(split_fields("line_text"), 0, trim=True) == HEADER_START
+    is_header = field_text(split_fields("line_text"), 0, trim=True) == HEADER_START
     header = F.when(is_header, F.col("line_text")).otherwise(EXPORT_HEADER).alias("header")
     files = checkpoint(read_first_lines(spark, location).select("file_name", "file_size", header))
     headers = [row.header for row in files.select("header").distinct().take(MAX_LAYOUTS + 1)]
