@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A comma, then either a quoted field up to its closing quote (and beyond, if stray text follows)
-# or a plain field. Possessive quantifiers keep matching linear and off the JVM's stack.
-_FIELD = ',("(?:[^"]++|"")*+(?:"[^,]++)?|[^,]*+)'
+# or a plain field. Nothing can backtrack, and the possessive group stays off the JVM's stack.
+_FIELD = ',("[^"]*(?:""[^"]*)*+(?:"[^,]+)?|[^,]*)'
 
 
 def split_fields(record: Column | str) -> Column:

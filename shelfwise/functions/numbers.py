@@ -1,7 +1,8 @@
 """Reading numbers and flags from dirty text, and arithmetic that stays finite.
 
 Nothing here raises under ANSI mode. Spark's own casts are too lenient to use alone: they accept
-``inf``, ``nan``, ``1.5d`` and hexadecimal floats, and one NaN spoils every mean it enters.
+``inf``, ``nan``, ``1.5d`` and hexadecimal floats, and one NaN spoils every mean it enters. Bad
+text is turned to null before it reaches a cast, which would build an exception for each such cell.
 """
 
 import sys
@@ -9,10 +10,10 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import padded, spells
+from shelfwise.functions.text import matching, spells
 
-INTEGER = r"[+-]?[0-9]++"
-DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+INTEGER = r"[+-]?[0-9]+"
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 LARGEST_EXACT_INTEGER = float(2**53 - 1)
 
@@ -29,17 +30,18 @@ def or_zero(value: Column | str) -> Column:
 
 def to_number(text: Column | str) -> Column:
     """Finite decimal text as a double, anything else as null."""
-    return finite(F.regexp_extract(text, padded(DECIMAL), 1).try_cast("double"))
+    return finite(matching(text, DECIMAL).try_cast("double"))
 
 
 def is_number(text: Column | str) -> Column:
-    """Whether ``to_number`` can read the text; cheaper than it where most cells are words."""
-    return spells(text, DECIMAL) & to_number(text).isNotNull()
+    """Whether ``to_number`` can read the text. Never null."""
+    value = matching(text, DECIMAL).try_cast("double")
+    return (F.abs(value) <= sys.float_info.max).eqNullSafe(True)
 
 
 def to_whole_number(text: Column | str) -> Column:
     """Finite decimal text truncated toward zero; null if unreadable or beyond 64 bits."""
-    digits = F.regexp_extract(text, padded(DECIMAL), 1)
+    digits = matching(text, DECIMAL)
     value = digits.try_cast("double")
     return F.when(
         value.between(-LARGEST_EXACT_INTEGER, LARGEST_EXACT_INTEGER), value.try_cast("bigint")
@@ -48,7 +50,7 @@ def to_whole_number(text: Column | str) -> Column:
 
 def to_integer(text: Column | str, data_type: str = "bigint") -> Column:
     """Text of digits with an optional sign as ``data_type``; null if it is not, or too large."""
-    return F.regexp_extract(text, padded(INTEGER), 1).try_cast(data_type)
+    return matching(text, INTEGER).try_cast(data_type)
 
 
 def to_flag(text: Column | str) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"\p{IsWhite_Space}"
-NOT_SPACE = r"\P{IsWhite_Space}"
+# Naming printable ASCII first spares most characters the Unicode lookup.
+NOT_SPACE = r"[!-~\P{IsWhite_Space}]"
 
 
 def strip(text: Column | str) -> Column:
@@ -26,14 +27,14 @@ def is_blank(text: Column | str) -> Column:
     return ~F.coalesce(F.rlike(text, F.lit(NOT_SPACE)), F.lit(False))
 
 
-def padded(pattern: str) -> str:
-    """A regex for a whole text that is ``pattern``, as group 1, inside optional white space."""
-    return rf"\A{SPACE}*+({pattern}){SPACE}*+\z"
-
-
 def spells(text: Column | str, pattern: str) -> Column:
     """Whether the stripped text matches ``pattern`` in full, ignoring ASCII case."""
-    return F.rlike(text, F.lit(padded(f"(?i:{pattern})")))
+    return F.rlike(text, _padded(f"(?i:{pattern})"))
+
+
+def matching(text: Column | str, pattern: str) -> Column:
+    """The stripped text if it matches ``pattern`` in full, else null."""
+    return F.get(F.regexp_extract_all(text, _padded(pattern)), 0)
 
 
 def words(text: Column | str) -> Column:
@@ -44,3 +45,8 @@ def words(text: Column | str) -> Column:
 def count_words(text: Column | str) -> Column:
     """The number of words in the text, 0 if it is null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"{NOT_SPACE}+")), F.lit(0))
+
+
+def _padded(pattern: str) -> Column:
+    """A regex for a whole text that is ``pattern``, as group 1, inside optional white space."""
+    return F.lit(rf"\A{SPACE}*+({pattern}){SPACE}*+\z")

@@ -56,9 +56,9 @@ def class_profile(products: DataFrame) -> DataFrame:
     return classes.withColumn("class_share", F.col("class_share") / all_examples)
 
 
-def exact_medians(examples: DataFrame) -> dict[str, float]:
+def exact_medians(examples: DataFrame, features: Sequence[str] = FEATURES) -> dict[str, float]:
     """The exact lower median of every feature that has a value."""
-    values = examples.unpivot([], list(FEATURES), "feature", "value")
+    values = examples.unpivot([], list(features), "feature", "value")
     medians = middle_values(values, ["feature"], "value").select("feature", "lower_median")
     return dict(medians.collect())
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import (
     FeatureHasher,
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import products as rules
-from shelfwise.ml.features import FEATURES, require_values, with_feature_vectors
+from shelfwise.ml.features import FEATURES, exact_medians, require_values, with_feature_vectors
 from shelfwise.ml.metrics import THRESHOLD
 from shelfwise.ml.splits import SEED
 from shelfwise.session import cached, parallelism
@@ -72,37 +72,47 @@ def training_rows(
     return cached(spread.sortWithinPartitions(key).drop(key))
 
 
-def fit_preparation(
-    rows: DataFrame,
-    features: Sequence[str] = FEATURES,
-    with_category: bool = False,
-    max_category_slots: int = MAX_CATEGORY_SLOTS,
-) -> PipelineModel:
-    """Learn from ``rows`` how to fill, standardise and assemble the ``features`` vector."""
-    checks = [F.count(name).alias(name) for name in features]
-    if with_category:
-        checks.append(F.approx_count_distinct("category_name").alias("categories"))
-    counts = rows.agg(*checks).first()
-    require_values(features, [name for name in features if counts[name]])
-
+def fit_preparation(rows: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel:
+    """Learn from ``rows`` how to fill and standardise the features, and make a vector of them."""
+    medians = exact_medians(rows, features)
+    require_values(features, medians)
+    # An imputer's own median is approximate and varies from run to run, so it is shown only the
+    # exact ones.
+    layout = dict.fromkeys(medians, "double")
+    median_row = literal_table(rows.sparkSession, [list(medians.values())], layout)
     filled = [f"filled_{name}" for name in features]
-    scaled = "scaled" if with_category else "features"
     stages = [
-        Imputer(strategy="median", inputCols=list(features), outputCols=filled),
+        Imputer(strategy="median", inputCols=list(features), outputCols=filled).fit(median_row),
         VectorAssembler(inputCols=filled, outputCol="filled"),
-        StandardScaler(withMean=True, inputCol="filled", outputCol=scaled),
+        StandardScaler(withMean=True, inputCol="filled", outputCol="scaled"),
     ]
-    if with_category:
-        stages += _category_stages(counts["categories"], max_category_slots)
-        stages.append(VectorAssembler(inputCols=[scaled, "category_vector"], outputCol="features"))
     return Pipeline(stages=stages).fit(rows)
 
 
+def add_category(
+    preparation: PipelineModel, rows: DataFrame, max_slots: int = MAX_CATEGORY_SLOTS
+) -> PipelineModel:
+    """Extend a preparation by the one-hot category; null and unseen names are allowed."""
+    if rows.agg(F.approx_count_distinct("category_name")).first()[0] > max_slots:
+        hasher = FeatureHasher(inputCols=["category_name"], outputCol="one_hot")
+        encoding = [hasher.setNumFeatures(max_slots)]
+    else:
+        encoding = [
+            # Spark ML names every slot after its category and rejects the empty name.
+            SQLTransformer(statement="SELECT *, '=' || category_name AS slot_name FROM __THIS__"),
+            StringIndexer(inputCol="slot_name", outputCol="slot", handleInvalid="keep"),
+            OneHotEncoder(inputCol="slot", outputCol="one_hot", dropLast=False),
+        ]
+    assembler = VectorAssembler(inputCols=["scaled", "one_hot"], outputCol="scaled_and_one_hot")
+    return Pipeline(stages=[*preparation.stages, *encoding, assembler]).fit(rows)
+
+
 def fit_classifier(
     rows: DataFrame, preparation: PipelineModel, classifier: Estimator
 ) -> PipelineModel:
     """Train ``classifier`` behind a fitted preparation, which several classifiers may share."""
-    fitted = classifier.fit(preparation.transform(rows))
+    vector = preparation.stages[-1].getOutputCol()
+    fitted = classifier.fit(preparation.transform(rows), {classifier.featuresCol: vector})
     # The training summary holds the whole session and would travel to every scoring task, which
     # fails once anyone has used an Observation in that session. Python has no call to drop it.
     fitted._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
@@ -119,7 +129,10 @@ def train(
     """A whole model learned from ``examples`` and nothing else; pass only training rows."""
     columns = [*features, "category_name"] if with_category else features
     with training_rows(examples, columns, key) as rows:
-        return fit_classifier(rows, fit_preparation(rows, features, with_category), classifier)
+        preparation = fit_preparation(rows, features)
+        if with_category:
+            preparation = add_category(preparation, rows)
+        return fit_classifier(rows, preparation, classifier)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -148,16 +161,3 @@ def fit_logistic_weights(products: DataFrame, max_iterations: int = 200) -> Logi
     return LogisticFit(
         {"intercept": model.intercept, **weights}, iterations, iterations < max_iterations
     )
-
-
-def _category_stages(categories: int, max_slots: int) -> list[Estimator | Transformer]:
-    """Stages that make ``category_vector``; null and unseen names are allowed."""
-    if categories > max_slots:
-        hasher = FeatureHasher(inputCols=["category_name"], outputCol="category_vector")
-        return [hasher.setNumFeatures(max_slots)]
-    return [
-        # Spark ML names every slot after its category and rejects the empty name.
-        SQLTransformer(statement="SELECT *, concat('=', category_name) AS category FROM __THIS__"),
-        StringIndexer(inputCol="category", outputCol="category_slot", handleInvalid="keep"),
-        OneHotEncoder(inputCol="category_slot", outputCol="category_vector", dropLast=False),
-    ]

@@ -1,5 +1,6 @@
 """Reports that follow the update feed by applying differences instead of recounting."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from shelfwise.operators.updates import (
     newest_listings,
     superseding_listings,
 )
-from shelfwise.sources.keyed_table import KeyedTable
+from shelfwise.session import cached
+from shelfwise.sources.incremental import KeyedTable
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.schemas import ddl
-from shelfwise.sources.scratch import stage
+
+log = logging.getLogger(__name__)
 
 
 class ListingTotals:
@@ -48,28 +51,34 @@ class ListingTotals:
 
     def apply(self, listings: DataFrame) -> None:
         """Take in listings with ``asin``, ``scraped_at``, ``update_id``, group and amounts."""
-        newest = stage(newest_listings(listings))
-        if not self.exists():
-            self.start_from(newest)
-            return
-        changes = stage(superseding_listings(newest, self._contributions.read()))
-        withdrawn = changes.where(F.col("old").isNotNull()).select(
-            *[f"old.{name}" for name in self._group],
-            *[(-F.col(f"old.{name}")).alias(name) for name in self._amounts],
-        )
-        terms = self.read().unionByName(withdrawn).unionByName(changes.select(*withdrawn.columns))
-        self._publish(changes.drop("old"), terms)
+        with cached(newest_listings(listings)) as newest:
+            # Counting fills the cache, so the joins are planned with the listings' real size.
+            log.info("Applying the listings of %d products", newest.count())
+            if self.exists():
+                self._replace(newest)
+            else:
+                self.start_from(newest)
 
     def read(self) -> DataFrame:
         """The current totals; a group whose amounts are all zero has no row."""
         version = self._contributions.output.current()
         return self._spark.read.schema(version.notes["totals"]).parquet(version.path("totals"))
 
+    def _replace(self, newest: DataFrame) -> None:
+        with cached(superseding_listings(newest, self._contributions.read())) as changes:
+            withdrawn = changes.where(F.col("old").isNotNull()).select(
+                *[f"old.{name}" for name in self._group],
+                *[(-F.col(f"old.{name}")).alias(name) for name in self._amounts],
+            )
+            added = changes.select(*withdrawn.columns)
+            terms = self.read().unionByName(withdrawn).unionByName(added)
+            self._publish(changes.drop("old"), terms)
+
     def _publish(self, contributions: DataFrame, terms: DataFrame) -> None:
         sums = [F.sum(name).alias(name) for name in self._amounts]
         is_empty = F.array(*self._amounts) == F.lit([0] * len(self._amounts))
         totals = terms.groupBy(*self._group).agg(*sums).where(~is_empty)
-        with self._contributions.upserting(contributions, totals=ddl(dict(totals.dtypes))) as draft:
+        with self._contributions.adding(contributions, totals=ddl(dict(totals.dtypes))) as draft:
             totals.write.parquet(draft.path("totals"))
 
 

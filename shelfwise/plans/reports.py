@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelfwise.operators import categories, prices, selections, words
 from shelfwise.plans.publishing import log_rows, write_tables
 from shelfwise.session import run_concurrently
-from shelfwise.sources.files import write_csv
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.schemas import PRODUCTS
 from shelfwise.sources.scratch import checkpoint, stage
@@ -43,13 +42,9 @@ def publish_reports(spark: SparkSession, table: str, output: str) -> dict[str, D
         "demand": categories.demand_report(measures),
         "popularity": categories.popularity_report(measures),
     }
+    dashboard = {f"dashboard/{name}": reports[name] for name in DASHBOARD_REPORTS}
     with Output(spark, output).publish() as draft:
-        published = write_tables(draft, reports)
-        dashboard = [
-            partial(write_csv, reports[name], draft.path(f"dashboard/{name}"))
-            for name in DASHBOARD_REPORTS
-        ]
-        run_concurrently(spark, dashboard)
+        published = write_tables(draft, reports, as_csv=dashboard)
     for name, report in published.items():
         register_table(spark, f"{table}_{name}", draft.path(name), report.schema)
     return published
@@ -65,7 +60,7 @@ def as_measure_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
             F.col(group).alias("group_name"),
             *[F.col(measure).cast("double") for measure in measures],
         )
-        parts.append(numbers.unpivot(["report", "group_name"], measures, "measure", "measure_value"))
+        parts.append(numbers.unpivot(["report", "group_name"], None, "measure", "measure_value"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -11,7 +11,7 @@ from shelfwise.operators.updates import (
     newest_listings,
     superseding_listings,
 )
-from shelfwise.sources.keyed_table import KeyedTable
+from shelfwise.sources.incremental import KeyedTable
 from shelfwise.sources.schemas import PRODUCTS
 from shelfwise.sources.scratch import stage
 
@@ -27,8 +27,8 @@ class StoredCatalog:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._table = KeyedTable(spark, root, "asin")
+        self._table = KeyedTable(spark, f"{root}/table", "asin")
+        self._quarantine = KeyedTable(spark, f"{root}/quarantine", "update_id")
 
     @classmethod
     def create(cls, products: DataFrame, root: str) -> "StoredCatalog":
@@ -36,7 +36,7 @@ class StoredCatalog:
         catalog = cls(products.sparkSession, root)
         catalog._table.output.require_empty()
         untouched = as_oldest_listings(products).withColumn("change_kind", F.lit("unchanged"))
-        catalog._table.upsert(untouched.select(*_COLUMNS))
+        catalog._table.add(untouched.select(*_COLUMNS))
         return catalog
 
     def read(self) -> DataFrame:
@@ -51,19 +51,18 @@ class StoredCatalog:
         winners = superseding_listings(newest, stored).withColumn(
             "change_kind", F.when(was_original, "updated").otherwise("inserted")
         )
-        with self._table.upserting(winners.select(*_COLUMNS)) as draft:
-            updates.where(~is_placeable()).write.parquet(draft.path("quarantine"))
+        self._quarantine.add(updates.where(~is_placeable()).distinct())
+        self._table.add(winners.select(*_COLUMNS))
 
     def append_new(self, updates: DataFrame) -> DataFrame:
         """Add the first received listing of every unknown product, and return those listings."""
         identified = updates.where(F.col("asin").isNotNull())
         first = keep_first(identified, F.struct("received_at", "update_id"))
         added = stage(first.join(self._table.read().select("asin"), "asin", "left_anti"))
-        listings = added.withColumn("change_kind", F.lit("inserted")).select(*_COLUMNS)
-        with self._table.upserting(listings) as draft:
-            updates.where(F.col("asin").isNull()).write.parquet(draft.path("quarantine"))
+        self._quarantine.add(updates.where(F.col("asin").isNull()).distinct())
+        self._table.add(added.withColumn("change_kind", F.lit("inserted")).select(*_COLUMNS))
         return added.select(*PRODUCTS, "update_id")
 
     def quarantine(self) -> DataFrame:
-        """The updates that the latest ``merge`` or ``append_new`` could not use."""
-        return self._spark.read.parquet(self._table.output.current().path("quarantine"))
+        """Every update that a ``merge`` or ``append_new`` could not use, once."""
+        return self._quarantine.read()

@@ -40,16 +40,17 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_correlations(read_table(spark, data_dir, "products"))
 
 
-FEATURE_CORRELATIONS_SQL = """
+FEATURE_CORRELATIONS_SQL = f"""
     WITH cells AS (
         FROM (SELECT asin, bought_in_last_month::DOUBLE AS bought_in_last_month,
                      is_best_seller::DOUBLE AS is_best_seller, reviews * stars AS popularity_score,
                      price, list_price - price AS price_diff, reviews::DOUBLE AS reviews, stars
-              FROM products)
+              FROM {sql.with_null_row("products")})
         UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (asin)))))
     SELECT a.measure AS measure_a, b.measure AS measure_b, count(a.value + b.value) AS pair_count,
            if(isfinite(corr(a.value, b.value)), corr(a.value, b.value), NULL) AS correlation
-    FROM cells a JOIN cells b ON a.asin = b.asin AND a.measure < b.measure GROUP BY 1, 2"""
+    FROM cells a JOIN cells b ON a.asin IS NOT DISTINCT FROM b.asin AND a.measure < b.measure
+    GROUP BY 1, 2"""
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,8 @@ FEATURE_AUC_SQL = f"""
         SELECT feature, if(value IS NULL, NULL, label) AS label,
                rank() OVER (PARTITION BY feature ORDER BY value NULLS LAST)
                    + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mean_rank
-        FROM ({ML_DATASET_SQL}) UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(FEATURES)})))
+        FROM {sql.with_null_row(f"({ML_DATASET_SQL})")}
+        UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(FEATURES)})))
     SELECT feature, count(*) FILTER (label = 1) AS positives,
            count(*) FILTER (label = 0) AS negatives,
            (sum(mean_rank) FILTER (label = 1) - positives * (positives + 1) / 2)

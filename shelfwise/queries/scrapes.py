@@ -58,11 +58,12 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 INFER_COLUMN_TYPES_SQL = f"""
     WITH kinds AS (
         SELECT column_name, CASE
+            WHEN row_id IS NULL THEN NULL
             WHEN {sql.blank("cell")} THEN 'missing'
             WHEN lower({sql.strip("cell")}) IN ('true', 'false') THEN 'boolean'
             WHEN {sql.integer("cell", "BIGINT")} IS NOT NULL THEN 'integer'
             WHEN {sql.number("cell")} IS NOT NULL THEN 'decimal' ELSE 'text' END AS kind
-        FROM raw_products UNPIVOT INCLUDE NULLS (
+        FROM {sql.with_null_row("raw_products")} UNPIVOT INCLUDE NULLS (
             cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id)))))
     SELECT column_name, count(*) FILTER (kind = 'missing') AS missing_count,
            count(*) FILTER (kind = 'boolean') AS boolean_count,

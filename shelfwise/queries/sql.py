@@ -21,6 +21,11 @@ NEWEST_UPDATES = """(
     QUALIFY row_number() OVER (PARTITION BY asin ORDER BY scraped_at DESC, update_id DESC) = 1)"""
 
 
+def with_null_row(relation: str) -> str:
+    """The relation, or one row of nulls if it is empty, so that unpivoting names every column."""
+    return f"(SELECT found.* FROM (SELECT 1) LEFT JOIN {relation} found ON true)"
+
+
 def strip(text: str) -> str:
     return f"regexp_replace({text}, '^[{_SPACES}]+|[{_SPACES}]+$', '', 'g')"
 

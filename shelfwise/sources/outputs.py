@@ -8,19 +8,23 @@ the folders now in force. Readers follow the newest manifest, so a stopped run i
     output/v1-9f86d081/...
     output/v2-1b9d6bcd/...
 
-Nothing is ever deleted here; folders that the newest manifest does not name can be expired by
-the storage's own retention rules. An output has one writer at a time.
+Nothing is ever deleted here, since a reader may still be at work on an older version;
+``Output.superseded`` lists what the owner can remove. An output has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -48,16 +52,19 @@ class Output:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(root).getFileSystem(settings)
         self.root = self._files.makeQualified(self._path(root)).toString()
+        self._last_seen = 0
 
     def latest(self) -> Version | None:
         """The version in force, or None if nothing has been published."""
-        manifests = self._files.globStatus(self._path(f"{self.root}/_versions/*.json"))
-        if not manifests:
+        # A stream adds a manifest with every batch, so they are listed once and then counted on.
+        number = self._last_seen or self._highest_listed()
+        while self._files.exists(self._manifest(number + 1)):
+            number += 1
+        self._last_seen = number
+        if number == 0:
             return None
-        newest = manifests[len(manifests) - 1].getPath()
-        with closing(self._files.open(newest)) as stream:
-            content = json.loads(stream.readAllBytes())
-        return Version(self.root, int(newest.getName().removesuffix(".json")), **content)
+        with closing(self._files.open(self._manifest(number))) as stream:
+            return Version(self.root, number, **json.loads(stream.readAllBytes()))
 
     def current(self) -> Version:
         """The version in force; fails if nothing has been published."""
@@ -71,22 +78,37 @@ class Output:
         if self.latest() is not None:
             raise FileExistsError(f"{self.root} already holds a published version")
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced versions and stopped runs; never that of a running writer."""
+        version = self.current()
+        found = self._files.listStatus(self._path(self.root))
+        matches = filter(None, (_FOLDER.fullmatch(each.getPath().getName()) for each in found))
+        finished = {match[0] for match in matches if int(match[1]) <= version.number}
+        return [f"{self.root}/{folder}" for folder in sorted(finished - set(version.folders))]
+
     @contextmanager
-    def publish(self, append: bool = False, **notes: Any) -> Iterator[Version]:
+    def publish(self, keep: int = 0, **notes: Any) -> Iterator[Version]:
         """Give the block a draft to write into, and publish it if the block does not raise.
 
-        The draft replaces the version in force or, with ``append``, adds a folder to it.
+        The draft's folder replaces those in force, except for the ``keep`` oldest of them.
         """
         previous = self.latest() or Version(self.root, 0, [])
         number = previous.number + 1
-        kept = previous.folders if append else []
-        draft = Version(self.root, number, [*kept, f"v{number}-{uuid.uuid4().hex[:8]}"], notes)
+        folders = [*previous.folders[:keep], f"v{number}-{uuid.uuid4().hex[:8]}"]
+        draft = Version(self.root, number, folders, notes)
         yield draft
         self._commit(draft)
 
+    def _manifest(self, number: int) -> JavaObject:
+        return self._path(f"{self.root}/_versions/{number:010d}.json")
+
+    def _highest_listed(self) -> int:
+        manifests = self._files.globStatus(self._path(f"{self.root}/_versions/*.json"))
+        return int(manifests[-1].getPath().getName().removesuffix(".json")) if manifests else 0
+
     def _commit(self, draft: Version) -> None:
         pending = self._path(f"{self.root}/_versions/{draft.folders[-1]}.pending")
-        manifest = self._path(f"{self.root}/_versions/{draft.number:010d}.json")
+        manifest = self._manifest(draft.number)
         with closing(self._files.create(pending, False)) as stream:
             stream.write(json.dumps({"folders": draft.folders, "notes": draft.notes}).encode())
         if self._files.exists(manifest) or not self._files.rename(pending, manifest):

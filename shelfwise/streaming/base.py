@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfwise.sources.keyed_table import KeyedTable
-from shelfwise.sources.outputs import Output
+from shelfwise.sources.incremental import GrowingTable
 
-# State per product, word or update outgrows the heap. RocksDB keeps it on local disk, and each
-# batch adds only its changes to the checkpoint.
+# State per product or update outgrows the heap. RocksDB keeps it on local disk, and each batch
+# adds only its changes to the checkpoint.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,7 +39,7 @@ class StreamingJob(ABC):
         """The job's transformation and sink."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as '1 minute', or else until the input is used up."""
+        """Run a batch ``every`` so often, such as '1 minute'; by default, until caught up."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _defaults(self.spark, _LARGE_STATE_SETTINGS):
@@ -52,43 +51,41 @@ class StreamingJob(ABC):
         return self.read()
 
 
-class AggregatingJob(StreamingJob):
-    """A streaming aggregation by ``key``; each batch publishes only the rows it changed."""
+class TableJob(StreamingJob):
+    """A job that publishes every batch exactly once, as one change to ``table``."""
 
-    key: str
-
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, table: GrowingTable):
         super().__init__(spark, root)
-        self._table = KeyedTable(spark, f"{root}/table", self.key)
+        self._table = table
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    @abstractmethod
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
-        """The stream grouped by ``key``."""
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._aggregate(stream).writeStream.outputMode("update").foreachBatch(self._publish)
+    def _on_stream(self, stream: DataFrame) -> DataFrame:
+        """The steps that may keep state; of an aggregation, a batch gets the changed rows."""
+        return stream
 
-    def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        if not skip_if_published(self._table.output, changed, batch_id):
-            self._table.upsert(changed, batch_id=batch_id)
+    def _on_batch(self, batch: DataFrame) -> DataFrame:
+        """The steps that need nothing but the batch itself."""
+        return batch
 
-
-def skip_if_published(output: Output, batch: DataFrame, batch_id: int) -> bool:
-    """Whether ``output`` already holds this batch, as noted in its ``batch_id``.
-
-    Spark repeats a batch if it stopped between publishing and recording its own progress. The
-    repeat is still computed, without writing, because that is what saves the stream's state.
-    """
-    version = output.latest()
-    if version is None or version.notes["batch_id"] < batch_id:
-        return False
-    if version.notes["batch_id"] > batch_id:
-        raise RuntimeError(f"{output.root} is ahead of the checkpoint of its stream")
-    batch.write.format("noop").mode("append").save()
-    return True
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._on_stream(stream).writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        version = self._table.output.latest()
+        last_published = version.notes["batch_id"] if version else -1
+        if batch_id == last_published + 1:
+            self._table.add(self._on_batch(batch), batch_id=batch_id)
+        elif batch_id == last_published:
+            # Spark stopped between publishing and recording its progress. The repeat is still
+            # computed, without writing, because that is what saves the stream's state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(
+                f"The table under {self.root} ends at batch {last_published}, "
+                f"but its checkpoint continues with batch {batch_id}"
+            )
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

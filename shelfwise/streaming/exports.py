@@ -1,13 +1,14 @@
 """Jobs on a stream of export lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.operators.demand import demand_from_lines
 from shelfwise.operators.parsing import EXPORT_NUMBERS, parse_export_lines
+from shelfwise.sources.incremental import KeyedTable
 from shelfwise.sources.schemas import EXPORT_COLUMNS, TABLES, ddl
-from shelfwise.streaming.base import AggregatingJob, StreamingJob
+from shelfwise.streaming.base import StreamingJob, TableJob
 
 _STORED_LINES = {
     **TABLES["export_lines"],
@@ -47,10 +48,11 @@ class ExportLoader(StreamingJob):
         return stored.where(F.col("verdict") == verdict)
 
 
-class CategoryDemand(AggregatingJob):
-    """Keeps ``total_units`` and ``line_count`` per category."""
+class CategoryDemand(TableJob):
+    """Keeps ``total_units`` and ``line_count`` per category, as a streaming aggregation."""
 
-    key = "category_name"
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, KeyedTable(spark, f"{root}/table", "category_name"))
 
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
+    def _on_stream(self, stream: DataFrame) -> DataFrame:
         return demand_from_lines(stream)

@@ -1,32 +1,39 @@
 """Jobs on streams of scraped rows and of products."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.cleaning import finish_cleaning, first_scrapes
 from shelfwise.operators.words import word_counts
-from shelfwise.streaming.base import AggregatingJob
+from shelfwise.sources.incremental import KeyedTable, SummedTable
+from shelfwise.streaming.base import TableJob
 
 
-class CleanedCatalog(AggregatingJob):
+class CleanedCatalog(TableJob):
     """Keeps every product's first scraped row, however late it arrives, and reads it cleaned.
 
     The mean that fills unknown ratings moves with every batch. It is applied on reading, so a
     batch never has to rewrite the products that it did not bring.
     """
 
-    key = "asin"
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, KeyedTable(spark, f"{root}/table", "asin"))
 
     def read(self) -> DataFrame:
         return finish_cleaning(super().read())
 
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
+    def _on_stream(self, stream: DataFrame) -> DataFrame:
         return first_scrapes(stream, "row_id")
 
 
-class TitleWordCounts(AggregatingJob):
-    """Keeps the count of every word in the titles of the products that have arrived."""
+class TitleWordCounts(TableJob):
+    """Keeps the count of every word in the titles of the products that have arrived.
 
-    key = "word"
+    Most words are seen once, so the vocabulary grows with the catalogue. Each batch is counted
+    on its own and added to the table, and Spark holds no second copy of it as state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, SummedTable(spark, f"{root}/table", ["word"]))
 
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
-        return word_counts(stream)
+    def _on_batch(self, batch: DataFrame) -> DataFrame:
+        return word_counts(batch)

@@ -1,8 +1,5 @@
 """Jobs on the stream of later scrapes. Late rows always count, and redelivered rows never do."""
 
-from functools import partial
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,9 +10,9 @@ from shelfwise.ml.models import score
 from shelfwise.operators.updates import RECENCY, is_placeable
 from shelfwise.plans.live_totals import ListingTotals
 from shelfwise.plans.modelling import load_model, publish_forest
-from shelfwise.sources.keyed_table import KeyedTable
+from shelfwise.sources.incremental import GrowingTable, SummedTable
 from shelfwise.sources.outputs import Output
-from shelfwise.streaming.base import StreamingJob, first_deliveries, skip_if_published
+from shelfwise.streaming.base import StreamingJob, TableJob, first_deliveries
 
 
 class PriceDistribution(StreamingJob):
@@ -35,75 +32,55 @@ class PriceDistribution(StreamingJob):
         return listings.writeStream.foreachBatch(lambda batch, _: self._totals.apply(batch))
 
 
-class DailyCategoryStats(StreamingJob):
+class DailyCategoryStats(TableJob):
     """Keeps figures per scrape date and category; a late row revises the day it was scraped on."""
 
     _KEYS = ("scrape_date", "category_name")
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._output = Output(spark, f"{root}/table")
+        super().__init__(spark, root, SummedTable(spark, f"{root}/table", self._KEYS))
 
     def read(self) -> DataFrame:
-        return self._sums().select(
+        sums = super().read()
+        return sums.select(
             *self._KEYS,
             "update_count",
             "bestseller_updates",
-            F.try_divide("stars", "rated").alias("avg_rating"),
-            F.try_divide("price", "priced").alias("avg_price"),
+            F.try_divide("stars_sum", "stars_count").alias("avg_rating"),
+            F.try_divide("price_sum", "price_count").alias("avg_price"),
         )
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _on_stream(self, stream: DataFrame) -> DataFrame:
         scrape_date = F.col("scraped_at").cast("date").alias("scrape_date")
         updates = stream.where(is_placeable()).select(
             "update_id", scrape_date, "category_name", "is_best_seller", "stars", "price"
         )
-        writer = first_deliveries(updates).writeStream.outputMode("update")
-        return writer.foreachBatch(self._publish)
-
-    def _publish(self, updates: DataFrame, batch_id: int) -> None:
-        if skip_if_published(self._output, updates, batch_id):
-            return
-        amounts = {
-            "update_count": F.lit(1),
-            "bestseller_updates": rules.is_bestseller().eqNullSafe(True).cast("int"),
-            "stars": F.col("stars"),
-            "rated": F.col("stars").isNotNull().cast("int"),
-            "price": F.col("price"),
-            "priced": F.col("price").isNotNull().cast("int"),
-        }
-        terms = updates.withColumns(amounts).select(*self._KEYS, *amounts)
-        if self._output.latest() is not None:
-            terms = terms.unionByName(self._sums())
-        sums = terms.groupBy(*self._KEYS).agg(*[F.sum(name).alias(name) for name in amounts])
-        with self._output.publish(batch_id=batch_id) as draft:
-            sums.write.parquet(draft.path("sums"))
-
-    def _sums(self) -> DataFrame:
-        return self.spark.read.parquet(self._output.current().path("sums"))
-
-
-class UpdateScorer(StreamingJob):
+        return first_deliveries(updates)
+
+    def _on_batch(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*self._KEYS).agg(
+            F.count("*").alias("update_count"),
+            F.count_if(rules.is_bestseller()).alias("bestseller_updates"),
+            F.sum("stars").alias("stars_sum"),
+            F.count("stars").alias("stars_count"),
+            F.sum("price").alias("price_sum"),
+            F.count("price").alias("price_count"),
+        )
+
+
+class UpdateScorer(TableJob):
     """Scores every arriving update once, always with the model saved under the job's root."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._model = Output(spark, f"{root}/model")
-        self._scores = KeyedTable(spark, f"{root}/table", "update_id")
+        super().__init__(spark, root, GrowingTable(spark, f"{root}/table"))
+        self._saved_model = Output(spark, f"{root}/model")
 
     def train_once(self, products: DataFrame) -> None:
         """Train and save the forest, unless an earlier run on this root has done so."""
-        if self._model.latest() is None:
-            publish_forest(products, self._model.root)
-
-    def read(self) -> DataFrame:
-        return self._scores.read()
+        if self._saved_model.latest() is None:
+            publish_forest(products, self._saved_model.root)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        model = load_model(self.spark, self._model.root)
+    def _on_stream(self, stream: DataFrame) -> DataFrame:
+        model = load_model(self.spark, self._saved_model.root)
         updates = first_deliveries(with_features(stream).select("update_id", "asin", *FEATURES))
-        return updates.writeStream.outputMode("update").foreachBatch(partial(self._publish, model))
-
-    def _publish(self, model: PipelineModel, updates: DataFrame, batch_id: int) -> None:
-        if not skip_if_published(self._scores.output, updates, batch_id):
-            self._scores.upsert(score(model, updates).drop(*FEATURES), batch_id=batch_id)
+        return score(model, updates).drop(*FEATURES)

@@ -1,9 +1,23 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from shelfwise.session import build_session
+from shelfwise.sources.schemas import TABLES
+from tests.helpers import add_files
+from tests.odd_tables import odd_tables
+
+# Every example is a Spark job over a whole list of values, so a few of them go a long way.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -26,4 +40,29 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    """The sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """Small tables full of edge cases, each in several files."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables().items():
+        add_files(folder, name, rows, files=3)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """All tables without a single row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        add_files(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture
+def output(tmp_path):
+    """An unused location for a job to publish in."""
+    return str(tmp_path / "output")

@@ -2,13 +2,25 @@
 
 import math
 import sys
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
-from shelfwise.sources.schemas import TABLES, ddl
+from shelfwise.sources.outputs import Output
+from shelfwise.sources.schemas import TABLES
 from shelfwise.sources.tables import table_path
 
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -17,19 +29,63 @@ DUCKDB_TYPES = {
 }
 
 
+def frame(spark, schema, rows):
+    """A DataFrame from tuples and a schema such as ``"name string, size int"``."""
+    layout = dict(column.split() for column in schema.split(","))
+    return spark.createDataFrame(_arrow(layout, [dict(zip(layout, row)) for row in rows]), schema)
+
+
 def table(spark, name, rows):
     """One of the input tables from dicts; columns that a row leaves out are null."""
-    layout = TABLES[name]
-    assert all(row.keys() <= layout.keys() for row in rows)
-    return spark.createDataFrame([[row.get(column) for column in layout] for row in rows], ddl(layout))
+    schema = ", ".join(f"{column} {kind}" for column, kind in TABLES[name].items())
+    return spark.createDataFrame(_arrow(TABLES[name], rows), schema)
+
+
+def add_files(data_dir, name, rows, files=1):
+    """Add dicts to one of the tables of a data folder, dealt over some new Parquet files."""
+    folder = Path(table_path(data_dir, name))
+    folder.mkdir(parents=True, exist_ok=True)
+    for start in range(files):
+        pq.write_table(_arrow(TABLES[name], rows[start::files]), folder / f"{uuid.uuid4()}.parquet")
+    return str(data_dir)
+
+
+def apply(spark, function, values, data_type="string"):
+    """What a column function makes of each value, in order."""
+    rows = frame(spark, f"position int, value {data_type}", enumerate(values))
+    # The shuffle keeps Spark from folding the function into a constant, so generated code runs.
+    results = rows.repartition(1).select("position", function(rows.value))
+    return [result for _, result in sorted(results.collect())]
+
 
+def tuples(rows):
+    return [tuple(row) for row in rows.collect()]
 
-def tuples(frame):
-    return [tuple(row) for row in frame.collect()]
+
+def published(spark, output, name):
+    """The local folder of a dataset in the version that is in force."""
+    return Path(Output(spark, str(output)).current().path(name).removeprefix("file:"))
+
+
+def part_files(folder):
+    return sorted(Path(folder).glob("part-*"))
+
+
+@contextmanager
+def settings(spark, values):
+    """Run the block with some session settings changed."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def assert_same_rows(actual, expected):
-    actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
+    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert _equal(got, wanted), f"{got} != {wanted}"
@@ -40,28 +96,32 @@ def sql_of(query):
     return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
 
 
-def connect(data_dir):
-    """DuckDB with a view for every table of a data folder."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(table_path(data_dir, name))
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-    return connection
+def run_sql(statement, data_dir):
+    """DuckDB's rows for a statement over the tables that a data folder holds."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            path = Path(table_path(data_dir, name))
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        return connection.sql(statement).fetchall()
+
 
+def assert_matches_sql(result, statement, data_dir):
+    columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
+    assert columns == [column[:2] for column in run_sql(f"DESCRIBE {statement}", data_dir)]
+    assert_same_rows(result.collect(), run_sql(statement, data_dir))
 
-def assert_matches_sql(frame, statement, data_dir):
-    with connect(data_dir) as connection:
-        described = connection.sql(f"DESCRIBE {statement}").fetchall()
-        expected = connection.sql(statement).fetchall()
-    columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
-    assert columns == [(name, kind) for name, kind, *_ in described]
-    assert_same_rows(frame.collect(), expected)
+
+def _arrow(layout, rows):
+    assert all(row.keys() <= layout.keys() for row in rows)
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in layout.items()})
+    return pa.Table.from_pylist(rows, schema)
 
 
 def _order(value):
     if isinstance(value, (tuple, list)):
-        exact = [_order(item) for item in value if not isinstance(item, float)]
+        exact = [(0.5,) if isinstance(item, float) else _order(item) for item in value]
         return (2, exact, [float(f"{item:.6g}") for item in value if isinstance(item, float)])
     return (0,) if value is None else (1, str(value))
 
