@@ -17,7 +17,8 @@ def split_fields(record: Column | str) -> Column:
 
     An unclosed quote runs to the end of the record. Backslashes are ordinary characters.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    return F.when(F.contains(record, F.lit('"')), with_quotes).otherwise(F.split(record, ","))
 
 
 def field_text(fields: Column | str, position: Column | int, trim: bool = False) -> Column:

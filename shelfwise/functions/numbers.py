@@ -10,7 +10,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import matching, spells
+from shelfwise.functions.text import as_column, matching, spells
 
 INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -30,18 +30,18 @@ def or_zero(value: Column | str) -> Column:
 
 def to_number(text: Column | str) -> Column:
     """Finite decimal text as a double, anything else as null."""
-    return finite(matching(text, DECIMAL).try_cast("double"))
+    return finite(_decimal_text(text).try_cast("double"))
 
 
 def is_number(text: Column | str) -> Column:
     """Whether ``to_number`` can read the text. Never null."""
-    value = matching(text, DECIMAL).try_cast("double")
+    value = _decimal_text(text).try_cast("double")
     return (F.abs(value) <= sys.float_info.max).eqNullSafe(True)
 
 
 def to_whole_number(text: Column | str) -> Column:
     """Finite decimal text truncated toward zero; null if unreadable or beyond 64 bits."""
-    digits = matching(text, DECIMAL)
+    digits = _decimal_text(text)
     value = digits.try_cast("double")
     return F.when(
         value.between(-LARGEST_EXACT_INTEGER, LARGEST_EXACT_INTEGER), value.try_cast("bigint")
@@ -77,3 +77,9 @@ def round_to_cents(amount: Column) -> Column:
     on_half = F.abs(cents - F.rint(cents)) == 0.5
     rounded = F.rint(F.when(on_half, cents + F.signum(lost) / 2).otherwise(cents)) / 100
     return F.when(F.abs(cents) <= LARGEST_EXACT_INTEGER, rounded + 0.0).otherwise(amount)
+
+
+def _decimal_text(text: Column | str) -> Column:
+    """The stripped text if it is a decimal, else null. Bare digits skip the costly extraction."""
+    is_bare = F.rlike(text, F.lit(r"\A-?[0-9]++\.?[0-9]*+\z"))
+    return F.when(is_bare, as_column(text)).otherwise(matching(text, DECIMAL))

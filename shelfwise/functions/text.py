@@ -12,9 +12,17 @@ SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"[!-~\P{IsWhite_Space}]"
 
 
+def as_column(text: Column | str) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(text) if isinstance(text, str) else text
+
+
 def strip(text: Column | str) -> Column:
     """The text without white space at either end; blank text becomes empty."""
-    return F.regexp_extract(text, f"(?s){NOT_SPACE}(?:.*{NOT_SPACE})?", 0)
+    # Most texts begin and end with printable ASCII, and are spared the regular expression.
+    starts_plain, ends_plain = (F.substring(text, end, 1).between("!", "~") for end in (1, -1))
+    stripped = F.regexp_extract(text, f"(?s){NOT_SPACE}(?:.*{NOT_SPACE})?", 0)
+    return F.when(starts_plain & ends_plain, as_column(text)).otherwise(stripped)
 
 
 def collapse_spaces(text: Column | str) -> Column:

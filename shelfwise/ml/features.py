@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import products as rules
-from shelfwise.operators.ordering import middle_values
+from shelfwise.operators.ordering import quantile_values
 
 # The model's inputs, in the order of the feature vector.
 FEATURES = ("stars", "reviews", "price", "bought_in_last_month", "discount_percent")
@@ -56,11 +56,18 @@ def class_profile(products: DataFrame) -> DataFrame:
     return classes.withColumn("class_share", F.col("class_share") / all_examples)
 
 
-def exact_medians(examples: DataFrame, features: Sequence[str] = FEATURES) -> dict[str, float]:
+def feature_quantiles(
+    examples: DataFrame, shares: Sequence[float], features: Sequence[str] = FEATURES
+) -> dict[str, list[float]]:
+    """The exact quantiles, at ``shares``, of every feature that has a value."""
+    values = examples.select(F.posexplode(F.array(*features)).alias("position", "value"))
+    found = quantile_values(values, ["position"], "value", shares).collect()
+    return {features[position]: quantiles for position, quantiles in sorted(found)}
+
+
+def exact_medians(examples: DataFrame) -> dict[str, float]:
     """The exact lower median of every feature that has a value."""
-    values = examples.unpivot([], list(features), "feature", "value")
-    medians = middle_values(values, ["feature"], "value").select("feature", "lower_median")
-    return dict(medians.collect())
+    return {name: median for name, (median,) in feature_quantiles(examples, [0.5]).items()}
 
 
 def standardised(rows: DataFrame, columns: Mapping[str, Column]) -> dict[str, Column]:
@@ -80,13 +87,18 @@ def impute_features(products: DataFrame) -> DataFrame:
     return with_features(products).fillna(exact_medians(labelled_examples(products)))
 
 
+def standard_features(examples: DataFrame) -> Column:
+    """The features as an array, filled and standardised by the statistics of ``examples``."""
+    medians = exact_medians(examples)
+    require_values(FEATURES, medians)
+    filled = {name: F.coalesce(name, F.lit(medians[name])) for name in FEATURES}
+    return F.array(*standardised(examples, filled).values())
+
+
 def with_feature_vectors(products: DataFrame) -> DataFrame:
     """Add ``features``: an array filled and standardised by the labelled products' statistics."""
-    medians = exact_medians(labelled_examples(products))
-    require_values(FEATURES, medians)
-    filled = with_features(products).fillna(medians)
-    scaled = standardised(filled.where(rules.is_labelled()), {f: F.col(f) for f in FEATURES})
-    return filled.withColumn("features", F.array(*scaled.values()))
+    vector = standard_features(labelled_examples(products))
+    return with_features(products).withColumn("features", vector)
 
 
 def require_values(features: Sequence[str], present: Iterable[str]) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.ml.features import standardised
 from shelfwise.ml.splits import SEED
+from shelfwise.ml.weighting import WEIGHT, merge_equal
 from shelfwise.session import cached, parallelism
 from shelfwise.sources.tables import literal_table
 
@@ -38,18 +39,21 @@ def segment_products(products: DataFrame, segments: int = SEGMENTS) -> Segmentat
     """Group the products whose four measures are known and not negative.
 
     Reviews, price and demand have long tails and enter as logarithms; all axes are standardised.
+    Products with equal measures are one weighted point to the many passes of the search.
     """
     spark = products.sparkSession
     usable = products.dropna(subset=AXES).where(F.least(*AXES) >= 0)
     axes = {name: F.col(name) if name == "stars" else F.log1p(name) for name in AXES}
-    points = usable.withColumns(standardised(usable, axes)).select("asin", *AXES)
+    coordinates = standardised(usable, axes)
 
-    spread = points.repartition(parallelism(spark), "asin").sortWithinPartitions("asin")
-    with cached(spread.drop("asin")) as rows:
-        anchors, groups = settle(rows, _k_means(rows, segments), segments)
+    # The first centres are drawn by row position, so the points are put in a fixed order.
+    distinct = merge_equal(usable.select(*AXES)).repartition(parallelism(spark), *AXES)
+    with cached(distinct.sortWithinPartitions(*AXES).withColumns(coordinates)) as points:
+        anchors, groups = settle(points, _k_means(points, segments), segments)
 
     own_mean = F.get(_literal([mean for _, mean in groups]), "segment")
-    members = points.withColumn("segment", _nearest(anchors)).withColumn("mean", own_mean)
+    placed = usable.withColumns(coordinates).withColumn("segment", _nearest(anchors))
+    members = placed.withColumn("mean", own_mean)
     distance = F.sqrt(_squared_distance([F.get("mean", i) for i in range(len(AXES))]))
     centres = [(segment, size, *mean) for segment, (size, mean) in enumerate(groups)]
     layout = {"segment": "int", "product_count": "bigint", **dict.fromkeys(AXES, "double")}
@@ -68,16 +72,17 @@ def settle(
     Each step here measures how many points would still change sides, and opens a missing segment
     at the point that is worst served. Returns the anchors, and each group's size and mean.
     """
+    mean_point = F.array(*[_weighted_mean(F.col(name)) for name in AXES])
     for _ in range(MAX_SETTLING_STEPS):
         assigned = points.withColumn("segment", _nearest(anchors))
-        summary = assigned.groupBy("segment").agg(F.count("*"), F.array(*map(F.avg, AXES)))
+        summary = assigned.groupBy("segment").agg(F.sum(WEIGHT), mean_point)
         groups = [(size, mean) for _, size, mean in sorted(summary.collect())]
         if not groups:
             return anchors, []
         means = [mean for _, mean in groups]
         to_nearest_mean = F.array_min(_squared_distances(means))
         moved, (gap, worst_served) = assigned.agg(
-            F.avg((_nearest(means) != F.col("segment")).cast("int")),
+            _weighted_mean((_nearest(means) != F.col("segment")).cast("int")),
             F.max(F.struct(to_nearest_mean, F.array(*AXES))),
         ).first()
         if len(means) < segments and gap > _SAME_POINT:
@@ -92,11 +97,15 @@ def settle(
 def _k_means(points: DataFrame, segments: int) -> list[Point]:
     if points.isEmpty():
         return [[0.0] * len(AXES)]
-    k_means = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01)
-    model = k_means.fit(points.select(array_to_vector(F.array(*AXES)).alias("features")))
+    k_means = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01, weightCol=WEIGHT)
+    model = k_means.fit(points.withColumn("features", array_to_vector(F.array(*AXES))))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col(WEIGHT)) / F.sum(WEIGHT)
+
+
 def _nearest(centres: Sequence[Point]) -> Column:
     distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

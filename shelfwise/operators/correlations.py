@@ -1,12 +1,13 @@
 """How the numeric measures of products move together."""
 
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import products as rules
-from shelfwise.functions.numbers import finite
+from shelfwise.functions.numbers import finite, or_zero
+from shelfwise.sources.scratch import checkpoint
 from shelfwise.sources.tables import literal_table
 
 MEASURES = (
@@ -19,33 +20,76 @@ MEASURES = (
     "stars",
 )
 
+_PAIR = {"measure_a": "string", "measure_b": "string"}
+
 
 def measure_correlations(products: DataFrame) -> DataFrame:
     """Pearson's coefficient for every two measures, over the products that have both.
 
-    One scan; each task shuffles one row per pair of measures. Whether a measure is constant is
-    decided from its extremes, since a variance merged from many tasks need not be exactly zero.
+    Every pair of measures covers other products. Instead of repeating each product for all 21,
+    the products are summed up once per pattern of gaps, and a pair pools the patterns that have
+    both its measures (Chan, Golub and LeVeque, 1979). Whether a measure is constant is decided
+    from its extremes, since a variance merged from many tasks need not be exactly zero.
+    """
+    pairs = list(combinations(MEASURES, 2))
+    parts = _moments_by_gaps(products).select("n", F.inline(F.array(*map(_pair_moments, pairs))))
+    parts = parts.where(F.col("a.mean").isNotNull() & F.col("b.mean").isNotNull())
+
+    n, same_pair = F.col("n"), Window.partitionBy(*_PAIR)
+    offsets = {
+        f"offset_{side}": mean - F.sum(n * mean).over(same_pair) / F.sum(n).over(same_pair)
+        for side, mean in {"a": F.col("a.mean"), "b": F.col("b.mean")}.items()
+    }
+    aa, bb, ab = (
+        F.sum(F.col(x + y) + n * F.col(f"offset_{x}") * F.col(f"offset_{y}"))
+        for x, y in ("aa", "bb", "ab")
+    )
+    varies = (F.min("a.min") < F.max("a.max")) & (F.min("b.min") < F.max("b.max"))
+    coefficient = F.when(varies, finite(F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb))))
+    every_pair = literal_table(products.sparkSession, pairs, _PAIR)
+    return (
+        parts.withColumns(offsets)
+        .unionByName(every_pair, allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(or_zero(F.sum(n)).alias("pair_count"), coefficient.alias("correlation"))
+    )
+
+
+def _moments_by_gaps(products: DataFrame) -> DataFrame:
+    """Per pattern of missing measures: count, means, extremes and sums of centred products.
+
+    Seven measures have at most 128 patterns, which bounds the broadcast.
     """
     derived = {"popularity_score": rules.popularity_score(), "price_diff": rules.price_diff()}
+    gaps = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(MEASURES))
     values = products.withColumns(derived).select(
-        *[F.col(name).cast("double") for name in MEASURES]
+        gaps.alias("gaps"), *[F.col(name).cast("double") for name in MEASURES]
     )
-    pairs = list(combinations(MEASURES, 2))
-    cells = [cell for i, (a, b) in enumerate(pairs) for cell in (F.lit(i), F.col(a), F.col(b))]
-    points = values.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "a", "b"))
-    every_pair = literal_table(products.sparkSession, zip(range(len(pairs))), {"pair": "int"})
-
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    per_pair = (
-        points.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .unionByName(every_pair, allowMissingColumns=True)
-        .groupBy("pair")
-        .agg(F.count("a").alias("pair_count"), F.when(varies, coefficient).alias("correlation"))
+    summaries = values.groupBy("gaps").agg(F.count("*").alias("n"), *map(_summary, MEASURES))
+    summaries = F.broadcast(checkpoint(summaries))
+    centred = values.join(summaries, "gaps").select(
+        "gaps", *[(F.col(name) - F.col(f"{name}_summary.mean")).alias(name) for name in MEASURES]
     )
-    return per_pair.select(
-        F.get(F.lit([a for a, _ in pairs]), "pair").alias("measure_a"),
-        F.get(F.lit([b for _, b in pairs]), "pair").alias("measure_b"),
-        "pair_count",
-        finite(F.col("correlation")).alias("correlation"),
+    sums = [
+        F.sum(F.col(a) * F.col(b)).alias(f"{a}_by_{b}")
+        for a, b in combinations_with_replacement(MEASURES, 2)
+    ]
+    return centred.groupBy("gaps").agg(*sums).join(summaries, "gaps")
+
+
+def _summary(name: str) -> Column:
+    figures = F.avg(name).alias("mean"), F.min(name).alias("min"), F.max(name).alias("max")
+    return F.struct(*figures).alias(f"{name}_summary")
+
+
+def _pair_moments(pair: tuple[str, str]) -> Column:
+    a, b = pair
+    return F.struct(
+        F.lit(a).alias("measure_a"),
+        F.lit(b).alias("measure_b"),
+        F.col(f"{a}_summary").alias("a"),
+        F.col(f"{b}_summary").alias("b"),
+        F.col(f"{a}_by_{a}").alias("aa"),
+        F.col(f"{b}_by_{b}").alias("bb"),
+        F.col(f"{a}_by_{b}").alias("ab"),
     )

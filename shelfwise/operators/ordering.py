@@ -6,7 +6,7 @@ group spans many slices. Windows run inside a slice, and what a slice needs to k
 others is a summary of at most two rows per slice, which is broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,31 +55,23 @@ def with_running_totals(
     An empty ``group`` means the whole table. ``order`` must tell a group's rows apart.
     """
     group = group or [_WHOLE_TABLE]
-    sliced = _slice(rows, group, order)
-
-    slice_sums = sliced.groupBy(_SLICE, *group).agg(
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
-    )
-    all_slices = Window.partitionBy(*group)
-    earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first and last group can reach into other slices, which bounds this table.
-    carried = slice_sums.select(
-        _SLICE,
-        *group,
-        F.count("*").over(all_slices).alias("_slices"),
-        *[F.sum(name).over(earlier_slices).alias(f"{name}_before") for name in amounts],
-        *[F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts],
-    ).where(F.col("_slices") > 1)
+    sliced, slice_count = _slice(rows, group, order)
 
     own_slice = Window.partitionBy(_SLICE, *group)
     earlier_rows = own_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = []
+    totals = {}
     for name, amount in amounts.items():
-        before = or_zero(f"{name}_before") + or_zero(F.sum(amount).over(earlier_rows))
-        total = F.coalesce(f"{name}_total", F.sum(amount).over(own_slice))
-        totals += [before.alias(f"{name}_before"), total.alias(f"{name}_total")]
-    joined = _with_carried(sliced, carried, group)
-    return joined.select(*rows.columns, *totals)
+        totals[f"{name}_before"] = or_zero(F.sum(amount).over(earlier_rows))
+        totals[f"{name}_total"] = F.sum(amount).over(own_slice)
+
+    by_slice = sliced.repartitionById(slice_count, _SLICE)
+    if slice_count > 1:
+        carried = F.broadcast(_sums_of_other_slices(sliced, group, amounts))
+        by_slice = join_null_safe(by_slice, carried, [_SLICE, *group], "left")
+        for name in amounts:
+            totals[f"{name}_before"] += or_zero(f"{name}_before")
+            totals[f"{name}_total"] = F.coalesce(f"{name}_total", totals[f"{name}_total"])
+    return by_slice.select(*rows.columns, *[total.alias(name) for name, total in totals.items()])
 
 
 def with_previous(
@@ -89,7 +81,7 @@ def with_previous(
 
     ``order`` is ascending and must tell a group's rows apart.
     """
-    sliced = _slice(rows, group, order)
+    sliced, slice_count = _slice(rows, group, order)
 
     last_row = F.max_by(F.struct(*group, F.col(value).alias(name)), F.struct(*group, *order))
     slice_ends = sliced.groupBy(_WHOLE_TABLE, _SLICE).agg(last_row.alias("last_row"))
@@ -99,18 +91,17 @@ def with_previous(
     own_slice = Window.partitionBy(_SLICE, *group).orderBy(*order)
     opens_slice = F.row_number().over(own_slice) == 1
     previous = F.when(opens_slice, F.col(name)).otherwise(F.lag(value).over(own_slice))
-    joined = _with_carried(sliced, carried, group)
+    by_slice = sliced.repartitionById(slice_count, _SLICE)
+    joined = join_null_safe(by_slice, F.broadcast(carried), [_SLICE, *group], "left")
     return joined.select(*rows.columns, previous.alias(name))
 
 
 def middle_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's exact ``lower_median`` and ``upper_median``, which differ for an even count.
 
-    Equal values are counted before the shuffle, so only distinct values are ever sorted.
     A group without any non-null value has no row.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    ranked = with_running_totals(counts, group, [value], values="count")
+    ranked = _ranked_values(rows, group, value)
     below, total = F.col("values_before"), F.col("values_total")
     above = total - below - F.col("count")
     middle = ranked.where((2 * below <= total) & (2 * above <= total))
@@ -119,17 +110,54 @@ def middle_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     )
 
 
-def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The rows with the number of their slice.
+def quantile_values(
+    rows: DataFrame, group: Sequence[str], value: str, shares: Sequence[float]
+) -> DataFrame:
+    """Each group's exact ``quantiles``: per share, the least value with that share at or below it.
+
+    A group without any non-null value has no row.
+    """
+    share_reached = (F.col("values_before") + F.col("count")) / F.col("values_total")
+    reached = _ranked_values(rows, group, value).withColumn("reached", share_reached)
+    least = [F.min(F.when(F.col("reached") >= share, F.col(value))) for share in shares]
+    return reached.groupBy(*group).agg(F.array(*least).alias("quantiles"))
+
+
+def _ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values with running counts; only these are shuffled and sorted."""
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
+    return with_running_totals(counts, group, [value], values="count")
+
+
+def _slice(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, int]:
+    """The rows with the number of their slice, and how many slices their size calls for.
 
     Range boundaries come from a sample, so the result is checkpointed: every later step, and
     every retry after a lost executor, must see the same slices.
     """
     ranged = rows.withColumn(_WHOLE_TABLE, F.lit(True)).repartitionByRange(*group, *order)
-    return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    return sliced, max(sliced.rdd.getNumPartitions(), 1)
 
 
-def _with_carried(sliced: DataFrame, carried: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One slice per task, ready for windows, each row with what its group carries in."""
-    by_slice = sliced.repartitionById(parallelism(sliced.sparkSession), _SLICE)
-    return join_null_safe(by_slice, F.broadcast(carried), [_SLICE, *group], "left")
+def _sums_of_other_slices(
+    sliced: DataFrame, group: Sequence[str], amounts: Mapping[str, Column | str]
+) -> DataFrame:
+    """For each part of a group that spans slices, the sums of its earlier parts and of all.
+
+    Only a slice's first and last group can reach into other slices, which bounds this table.
+    """
+    slice_sums = sliced.groupBy(_SLICE, *group).agg(
+        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
+    )
+    all_slices = Window.partitionBy(*group)
+    earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return slice_sums.select(
+        _SLICE,
+        *group,
+        F.count("*").over(all_slices).alias("_slices"),
+        *[F.sum(name).over(earlier_slices).alias(f"{name}_before") for name in amounts],
+        *[F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts],
+    ).where(F.col("_slices") > 1)

@@ -7,29 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.numbers import or_zero
 from shelfwise.operators.joins import join_null_safe
-from shelfwise.operators.parsing import parse_scrape_records
-from shelfwise.plans.cleaning import clean_scrape
+from shelfwise.plans.cleaning import clean_scrape, read_scrape
 from shelfwise.plans.demand import publish_demand
 from shelfwise.plans.exports import load_cleaned_csv
 from shelfwise.plans.modelling import assess_forest
 from shelfwise.plans.reports import REPORTS, publish_reports
 from shelfwise.session import run_concurrently
-from shelfwise.sources.files import fingerprint, read_scrape_files
+from shelfwise.sources.files import fingerprint
 from shelfwise.sources.outputs import Output, Version
-from shelfwise.sources.schemas import TABLES, ddl
 from shelfwise.sources.tables import register_table
 
 log = logging.getLogger(__name__)
 
 
-def read_scrape(spark: SparkSession, location: str, file_format: str) -> DataFrame:
-    """Parsed records from the scraper's 'csv' files or from a 'parquet' table of record texts."""
-    if file_format == "csv":
-        return read_scrape_files(spark, location)
-    reader = spark.read.format(file_format).schema(ddl(TABLES["scrape_records"]))
-    return parse_scrape_records(reader.load(location))
-
-
 def run_end_to_end(
     spark: SparkSession, source: str, output: str, file_format: str = "csv", table: str = "catalog"
 ) -> DataFrame:

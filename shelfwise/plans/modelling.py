@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import products as rules
-from shelfwise.ml import models
 from shelfwise.ml.features import FEATURES, labelled_examples, with_features
 from shelfwise.ml.metrics import evaluate
+from shelfwise.ml.scoring import feature_importances, sample_predictions, score
 from shelfwise.ml.splits import is_test, is_train, split_sizes, with_split
+from shelfwise.ml.training import TrainingSet
 from shelfwise.plans.publishing import log_rows, write_tables
 from shelfwise.sources.outputs import Output
-from shelfwise.sources.scratch import stage
+from shelfwise.sources.scratch import staged
 from shelfwise.sources.tables import register_table
 
 log = logging.getLogger(__name__)
@@ -26,25 +27,17 @@ def assess_forest(products: DataFrame, output: str, key: str = "asin") -> dict[s
     split by ``key``, which should be unique.
     """
     spark = products.sparkSession
-    examples = with_split(stage(labelled_examples(products).select(key, *FEATURES, "label")), key)
-    model = models.train(examples.where(is_train()), models.forest(), key=key)
-
-    test_rows = examples.where(is_test())
-    sizes = split_sizes(examples).select(F.struct("*")).scalar()
-    metrics = evaluate(models.score(model, test_rows))
-    sample = models.score(model, test_rows.orderBy(key).limit(10)).select(
-        F.round("stars", 1).alias("stars"),
-        F.round("price", 2).alias("price"),
-        "reviews",
-        F.col("label").cast("int").alias("actual"),
-        F.col("prediction").alias("predicted"),
-    )
-    findings = {
-        "metrics": metrics.withColumn("sizes", sizes).select("sizes.*", *metrics.columns),
-        "importances": models.feature_importances(spark, model),
-        "sample_predictions": sample,
-    }
-    with Output(spark, output).publish() as draft:
+    split = with_split(labelled_examples(products).select(key, *FEATURES, "label"), key)
+    with staged(split) as examples, Output(spark, output).publish() as draft:
+        model = TrainingSet.prepare(examples.where(is_train())).fit_forest()
+        test_rows = examples.where(is_test())
+        sizes = split_sizes(examples).select(F.struct("*")).scalar()
+        metrics = evaluate(score(model, test_rows))
+        findings = {
+            "metrics": metrics.withColumn("sizes", sizes).select("sizes.*", *metrics.columns),
+            "importances": feature_importances(spark, model),
+            "sample_predictions": sample_predictions(model, test_rows, key),
+        }
         published = write_tables(draft, findings)
     for name, rows in published.items():
         log_rows(log, name, rows)
@@ -53,7 +46,7 @@ def assess_forest(products: DataFrame, output: str, key: str = "asin") -> dict[s
 
 def publish_forest(products: DataFrame, output: str) -> None:
     """Train the forest on all labelled products and save it with its medians and scaling."""
-    model = models.train(labelled_examples(products), models.forest())
+    model = TrainingSet.prepare(labelled_examples(products)).fit_forest()
     with Output(products.sparkSession, output).publish() as draft:
         model.save(draft.path("model"))
 
@@ -69,7 +62,7 @@ def score_unlabelled(
     """Store the model's verdict on every product without a known badge as the table ``table``."""
     spark = products.sparkSession
     unlabelled = with_features(products.where(~rules.is_labelled()))
-    scores = models.score(model, unlabelled).select("asin", "probability", "prediction")
+    scores = score(model, unlabelled).select("asin", "probability", "prediction")
     with Output(spark, output).publish() as draft:
         scores.write.parquet(draft.path("scores"))
     return register_table(spark, table, draft.path("scores"), scores.schema)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import categories, prices, selections, words
+from shelfwise.operators.cleaning import derive_features
 from shelfwise.plans.publishing import log_rows, write_tables
 from shelfwise.session import run_concurrently
+from shelfwise.sources.files import with_header_names
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.schemas import PRODUCTS
-from shelfwise.sources.scratch import checkpoint, stage
+from shelfwise.sources.scratch import checkpoint, staged
 from shelfwise.sources.tables import register_table
 
 log = logging.getLogger(__name__)
@@ -64,16 +66,34 @@ def as_measure_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def create_sql_view(products: DataFrame, name: str) -> None:
+    """Offer a catalogue to SQL as the view ``name``, with the columns of a cleaned CSV file.
+
+    Statements can thus say ``categoryName`` and ``isBestSeller = 1``, as they would of that file.
+    """
+    complete = products if "price_diff" in products.columns else derive_features(products)
+    badge_as_number = complete.withColumn("is_best_seller", F.col("is_best_seller").cast("int"))
+    with_header_names(badge_as_number).createOrReplaceTempView(name)
+
+
 def explore_catalog(loaded: DataFrame, output: str) -> dict[str, DataFrame]:
     """Publish a first look at a catalogue: ``counts``, leader lists and previews.
 
     The rows are parsed once and staged, so each list reads only the columns it needs.
     """
-    products = stage(loaded.select(*PRODUCTS))
+    target = Output(loaded.sparkSession, output)
+    with staged(loaded.select(*PRODUCTS)) as products, target.publish() as draft:
+        published = write_tables(draft, _first_look(products))
+    for name, rows in published.items():
+        log_rows(log, name, rows)
+    return published
+
+
+def _first_look(products: DataFrame) -> dict[str, DataFrame]:
     sizes = categories.category_measures(products)
     measures = checkpoint(sizes.select("category_name", "product_count", "total_reviews"))
     preview = selections.first_products
-    findings = {
+    return {
         "counts": selections.selection_counts(products),
         "commonest_words": words.commonest_words(products),
         "categories": measures.select("category_name").orderBy("category_name"),
@@ -85,8 +105,3 @@ def explore_catalog(loaded: DataFrame, output: str) -> dict[str, DataFrame]:
         "top_rated_preview": preview(selections.top_rated_products(products), 3),
         "tier_preview": preview(selections.price_tier_products(products)),
     }
-    with Output(products.sparkSession, output).publish() as draft:
-        published = write_tables(draft, findings)
-    for name, rows in published.items():
-        log_rows(log, name, rows)
-    return published

@@ -13,7 +13,7 @@ from shelfwise.operators.updates import (
 )
 from shelfwise.sources.incremental import KeyedTable
 from shelfwise.sources.schemas import PRODUCTS
-from shelfwise.sources.scratch import stage
+from shelfwise.sources.scratch import checkpoint, staged
 
 _COLUMNS = (*PRODUCTS, *RECENCY, "change_kind")
 
@@ -39,26 +39,28 @@ class StoredCatalog:
         catalog._table.add(untouched.select(*_COLUMNS))
         return catalog
 
+    def exists(self) -> bool:
+        """Whether a catalogue has been created under this root."""
+        return self._table.output.latest() is not None
+
     def read(self) -> DataFrame:
         """Every product's current listing."""
         return self._table.read().drop("update_id")
 
     def merge(self, updates: DataFrame) -> None:
         """Let each product's newest update replace its listing, unless that is newer still."""
-        newest = stage(newest_listings(updates.select(*PRODUCTS, *RECENCY)))
-        stored = self._table.read().select("asin", *RECENCY, "change_kind")
-        was_original = F.col("old.change_kind") != "inserted"
-        winners = superseding_listings(newest, stored).withColumn(
-            "change_kind", F.when(was_original, "updated").otherwise("inserted")
-        )
         self._quarantine.add(updates.where(~is_placeable()).distinct())
-        self._table.add(winners.select(*_COLUMNS))
+        stored = self._table.read().select("asin", *RECENCY, "change_kind")
+        kind = F.when(F.col("old.change_kind") != "inserted", "updated").otherwise("inserted")
+        with staged(newest_listings(updates.select(*PRODUCTS, *RECENCY))) as newest:
+            winners = superseding_listings(newest, stored).withColumn("change_kind", kind)
+            self._table.add(winners.select(*_COLUMNS))
 
     def append_new(self, updates: DataFrame) -> DataFrame:
         """Add the first received listing of every unknown product, and return those listings."""
         identified = updates.where(F.col("asin").isNotNull())
         first = keep_first(identified, F.struct("received_at", "update_id"))
-        added = stage(first.join(self._table.read().select("asin"), "asin", "left_anti"))
+        added = checkpoint(first.join(self._table.read().select("asin"), "asin", "left_anti"))
         self._quarantine.add(updates.where(F.col("asin").isNull()).distinct())
         self._table.add(added.withColumn("change_kind", F.lit("inserted")).select(*_COLUMNS))
         return added.select(*PRODUCTS, "update_id")

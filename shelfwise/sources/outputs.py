@@ -13,16 +13,22 @@ Nothing is ever deleted here, since a reader may still be at work on an older ve
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from shelfwise.sources.hadoop import file_system, hadoop_path
+
+log = logging.getLogger(__name__)
+
 _FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]{8}")
 
 
@@ -48,9 +54,8 @@ class Output:
     """A location on any Hadoop-compatible file system that holds published versions."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(root).getFileSystem(settings)
+        self._path = partial(hadoop_path, spark)
+        self._files = file_system(spark, root)
         self.root = self._files.makeQualified(self._path(root)).toString()
         self._last_seen = 0
 
@@ -98,6 +103,7 @@ class Output:
         draft = Version(self.root, number, folders, notes)
         yield draft
         self._commit(draft)
+        log.info("Published %s/%s", self.root, folders[-1])
 
     def _manifest(self, number: int) -> JavaObject:
         return self._path(f"{self.root}/_versions/{number:010d}.json")

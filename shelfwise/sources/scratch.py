@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.sources.hadoop import file_system, hadoop_path
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -33,13 +37,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them as a Parquet table in the shared folder.
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once and keep them, for the block, as Parquet in the shared folder.
 
     Prefer this to ``checkpoint`` for large rows that later steps read a few columns of, or join:
-    the planner then knows their real size when it decides whether to broadcast them.
+    the planner then knows their real size when it decides whether to broadcast them. The write
+    fails on an existing folder, so the one removed afterwards is always the one made here.
     """
-    return write_parquet(rows, scratch_path(rows.sparkSession, "stage"))
+    spark = rows.sparkSession
+    own_folder = scratch_path(spark, "stage")
+    stored = write_parquet(rows, own_folder)
+    try:
+        yield stored
+    finally:
+        file_system(spark, own_folder).delete(hadoop_path(spark, own_folder), True)
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:

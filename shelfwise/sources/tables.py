@@ -26,13 +26,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """One of the input tables as a stream of its files; a backlog arrives in bounded batches."""
+    """One of the input tables as a stream of its files."""
     # The file source takes a folder or a pattern but no plain file, hence the braces.
-    return (
-        spark.readStream.schema(ddl(TABLES[name]))
-        .option("maxBytesPerTrigger", max_bytes_per_batch)
-        .parquet(table_path(data_dir, f"{{{name}}}"))
-    )
+    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), name, max_bytes_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """Arriving Parquet files with the schema of ``table``; a backlog comes in bounded batches."""
+    reader = spark.readStream.schema(ddl(TABLES[table]))
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(folder)
 
 
 def literal_table(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.functions import products as rules
 from shelfwise.ml.features import FEATURES, with_features
-from shelfwise.ml.models import score
+from shelfwise.ml.scoring import score
 from shelfwise.operators.updates import RECENCY, is_placeable
 from shelfwise.plans.live_totals import ListingTotals
 from shelfwise.plans.modelling import load_model, publish_forest

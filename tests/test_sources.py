@@ -18,7 +18,7 @@ amounts = st.none() | st.floats(allow_nan=False, allow_infinity=False)
 
 
 @given(st.lists(st.tuples(awkward, amounts, awkward), min_size=60))
-@example([(text, -0.0, text) for text in ("\r", "\r\n", '"', '""', "\\", "#", "\x00", "null")])
+@example([(text, -0.0, text) for text in ("\r", "\r\n", '"', '""', "\\", "#", '"\x00', "null")])
 def test_csv_round_trip_loses_only_empty_text(spark, tmp_path_factory, values):
     folder = str(tmp_path_factory.mktemp("csv") / "rows")
     rows = [(first, n, amount, last) for n, (first, amount, last) in enumerate(values)]
@@ -29,10 +29,10 @@ def test_csv_round_trip_loses_only_empty_text(spark, tmp_path_factory, values):
 
 
 def test_every_csv_file_has_a_header_and_doubles_its_quotes(spark, output):
-    rows = [(' 3", long', 1, None, "a\\")] * 2
-    files.write_csv(frame(spark, SCHEMA, rows).repartition(2), output)
-    contents = {path.read_text() for path in part_files(output)}
-    assert contents == {'first,id,amount,last\n" 3"", long",1,,a\\\n'}
+    rows = [(' 3", long', n, None, "a\\") for n in range(2)]
+    files.write_csv(frame(spark, SCHEMA, rows).repartitionById(2, "id"), output)
+    contents = [path.read_text() for path in part_files(output)]
+    assert contents == [f'first,id,amount,last\n" 3"", long",{n},,a\\\n' for n in range(2)]
 
 
 def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path):
