@@ -15,7 +15,8 @@ _FIELD = ',("[^"]*(?:""[^"]*)*+(?:"[^,]+)?|[^,]*)'
 def split_fields(record: Column | str) -> Column:
     """The record's fields, for ``field_text`` to read; a quoted one keeps its opening quote.
 
-    An unclosed quote runs to the end of the record. Backslashes are ordinary characters.
+    An unclosed quote runs to the end of the record. Stray text after a closing quote stays in the
+    field, together with that quote. Backslashes are ordinary characters.
     """
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
     return F.when(F.contains(record, F.lit('"')), with_quotes).otherwise(F.split(record, ","))

@@ -95,9 +95,11 @@ def settle(
 
 
 def _k_means(points: DataFrame, segments: int) -> list[Point]:
-    if points.isEmpty():
+    """First centres. Spark's k-means fails unless it can draw ``k`` different starting points."""
+    k = points.limit(segments).count()
+    if k < 2:
         return [[0.0] * len(AXES)]
-    k_means = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01, weightCol=WEIGHT)
+    k_means = KMeans(k=k, initMode="random", seed=SEED, maxIter=50, tol=0.01, weightCol=WEIGHT)
     model = k_means.fit(points.withColumn("features", array_to_vector(F.array(*AXES))))
     return [centre.tolist() for centre in model.clusterCenters()]
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import or_zero
 from shelfwise.operators.joins import join_null_safe
-from shelfwise.session import parallelism
 from shelfwise.sources.scratch import checkpoint
 
 _SLICE = "_slice"

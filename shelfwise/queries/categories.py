@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.functions.products import is_bestseller
 from shelfwise.operators import categories
 from shelfwise.plans.reports import as_measure_rows, publish_reports
 from shelfwise.queries.prices import PRICE_DISTRIBUTION_SQL
@@ -24,7 +25,8 @@ AVG_RATING_BY_CATEGORY_SQL = """
 
 def bestsellers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best sellers per category that has any, most first."""
-    return categories.bestsellers_report(_measures(spark, data_dir))
+    badged = read_table(spark, data_dir, "products").where(is_bestseller())
+    return categories.bestsellers_report(categories.category_measures(badged))
 
 
 BESTSELLERS_BY_CATEGORY_SQL = """
@@ -91,7 +93,8 @@ def top_categories_by_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_CATEGORIES_BY_REVIEWS_SQL = """
-    SELECT category_name, row_number() OVER (ORDER BY sum(reviews) DESC, category_name)::INT AS place,
+    SELECT category_name,
+           row_number() OVER (ORDER BY sum(reviews) DESC, category_name)::INT AS place,
            sum(reviews)::BIGINT AS total_reviews
     FROM products WHERE category_name <> '' AND reviews IS NOT NULL
     GROUP BY 1 QUALIFY place <= 8"""

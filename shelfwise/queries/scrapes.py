@@ -85,7 +85,8 @@ STRICT_TYPE_VIOLATIONS_SQL = f"""
     SELECT row_id, column_name, raw_value, CASE
         WHEN {sql.blank("raw_value")}
             THEN if(column_name IN ('stars', 'price', 'list_price'), NULL, 'missing')
-        WHEN column_name = 'is_best_seller' THEN if({sql.flag("raw_value")} IS NULL, 'not_flag', NULL)
+        WHEN column_name = 'is_best_seller'
+            THEN if({sql.flag("raw_value")} IS NULL, 'not_flag', NULL)
         WHEN {sql.number("raw_value")} IS NULL THEN 'not_number' END AS reason
     FROM raw_products UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN (
         stars, reviews, price, list_price, bought_in_last_month, is_best_seller))

@@ -44,7 +44,8 @@ def words(text: str) -> str:
 
 def number(text: str) -> str:
     value = f"TRY_CAST({strip(text)} AS DOUBLE)"
-    return f"if(regexp_full_match({strip(text)}, '{_DECIMAL}') AND isfinite({value}), {value}, NULL)"
+    is_decimal = f"regexp_full_match({strip(text)}, '{_DECIMAL}')"
+    return f"if({is_decimal} AND isfinite({value}), {value}, NULL)"
 
 
 def whole_number(text: str) -> str:
@@ -67,9 +68,9 @@ def cents(amount: str) -> str:
 def fields(record: str, trim: bool = False) -> str:
     """The record's CSV fields as a list, with null for an empty one."""
     plain = "trim(f, ' ' || chr(9))" if trim else "f"
-    quoted = """replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"')"""
+    quoted = r"""replace(regexp_replace(f[2:], '^((?:[^"]|"")*)"$', '\1'), '""', '"')"""
     return f"""list_transform(
-        regexp_extract_all(',' || {record}, ',("(?:[^"]|"")*"?|[^,]*)', 1),
+        regexp_extract_all(',' || {record}, ',("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)', 1),
         lambda f: nullif(if(starts_with(f, '"'), {quoted}, {plain}), ''))"""
 
 

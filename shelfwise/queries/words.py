@@ -42,7 +42,8 @@ def top_words_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_WORDS_PER_CATEGORY_SQL = f"""
     SELECT category_name, word,
-           row_number() OVER (PARTITION BY category_name ORDER BY count(*) DESC, word)::INT AS place,
+           row_number() OVER (
+               PARTITION BY category_name ORDER BY count(*) DESC, word)::INT AS place,
            count(*) AS word_count
     FROM (SELECT category_name, unnest({sql.words("title")}) AS word FROM products)
     GROUP BY 1, 2 QUALIFY place <= 10"""

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results without regard to order or float noise."""
 
+import csv
 import math
 import sys
 import uuid
@@ -46,10 +47,18 @@ def add_files(data_dir, name, rows, files=1):
     folder = Path(table_path(data_dir, name))
     folder.mkdir(parents=True, exist_ok=True)
     for start in range(files):
-        pq.write_table(_arrow(TABLES[name], rows[start::files]), folder / f"{uuid.uuid4()}.parquet")
+        # A file is hidden until it is complete, since a stream may be watching the folder.
+        hidden = folder / f".{uuid.uuid4()}.parquet"
+        pq.write_table(_arrow(TABLES[name], rows[start::files]), hidden)
+        hidden.rename(folder / hidden.name.removeprefix("."))
     return str(data_dir)
 
 
+def as_lines(texts):
+    """Rows for ``export_lines``, numbered from 0."""
+    return [{"line_id": n, "file_name": "a.csv", "line_text": text} for n, text in enumerate(texts)]
+
+
 def apply(spark, function, values, data_type="string"):
     """What a column function makes of each value, in order."""
     rows = frame(spark, f"position int, value {data_type}", enumerate(values))
@@ -71,6 +80,23 @@ def part_files(folder):
     return sorted(Path(folder).glob("part-*"))
 
 
+def published_rows(spark, output, name):
+    """A published Parquet dataset as another tool sees it: file by file, in name order."""
+    parts = map(pq.read_table, part_files(published(spark, output, name)))
+    return [tuple(row.values()) for part in parts for row in part.to_pylist()]
+
+
+def csv_records(folder, header):
+    """The records of a CSV folder as Python reads them; every file must start with ``header``."""
+    records = []
+    for path in part_files(folder):
+        with path.open(encoding="utf-8", newline="") as lines:
+            first, *others = csv.reader(lines)
+        assert first == header.split(",")
+        records += others
+    return records
+
+
 @contextmanager
 def settings(spark, values):
     """Run the block with some session settings changed."""

@@ -11,18 +11,18 @@ from datetime import datetime, timedelta
 TITLES = (
     None,
     "",
-    " \t　",
+    " \t\u3000",
     "asin",
     "Plain mug",
     "mug MUG Mug - mug",
     '3" bolt, 0.5" nut',
     '"Quoted" from the start',
-    "  padded title ",
+    "  padded\u00a0title\u2003",
     "two\nlines",
     "carriage\r\nreturn\r",
     "ends with a backslash, like this\\",
-    "zero​width\x1fjoined",
-    "Café Café ДОМ 收纳 Ｄ \U0001f381",
+    "zero\u200bwidth\x1fjoined",
+    "Café Cafe\u0301 ДОМ 收纳 Ｄ \U0001f381",
     "\U0001f381" * 70,
     " ".join(f"word{number}" for number in range(1200)),
 )
@@ -32,8 +32,8 @@ CATEGORIES = (
     "",
     " ",
     "kitchen",
-    " Kitchen ",
-    "Toys  & Games",
+    " Kitchen\u00a0",
+    "Toys  &\u2003Games",
     "Toys & Games",
     "Shoes, Bags",
     "Tab\tbed",
@@ -48,7 +48,7 @@ PRICES = (
 )
 NUMBER_TEXTS = (
     *(None, "", "  ", "0", "0.0", "-0", "4.5", "4.5", "12", "+3", "20.", ".5", "1e3", "-1.9"),
-    *(" 150 ", " 99.99\t", "1e19", "1e400", "inf", "+INF", " -Infinity ", "nan", "None"),
+    *(" 150 ", "\u00a099.99\t", "1e19", "1e400", "inf", "+INF", " -Infinity ", "nan", "None"),
     *("null", "N/A", "1.5d", "0x10", "1,299.00", "$5", ".", "-", "1e", "١٢", "true"),
 )
 FLAG_TEXTS = (None, "", "0", "0", "1", "1", " 1 ", "True", "FALSE", "yes", "1.0", "2", "3000000000")
@@ -102,7 +102,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     raw += raw[:20]
 
     records = [as_csv(scraped().values()) for _ in range(200)]
-    records += [None, "", "  ", "asin,title", "Error 503", "P1,short", "P2" + "," * 11]
+    records += [None, "", " \u00a0", "asin,title", "Error 503", "P1,short", "P2" + "," * 11]
     records += ['P3,"never closed,1,2', 'P4,5" nail,,,4,1,2,3,"",1,4', "," * 10]
 
     exported = [scraped() | dict.fromkeys("abc", pick(NUMBER_TEXTS)) for _ in range(200)]

@@ -40,6 +40,7 @@ def test_any_text_has_as_many_fields_as_python_finds(spark, records):
         ('a,"never closed,b', ["a", "never closed,b"]),
         ('a,5" nail,""', ["a", '5" nail', ""]),
         ('"ends in \\",b', ["ends in \\", "b"]),
+        ('"closed, early"stray,b', ['closed, early"stray', "b"]),
         (",,", ["", "", ""]),
     ],
 )

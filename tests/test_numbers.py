@@ -11,7 +11,7 @@ from tests.helpers import apply
 NOT_NUMBERS = (
     *(None, "", " ", "inf", "-inf", "+inf", "Infinity", "nan", "null", "none", "N/A", "1e400"),
     *("1.5d", "1f", "0x10", "0x1p3", "1,299.00", "$5", "1_000", "1 2", ".", "-", "e3", "1e"),
-    *("١٢", "\x001", "1​"),
+    *("١٢", "\x001", "1\u200b"),
 )
 
 
