@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import products as rules
 from shelfwise.operators.ordering import quantile_values
+from shelfwise.sources.scratch import checkpoint
 
 # The model's inputs, in the order of the feature vector.
 FEATURES = ("stars", "reviews", "price", "bought_in_last_month", "discount_percent")
@@ -42,18 +43,21 @@ def labelled_examples(products: DataFrame) -> DataFrame:
 
 def class_profile(products: DataFrame) -> DataFrame:
     """The size, share and mean features of the best sellers and of the other products."""
-    examples = labelled_examples(products)
-    classes = examples.groupBy("is_best_seller").agg(
-        F.count("*").alias("product_count"),
-        F.count("*").alias("class_share"),
-        F.avg("stars").alias("avg_stars"),
-        F.avg("reviews").alias("avg_reviews"),
-        F.avg("price").alias("avg_price"),
-        F.avg("bought_in_last_month").alias("avg_bought"),
-        F.avg("discount_percent").alias("avg_discount_percent"),
+    classes = checkpoint(
+        labelled_examples(products)
+        .groupBy("is_best_seller")
+        .agg(
+            F.count("*").alias("product_count"),
+            F.avg("stars").alias("avg_stars"),
+            F.avg("reviews").alias("avg_reviews"),
+            F.avg("price").alias("avg_price"),
+            F.avg("bought_in_last_month").alias("avg_bought"),
+            F.avg("discount_percent").alias("avg_discount_percent"),
+        )
     )
-    all_examples = examples.agg(F.count("*")).scalar()
-    return classes.withColumn("class_share", F.col("class_share") / all_examples)
+    label, size, *means = classes.columns
+    share = F.col(size) / classes.agg(F.sum(size)).scalar()
+    return classes.select(label, size, share.alias("class_share"), *means)
 
 
 def feature_quantiles(

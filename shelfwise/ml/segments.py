@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.ml.features import standardised
 from shelfwise.ml.splits import SEED
 from shelfwise.ml.weighting import WEIGHT, merge_equal
-from shelfwise.session import cached, parallelism
+from shelfwise.sources.scratch import checkpoint
 from shelfwise.sources.tables import literal_table
 
 SEGMENTS = 7
@@ -47,9 +47,9 @@ def segment_products(products: DataFrame, segments: int = SEGMENTS) -> Segmentat
     coordinates = standardised(usable, axes)
 
     # The first centres are drawn by row position, so the points are put in a fixed order.
-    distinct = merge_equal(usable.select(*AXES)).repartition(parallelism(spark), *AXES)
-    with cached(distinct.sortWithinPartitions(*AXES).withColumns(coordinates)) as points:
-        anchors, groups = settle(points, _k_means(points, segments), segments)
+    distinct = merge_equal(usable.select(*AXES)).sortWithinPartitions(*AXES)
+    points = checkpoint(distinct.withColumns(coordinates))
+    anchors, groups = settle(points, _k_means(points, segments), segments)
 
     own_mean = F.get(_literal([mean for _, mean in groups]), "segment")
     placed = usable.withColumns(coordinates).withColumn("segment", _nearest(anchors))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import products as rules
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.ordering import middle_values, top_rows, with_places
+from shelfwise.sources.scratch import checkpoint
 
 
 def category_measures(products: DataFrame) -> DataFrame:
@@ -64,9 +65,10 @@ def distinct_categories(rows: DataFrame) -> DataFrame:
 
 def category_scorecard(products: DataFrame) -> DataFrame:
     """Size, selections, rating, price, reviews and share of demand per category."""
+    measures = checkpoint(category_measures(products).drop("avg_popularity", "avg_price_diff"))
     medians = middle_values(products, ["category_name"], "price")
-    all_units = products.agg(F.sum("bought_in_last_month")).scalar()
-    return join_null_safe(category_measures(products), medians, ["category_name"], "left").select(
+    all_units = measures.agg(F.sum("total_units")).scalar()
+    return join_null_safe(measures, medians, ["category_name"], "left").select(
         "category_name",
         "product_count",
         "bestseller_count",

@@ -10,6 +10,9 @@ from shelfwise.sources.schemas import TABLES, ddl
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+# By default Spark silently skips an arriving file that is a week older than the newest it has seen.
+_MAX_FILE_AGE = "36500d"
+
 _OWN_TABLE = "Published by shelfwise"
 
 
@@ -35,7 +38,7 @@ def stream_files(
     spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """Arriving Parquet files with the schema of ``table``; a backlog comes in bounded batches."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", _MAX_FILE_AGE)
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(folder)
 
 
@@ -53,12 +56,16 @@ def register_table(
 ) -> DataFrame:
     """Point the catalog table ``name`` at a Parquet folder, creating the table if need be.
 
-    The table is external, so repointing it touches no data. A table of that name that someone
-    else created is left alone, and the call fails.
+    The table is external, so repointing it touches no data, and unless its columns change there
+    is no moment without it. A table that someone else created is left alone, and the call fails.
     """
     schema = schema or spark.read.parquet(folder).schema
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).description != _OWN_TABLE:
             raise ValueError(f"{name} already exists and was not published by this library")
+        if spark.table(name).schema.simpleString() == schema.simpleString():
+            repoint = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
+            spark.sql(repoint, args={"name": name, "folder": folder})
+            return spark.table(name)
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
     return spark.catalog.createTable(name, folder, "parquet", schema, _OWN_TABLE)

@@ -9,7 +9,7 @@ from shelfwise.streaming.base import TableJob
 
 
 class CleanedCatalog(TableJob):
-    """Keeps every product's first scraped row, however late it arrives, and reads it cleaned.
+    """Keeps every product's first scraped row, typed and tidied, however late it arrives.
 
     The mean that fills unknown ratings moves with every batch. It is applied on reading, so a
     batch never has to rewrite the products that it did not bring.

@@ -69,13 +69,14 @@ def test_header_names_and_column_names_convert_both_ways(spark):
     assert ",".join(files.with_header_names(rows).columns) == EXPORT_HEADER
 
 
-def test_a_table_can_be_repointed_without_touching_its_data(spark, tmp_path):
+@pytest.mark.parametrize("column", ["id", "renamed"])
+def test_a_table_can_be_repointed_without_touching_its_data(spark, tmp_path, column):
     old, new = str(tmp_path / "old"), str(tmp_path / "new")
     spark.range(2).write.parquet(old)
-    spark.range(3).toDF("renamed").write.parquet(new)
-    tables.register_table(spark, "repointed", old)
+    spark.range(3).toDF(column).write.parquet(new)
+    assert tables.register_table(spark, "repointed", old).count() == 2
     tables.register_table(spark, "repointed", new)
-    assert spark.sql("SELECT count(renamed) FROM repointed").first()[0] == 3
+    assert spark.sql(f"SELECT count({column}) FROM repointed").first()[0] == 3
     assert spark.read.parquet(old).count() == 2
 
 
