@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 # or a plain field. Nothing can backtrack, and the possessive group stays off the JVM's stack.
 _FIELD = ',("[^"]*(?:""[^"]*)*+(?:"[^,]+)?|[^,]*)'
 
+# Any number of whole fields with their commas, then a quoted field without its closing quote.
+_OPEN_FIELD = '"[^"]*+(?:""[^"]*+)*+'
+_OPEN_RECORD = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+
+
+def ends_inside_quotes(record: Column) -> Column:
+    """Whether the record's last field is quoted but not closed, and so goes on in the next line."""
+    return record.contains('"') & record.rlike(_OPEN_RECORD)
+
 
 def split_fields(record: Column | str) -> Column:
     """The record's fields, for ``field_text`` to read; a quoted one keeps its opening quote.

@@ -8,7 +8,7 @@ others is a summary of at most two rows per slice, which is broadcast.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import or_zero
@@ -57,7 +57,7 @@ def with_running_totals(
     sliced, slice_count = _slice(rows, group, order)
 
     own_slice = Window.partitionBy(_SLICE, *group)
-    earlier_rows = own_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = _earlier([_SLICE, *group], order)
     totals = {}
     for name, amount in amounts.items():
         totals[f"{name}_before"] = or_zero(F.sum(amount).over(earlier_rows))
@@ -73,6 +73,26 @@ def with_running_totals(
     return by_slice.select(*rows.columns, *[total.alias(name) for name, total in totals.items()])
 
 
+def with_running_maxima(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Column
+) -> DataFrame:
+    """Add each named value's maximum over the group's earlier rows, null if they have none.
+
+    A value may use the maxima named before it. ``order`` must tell a group's rows apart.
+    """
+    sliced, slice_count = _slice(rows, group, order)
+    result = sliced.repartitionById(slice_count, _SLICE)
+    for name, value in values.items():
+        slice_maxima = result.groupBy(_SLICE, *group).agg(F.max(value).alias(name))
+        # Only a slice's first group can have earlier slices, which bounds this table.
+        carried = slice_maxima.withColumn(name, F.max(name).over(_earlier(group, [_SLICE])))
+        carried = F.broadcast(carried.where(F.col(name).isNotNull()))
+        in_own_slice = F.max(value).over(_earlier([_SLICE, *group], order))
+        joined = join_null_safe(result, carried, [_SLICE, *group], "left")
+        result = joined.withColumn(name, F.greatest(F.col(name), in_own_slice))
+    return result.select(*rows.columns, *values)
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
@@ -141,6 +161,10 @@ def _slice(
     return sliced, max(sliced.rdd.getNumPartitions(), 1)
 
 
+def _earlier(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _sums_of_other_slices(
     sliced: DataFrame, group: Sequence[str], amounts: Mapping[str, Column | str]
 ) -> DataFrame:
@@ -152,7 +176,7 @@ def _sums_of_other_slices(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
     all_slices = Window.partitionBy(*group)
-    earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = _earlier(group, [_SLICE])
     return slice_sums.select(
         _SLICE,
         *group,

@@ -121,6 +121,11 @@ EXPORT_NUMBER_AUDIT_SQL = f"""
     FROM cells GROUP BY 1"""
 
 
+def multiline_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export records whose quoted title runs over several lines, put together again."""
+    return audits.multiline_records(read_table(spark, data_dir, "export_lines"))
+
+
 def export_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue written as standard CSV files and read back without loss."""
     return export_products(read_table(spark, data_dir, "products"), scratch_path(spark, "export"))

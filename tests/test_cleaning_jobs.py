@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from shelfwise.operators.parsing import parse_scrape_records
-from shelfwise.plans import end_to_end
+from shelfwise.plans import cleaning, end_to_end
 from shelfwise.plans.cleaning import StrictTypeError, check_types, clean_scrape, read_scrape
 from shelfwise.plans.reports import DASHBOARD_REPORTS, REPORTS
 from shelfwise.queries.scrapes import CATALOG_END_TO_END_JOB_SQL, CLEAN_PRODUCTS_JOB_SQL
@@ -14,6 +14,7 @@ from shelfwise.sources.schemas import EXPORT_HEADER, SCRAPE_COLUMNS, SCRAPE_HEAD
 from shelfwise.sources.scratch import shared_folder
 from shelfwise.sources.tables import table_path
 from tests.helpers import (
+    SMALL_SPLITS,
     add_files,
     assert_matches_sql,
     assert_same_rows,
@@ -21,6 +22,7 @@ from tests.helpers import (
     part_files,
     published,
     published_rows,
+    settings,
     table,
     tuples,
 )
@@ -71,16 +73,18 @@ def test_a_rerun_replaces_the_cleaned_catalogue_and_leaves_nothing_staged(spark,
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("stage-*"))
 
 
-def test_csv_files_are_cleaned_like_their_records(spark, tmp_path, output):
+@pytest.mark.parametrize("size_limit", [cleaning.MAX_BYTES_FOR_ONE_TASK, 0], ids=["whole", "split"])
+def test_csv_files_are_cleaned_like_their_records(spark, tmp_path, output, monkeypatch, size_limit):
     texts = [as_csv(row[name] for name in SCRAPE_COLUMNS) for row in odd_tables()["raw_products"]]
     texts += ["", "Error 503", "P2" + "," * 11, 'Q4,5" nail,,,4,1,2,3,"",1,4']
     folder = tmp_path / "scrape"
     folder.mkdir()
-    for number, start in enumerate(range(0, len(texts), 80)):
-        content = "\n".join([SCRAPE_HEADER, *texts[start : start + 80], ""])
-        (folder / f"{number}.csv").write_bytes(content.encode())
+    for name, line_end, own in [("a.csv", "\n", texts[:90]), ("b.csv", "\r\n", texts[90:])]:
+        (folder / name).write_bytes(line_end.join([SCRAPE_HEADER, *own, ""]).encode())
 
-    cleaned = clean_scrape(read_scrape(spark, str(folder)), output)
+    monkeypatch.setattr(cleaning, "MAX_BYTES_FOR_ONE_TASK", size_limit)
+    with settings(spark, SMALL_SPLITS):
+        cleaned = clean_scrape(read_scrape(spark, str(folder)), output)
     data_dir = add_files(tmp_path, "scrape_records", numbered(texts))
     assert_matches_sql(cleaned, CLEAN_PRODUCTS_JOB_SQL, data_dir)
     assert Output(spark, output).current().notes["rejected"] == 2

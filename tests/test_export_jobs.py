@@ -13,6 +13,7 @@ from shelfwise.sources.files import read_lines
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.schemas import EXPORT_HEADER, PRODUCTS
 from tests.helpers import (
+    SMALL_SPLITS,
     add_files,
     as_lines,
     assert_matches_sql,
@@ -25,8 +26,6 @@ from tests.helpers import (
 )
 from tests.odd_tables import odd_tables
 
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "20000"}
-
 
 def folder_of(tmp_path, name, *contents):
     folder = tmp_path / name
