@@ -43,22 +43,27 @@ def is_labelled() -> Column:
 
 
 def is_premium() -> Column:
+    """Whether the price is strictly above the premium limit."""
     return F.col("price") > PREMIUM_ABOVE
 
 
 def is_budget() -> Column:
+    """Whether the price is strictly below the budget limit; zero and negative prices are."""
     return F.col("price") < BUDGET_BELOW
 
 
 def is_luxury() -> Column:
+    """Whether the price is strictly above the luxury limit."""
     return F.col("price") > LUXURY_ABOVE
 
 
 def is_top_rated() -> Column:
+    """Whether a high rating rests on many reviews; both limits are inclusive."""
     return (F.col("stars") >= TOP_RATED_STARS) & (F.col("reviews") >= TOP_RATED_REVIEWS)
 
 
 def is_well_rated_and_affordable() -> Column:
+    """Whether the rating reaches its limit while the price stays strictly below its own."""
     return (F.col("stars") >= WELL_RATED_STARS) & (F.col("price") < AFFORDABLE_BELOW)
 
 

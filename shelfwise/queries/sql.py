@@ -27,41 +27,50 @@ def with_null_row(relation: str) -> str:
 
 
 def strip(text: str) -> str:
+    """The text without outer white space."""
     return f"regexp_replace({text}, '^[{_SPACES}]+|[{_SPACES}]+$', '', 'g')"
 
 
 def tidy(text: str) -> str:
+    """The stripped text with single spaces inside."""
     return f"regexp_replace({strip(text)}, '[{_SPACES}]+', ' ', 'g')"
 
 
 def blank(text: str) -> str:
+    """Whether the text is null or only white space."""
     return f"(coalesce({strip(text)}, '') = '')"
 
 
 def words(text: str) -> str:
+    """The list of lower-cased words."""
     return f"regexp_extract_all(lower({text}), '[^{_SPACES}]+')"
 
 
 def number(text: str) -> str:
+    """Finite decimal text as a double, else null."""
     value = f"TRY_CAST({strip(text)} AS DOUBLE)"
     is_decimal = f"regexp_full_match({strip(text)}, '{_DECIMAL}')"
     return f"if({is_decimal} AND isfinite({value}), {value}, NULL)"
 
 
 def whole_number(text: str) -> str:
+    """The number truncated toward zero."""
     return f"TRY_CAST(trunc({number(text)}) AS BIGINT)"
 
 
 def integer(text: str, data_type: str) -> str:
+    """Signed digits as ``data_type``, else null."""
     return f"TRY_CAST(regexp_extract({strip(text)}, '^[+-]?[0-9]+$') AS {data_type})"
 
 
 def flag(text: str) -> str:
+    """A scraped badge as 1, 0 or null."""
     return f"""CASE lower({strip(text)})
         WHEN 'true' THEN 1 WHEN '1' THEN 1 WHEN 'false' THEN 0 WHEN '0' THEN 0 END"""
 
 
 def cents(amount: str) -> str:
+    """The amount rounded to the cent nearest its exact value."""
     return f"(printf('%.2f', {amount})::DOUBLE + 0)"
 
 
