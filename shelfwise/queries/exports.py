@@ -122,7 +122,7 @@ EXPORT_NUMBER_AUDIT_SQL = f"""
 
 
 def multiline_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export records whose quoted title runs over several lines, put together again."""
+    """The export records that a standard CSV reader sees running over several lines."""
     return audits.multiline_records(read_table(spark, data_dir, "export_lines"))
 
 

@@ -4,10 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from shelfwise.ml import selection, weighting
 from shelfwise.ml.encoding import encode_categories
 from shelfwise.ml.features import FEATURES, EmptyFeatureError, labelled_examples, with_features
+from shelfwise.ml.metrics import evaluate
 from shelfwise.ml.scoring import feature_importances, score
 from shelfwise.ml.training import TrainingSet, fit_logistic_weights
 from shelfwise.plans.modelling import assess_forest, load_model, publish_forest
@@ -46,6 +48,16 @@ def forest(training_set):
     return training_set.fit_forest()
 
 
+@pytest.fixture(scope="module")
+def large(training_set):
+    """The training set and its forest, as they would be if it had very many examples."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(weighting, "MAX_PLAIN_EXAMPLES", 0)
+        patch.setattr(weighting, "MAX_WEIGHT_SHARE", 0.01)
+        large_set = TrainingSet.prepare(training_set.examples)
+        return large_set, large_set.fit_forest()
+
+
 @pytest.fixture(scope="module")
 def forest_verdicts(spark, catalog_dir):
     return models.forest_predictions(spark, catalog_dir).collect()
@@ -134,12 +146,6 @@ class TestForest:
         trained_on = [row for row in forest_verdicts if row.data_split == "train"]
         assert_same_rows(again.where("data_split = 'train'").collect(), trained_on)
 
-    def test_weighted_rows_teach_it_as_well(self, spark, training_set, forest, monkeypatch):
-        monkeypatch.setattr(weighting, "MAX_PLAIN_EXAMPLES", 0)
-        monkeypatch.setattr(weighting, "MAX_WEIGHT_SHARE", 0.01)
-        from_weighted_rows = auc_on_unseen(spark, training_set.fit_forest())
-        assert from_weighted_rows == pytest.approx(auc_on_unseen(spark, forest), abs=0.005)
-
     def test_the_sample_shows_held_out_products(self, spark, catalog_dir, forest_verdicts):
         first = sorted(row for row in forest_verdicts if row.data_split == "test")[:10]
         shown = [[BY_ASIN[row.asin].get(n) for n in ("stars", "price", "reviews")] for row in first]
@@ -186,6 +192,29 @@ class TestForest:
         assert_same_rows(spark.table("bestseller_scores").collect(), scores)
 
 
+class TestForestOfALargeSet:
+    def test_weighted_rows_teach_it_as_well(self, spark, large, forest):
+        _, binned_forest = large
+        expected = auc_on_unseen(spark, forest)
+        assert auc_on_unseen(spark, binned_forest) == pytest.approx(expected, abs=0.005)
+
+    def test_merged_rows_judge_it_exactly_like_single_ones(self, spark, large):
+        large_set, forest = large
+        examples = labelled_examples(table(spark, "products", UNSEEN + UNSEEN[:300]))
+        merged = large_set.as_forests_see(examples)
+        assert merged.count() < len(UNSEEN)
+        expected = evaluate(score(forest, examples)).collect()
+        assert evaluate(score(forest, merged), weight="weight").collect() == expected
+
+    def test_its_bins_are_saved_and_leave_the_scored_rows_unchanged(self, spark, large, output):
+        _, forest = large
+        forest.save(output)
+        examples = labelled_examples(table(spark, "products", UNSEEN))
+        scored = score(PipelineModel.load(output), examples)
+        assert_same_rows(scored.collect(), score(forest, examples).collect())
+        assert_same_rows(scored.select(*examples.columns).collect(), examples.collect())
+
+
 class TestAssessment:
     def test_from_export_lines(self, spark, tmp_path):
         # The broken lines are made up for the test; only the last one has a readable badge.

@@ -57,17 +57,14 @@ def test_previous_values_cross_slices_but_not_groups(spark, rows):
     assert_same_rows(result.collect(), expected)
 
 
-def test_running_maxima_may_build_on_each_other(spark, rows):
-    expected = []
-    for members in by_team(rows).values():
-        best = last_record = None
-        for team, row_id, amount in members:
-            expected.append((team, row_id, amount, best, last_record))
-            if amount is not None and (best is None or amount > best):
-                best, last_record = amount, row_id
-    sets_record = F.col("amount") > F.coalesce("best", F.lit(-99))
-    values = {"best": F.col("amount"), "last_record": F.when(sets_record, F.col("id"))}
-    result = ordering.with_running_maxima(frame(spark, SCHEMA, rows), ["team"], ["id"], **values)
+def test_running_maximum(spark, rows):
+    expected = [
+        (*row, max((each[2] for each in members[:position] if each[2] is not None), default=None))
+        for members in by_team(rows).values()
+        for position, row in enumerate(members)
+    ]
+    table = frame(spark, SCHEMA, rows)
+    result = ordering.with_running_maximum(table, ["team"], ["id"], F.col("amount"), "best")
     assert_same_rows(result.collect(), expected)
 
 

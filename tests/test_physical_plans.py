@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfwise.queries import named_queries
+from shelfwise.sources.schemas import PRODUCTS
 
 
 @pytest.fixture
@@ -45,6 +46,7 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
         ("price_distribution", {"price"}),
         ("top_title_words", {"title"}),
         ("export_number_audit", {"line_text"}),
+        ("forest_predictions", set(PRODUCTS) - {"title", "category_name"}),
     ],
 )
 def test_only_needed_columns_are_read_and_only_once(plan_of, name, columns):
