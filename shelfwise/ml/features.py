@@ -12,6 +12,8 @@ from shelfwise.sources.scratch import checkpoint
 # The model's inputs, in the order of the feature vector.
 FEATURES = ("stars", "reviews", "price", "bought_in_last_month", "discount_percent")
 
+_SAFE_TO_SQUARE = 1e100
+
 
 class EmptyFeatureError(ValueError):
     """Some features have no value in the rows that a model is to learn from."""
@@ -74,16 +76,29 @@ def exact_medians(examples: DataFrame) -> dict[str, float]:
     return {name: median for name, (median,) in feature_quantiles(examples, [0.5]).items()}
 
 
+def shrink_factor(least: float, greatest: float) -> float:
+    """1, or a factor that keeps the squares of values in this range from overflowing.
+
+    A stray code such as ``3e250`` reads as a number. Standardising undoes any factor.
+    """
+    peak = max(abs(least), abs(greatest))
+    return 1.0 if peak <= _SAFE_TO_SQUARE else _SAFE_TO_SQUARE / peak / 2
+
+
 def standardised(rows: DataFrame, columns: Mapping[str, Column]) -> dict[str, Column]:
     """Each column minus its mean over ``rows``, in sample standard deviations; 0 if constant."""
-    summaries = [
-        F.struct(F.avg(column), F.when(F.min(column) < F.max(column), F.stddev_samp(column)))
-        for column in columns.values()
-    ]
-    return {
-        name: (column - mean) / deviation if deviation else F.lit(0.0)
-        for (name, column), (mean, deviation) in zip(columns.items(), rows.agg(*summaries).first())
-    }
+    figures = (F.min, F.max, F.avg, F.stddev_samp)
+    summaries = [F.struct(*[figure(column) for figure in figures]) for column in columns.values()]
+    result = {}
+    for (name, column), summary in zip(columns.items(), rows.agg(*summaries).first()):
+        least, greatest, mean, deviation = summary
+        if least == greatest or deviation == 0:
+            result[name] = F.lit(0.0)
+        elif (factor := shrink_factor(least, greatest)) < 1:
+            result |= standardised(rows, {name: column * factor})
+        else:
+            result[name] = (column - mean) / deviation
+    return result
 
 
 def impute_features(products: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.ml import PipelineModel
 
 from shelfwise.ml import selection, weighting
 from shelfwise.ml.encoding import encode_categories
-from shelfwise.ml.features import FEATURES, EmptyFeatureError, labelled_examples, with_features
+from shelfwise.ml.features import (
+    FEATURES,
+    EmptyFeatureError,
+    labelled_examples,
+    with_feature_vectors,
+    with_features,
+)
 from shelfwise.ml.metrics import evaluate
 from shelfwise.ml.scoring import feature_importances, score
 from shelfwise.ml.training import TrainingSet, fit_logistic_weights
@@ -102,6 +108,16 @@ class TestPreparation:
         vectors = dict(prepared.select("asin", "scaled").collect())
         assert np.allclose([vectors[product["asin"]] for product in LABELLED], expected)
 
+    def test_values_near_the_largest_double_do_not_overflow(self, spark):
+        prices = [-1.7e308, 0.0, 1.7e308]
+        rows = [LABELLED[0] | {"asin": str(price), "price": price} for price in prices]
+        products = table(spark, "products", rows).orderBy("price")
+        examples = labelled_examples(products)
+        by_model = TrainingSet.prepare(examples).preparation.transform(examples).select("scaled")
+        for vectors in (by_model, with_feature_vectors(products).select("features")):
+            scaled_prices = [vector[FEATURES.index("price")] for (vector,) in vectors.collect()]
+            assert scaled_prices == pytest.approx([-1, 0, 1])
+
     def test_a_feature_without_any_value_is_named(self, spark):
         products = [{"asin": "P1", "price": 3.0, "reviews": 1, "is_best_seller": 1}]
         products += [{"asin": "UNLABELLED", "stars": 4.0, "bought_in_last_month": 50}]
@@ -296,3 +312,8 @@ class TestSelection:
         products = [each | {"is_best_seller": 0} for each in PRODUCTS[:60]]
         result = selection.tune_forest_depth(table(spark, "products", products), [3, 2], folds=2)
         assert tuples(result) == [(3, None, False, None), (2, None, True, None)]
+
+    def test_a_fold_that_leaves_nothing_to_learn_from_is_skipped(self, spark, caplog):
+        one_example = labelled_examples(table(spark, "products", LABELLED[:1]))
+        assert selection.cross_validate_depths(one_example, [2], folds=2) == {}
+        assert "Skipping fold" in caplog.text
