@@ -8,9 +8,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources.bucketed import read_bucketed, write_bucketed
 from shelfwise.sources.outputs import Output, Version
 from shelfwise.sources.schemas import ddl
 
@@ -34,42 +35,48 @@ class GrowingTable:
     def read(self) -> DataFrame:
         """The table as last published."""
         version = self.output.current()
-        return self._read(self._spark.read.schema(version.notes["schema"]), version.paths(_ROWS))
+        folders = version.paths(_ROWS)
+        read = self._scan if len(folders) == 1 else self._combine
+        return read(version, folders).drop(_VERSION)
 
     def add(self, rows: DataFrame, **notes: Any) -> Version:
-        """Publish ``rows`` as one change, which readers see completely or not at all."""
+        """Publish ``rows`` as one change, which readers see completely or not at all.
+
+        The ``notes`` stay in the manifest until a later change replaces them.
+        """
         with self.adding(rows, **notes) as draft:
             return draft
 
     @contextmanager
     def adding(self, rows: DataFrame, **notes: Any) -> Iterator[Version]:
         """Like ``add``, but what the block writes into the draft is published with the rows."""
-        schema = ddl({**dict(rows.dtypes), _VERSION: "int"})
-        reader = self._spark.read.schema(schema)
-        previous = self.output.latest()
-        stored = previous.paths(_ROWS) if previous else []
-        keep = self._folders_to_keep(reader, stored)
-        with self.output.publish(keep=keep, schema=schema, **notes) as draft:
-            if folded := stored[keep:]:
-                _write(rows, draft, "incoming")
-                rows = self._read(reader, [*folded, draft.path("incoming")])
-            _write(rows, draft, _ROWS)
+        previous = self.output.latest() or Version(self.output.root, 0, [])
+        notes = {**previous.notes, **notes, "schema": ddl({**dict(rows.dtypes), _VERSION: "int"})}
+        keep = self._folders_to_keep(previous)
+        with self.output.publish(keep=keep, **notes) as draft:
+            number = F.lit(draft.number)
+            if folded := previous.paths(_ROWS)[keep:]:
+                self._write(rows.withColumn(_VERSION, number), draft, "incoming")
+                rows = self._combine(draft, [*folded, draft.path("incoming")])
+            self._write(rows.withColumn(_VERSION, number), draft, _ROWS)
             yield draft
 
-    def _combine(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
+    def _combine(self, version: Version, folders: Sequence[str]) -> DataFrame:
         """What two or more folders, oldest first, amount to."""
-        return reader.parquet(*folders).drop(_VERSION)
+        return self._scan(version, folders)
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(version.notes["schema"]).parquet(*folders)
 
-    def _read(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
-        if len(folders) == 1:
-            return reader.parquet(*folders).drop(_VERSION)
-        return self._combine(reader, folders)
+    def _write(self, rows: DataFrame, draft: Version, name: str) -> None:
+        rows.write.parquet(draft.path(name))
 
-    def _folders_to_keep(self, reader: DataFrameReader, folders: Sequence[str]) -> int:
+    def _folders_to_keep(self, version: Version) -> int:
+        folders = version.paths(_ROWS)
         if len(folders) < self._max_folders:
             return len(folders)
-        first_rows = reader.parquet(folders[0]).count()
-        changed_rows = reader.parquet(*folders[1:]).count()
+        first_rows = self._scan(version, folders[:1]).count()
+        changed_rows = self._scan(version, folders[1:]).count()
         return 1 if changed_rows < REWRITE_SHARE * first_rows else 0
 
 
@@ -80,17 +87,39 @@ class KeyedTable(GrowingTable):
         super().__init__(spark, root, max_folders)
         self._key = key
 
-    def _combine(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
-        """Only the changes are grouped; the first folder is not shuffled while they are small."""
+    def create(self, rows: DataFrame, buckets: int | None = None) -> Version:
+        """Publish the first rows. With ``buckets``, no later change makes a read shuffle them."""
+        self.output.require_empty()
+        return self.add(rows, buckets=buckets)
+
+    def _combine(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """Only the changes are grouped; the first folder merely loses the keys they replace."""
         first, *later = folders
-        rows, changes = reader.parquet(first).drop(_VERSION), reader.parquet(*later)
-        changed = changes.select(F.col(self._key).alias("_changed"))
-        kept = rows.join(changed, F.col(self._key).eqNullSafe(F.col("_changed")), "left_anti")
+        changes = self._scan(version, later)
+        kept = self._without(version, first, changes.select(F.col(self._key).alias("_changed")))
         if len(later) > 1:
-            values = rows.drop(self._key).columns
+            values = changes.drop(self._key).columns
             newest = [F.max_by(name, _VERSION).alias(name) for name in values]
             changes = changes.groupBy(self._key).agg(*newest)
-        return kept.unionByName(changes.drop(_VERSION))
+        return kept.unionByName(changes)
+
+    def _without(self, version: Version, folder: str, keys: DataFrame) -> DataFrame:
+        key, changed = F.col(self._key), F.col("_changed")
+        rows, buckets = self._scan(version, [folder]), version.notes.get("buckets")
+        if not buckets:
+            return rows.join(keys, key.eqNullSafe(changed), "left_anti")
+        # A null-safe join cannot use the buckets, so the one row without a key goes its own way.
+        bucketed = read_bucketed(self._spark, folder, version.notes["schema"], self._key, buckets)
+        keyed = bucketed.where(key.isNotNull()).join(keys, key == changed, "left_anti")
+        null_keys = keys.where(changed.isNull())
+        keyless = rows.where(key.isNull()).join(null_keys, key.eqNullSafe(changed), "left_anti")
+        return keyed.unionByName(keyless)
+
+    def _write(self, rows: DataFrame, draft: Version, name: str) -> None:
+        if buckets := draft.notes.get("buckets"):
+            write_bucketed(rows, draft.path(name), self._key, buckets)
+        else:
+            super()._write(rows, draft, name)
 
 
 class SummedTable(GrowingTable):
@@ -102,11 +131,7 @@ class SummedTable(GrowingTable):
         super().__init__(spark, root, max_folders)
         self._group = group
 
-    def _combine(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
-        terms = super()._combine(reader, folders)
+    def _combine(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        terms = self._scan(version, folders).drop(_VERSION)
         sums = [F.sum(name).alias(name) for name in terms.columns if name not in self._group]
         return terms.groupBy(*self._group).agg(*sums).select(*terms.columns)
-
-
-def _write(rows: DataFrame, draft: Version, name: str) -> None:
-    rows.withColumn(_VERSION, F.lit(draft.number)).write.parquet(draft.path(name))

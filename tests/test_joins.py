@@ -6,9 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import BROADCAST_LIMIT_BYTES, join_lookup, join_null_safe
-from tests.helpers import assert_same_rows, frame, settings, tuples
-
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.helpers import NO_AUTOMATIC_BROADCAST, assert_same_rows, frame, settings, tuples
 
 
 def test_null_matches_null_and_a_full_join_keeps_every_key(spark):

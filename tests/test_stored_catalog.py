@@ -1,18 +1,29 @@
 """Merging the feed in any portions, order or number of times gives the same catalogue."""
 
+import re
 from datetime import datetime
 
 import pytest
 
+from shelfwise.operators.updates import newest_listings, superseding_listings
+from shelfwise.plans import stored_catalog
 from shelfwise.plans.live_totals import CategoryReport
 from shelfwise.plans.stored_catalog import StoredCatalog
 from shelfwise.queries.updates import REFRESH_CATEGORY_REPORTS_SQL, UPSERT_CATALOG_SQL
+from shelfwise.sources.incremental import KeyedTable
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_same_rows, table
+from tests.helpers import (
+    NO_AUTOMATIC_BROADCAST,
+    assert_matches_sql,
+    assert_same_rows,
+    settings,
+    table,
+)
 from tests.odd_tables import odd_tables
 
 FEED = odd_tables()["product_updates"]
+BUCKETED_SCAN = "FileScan parquet spark_catalog"
 
 
 @pytest.fixture
@@ -28,6 +39,16 @@ def portions(spark):
     return [table(spark, "product_updates", part) for part in parts]
 
 
+def steps_after(step, plan):
+    """The names of the steps that rows pass from ``step`` up to the top of a printed plan."""
+    names, depth = [], len(plan)
+    lines = re.findall(r"^([ :+-]*)(\w+)", plan[: plan.index(step)] + step, re.MULTILINE)
+    for indent, name in reversed(lines):
+        if len(indent) < depth:
+            names, depth = [*names, name], len(indent)
+    return names
+
+
 def test_late_and_repeated_merges(products, portions, odd_dir, output):
     StoredCatalog.create(products, output)
     for updates in portions:
@@ -39,6 +60,29 @@ def test_late_and_repeated_merges(products, portions, odd_dir, output):
     assert sorted(row.update_id for row in catalog.quarantine().collect()) == sorted(unusable)
 
 
+def test_a_large_catalogue_is_never_shuffled_whole(
+    spark, products, portions, odd_dir, output, monkeypatch, capsys
+):
+    monkeypatch.setattr(stored_catalog, "MAX_UNBUCKETED_PRODUCTS", 100)
+    monkeypatch.setattr(stored_catalog, "PRODUCTS_PER_BUCKET", 50)
+    catalog = StoredCatalog.create(products, output)
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        catalog.merge(portions[0])
+        stored = KeyedTable(spark, f"{output}/table", "asin").read()
+        stored.explain()
+        reading = steps_after(BUCKETED_SCAN, capsys.readouterr().out)
+        assert "SortMergeJoin" in reading and "Exchange" not in reading
+
+        # The second join cuts the stored rows down to the updated products; only those move on.
+        superseding_listings(newest_listings(portions[1]), stored).explain()
+        merging = steps_after(BUCKETED_SCAN, capsys.readouterr().out)
+        assert merging[: merging.index("Exchange")].count("SortMergeJoin") == 2
+
+        catalog.merge(portions[-1])
+        assert_matches_sql(catalog.read(), UPSERT_CATALOG_SQL, odd_dir)
+    assert not spark.catalog.listTables(pattern="shelfwise_*")
+
+
 def test_a_stopped_merge_leaves_the_old_catalogue(products, portions, odd_dir, output, monkeypatch):
     catalog = StoredCatalog.create(products, output)
     before, commit = catalog.read().collect(), Output._commit
