@@ -17,7 +17,7 @@ from shelfwise.operators.updates import (
 )
 from shelfwise.session import cached
 from shelfwise.sources.incremental import KeyedTable
-from shelfwise.sources.outputs import Output
+from shelfwise.sources.outputs import Output, Version
 from shelfwise.sources.schemas import ddl
 
 log = logging.getLogger(__name__)
@@ -46,8 +46,8 @@ class ListingTotals:
 
     def start_from(self, listings: DataFrame) -> None:
         """Begin with one listing per product."""
-        self._contributions.output.require_empty()
-        self._publish(listings, listings)
+        with self._contributions.creating(listings) as draft:
+            self._write_totals(listings, draft)
 
     def apply(self, listings: DataFrame) -> None:
         """Take in listings with ``asin``, ``scraped_at``, ``update_id``, group and amounts."""
@@ -72,14 +72,15 @@ class ListingTotals:
             )
             added = changes.select(*withdrawn.columns)
             terms = self.read().unionByName(withdrawn).unionByName(added)
-            self._publish(changes.drop("old"), terms)
+            with self._contributions.adding(changes.drop("old")) as draft:
+                self._write_totals(terms, draft)
 
-    def _publish(self, contributions: DataFrame, terms: DataFrame) -> None:
+    def _write_totals(self, terms: DataFrame, draft: Version) -> None:
         sums = [F.sum(name).alias(name) for name in self._amounts]
         is_empty = F.array(*self._amounts) == F.lit([0] * len(self._amounts))
         totals = terms.groupBy(*self._group).agg(*sums).where(~is_empty)
-        with self._contributions.adding(contributions, totals=ddl(dict(totals.dtypes))) as draft:
-            totals.write.parquet(draft.path("totals"))
+        totals.write.parquet(draft.path("totals"))
+        draft.notes["totals"] = ddl(dict(totals.dtypes))
 
 
 class CategoryReport:

@@ -1,7 +1,5 @@
 """The catalogue as a stored table that later scrapes are merged into."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +11,10 @@ from shelfwise.operators.updates import (
     newest_listings,
     superseding_listings,
 )
-from shelfwise.session import parallelism
 from shelfwise.sources.incremental import KeyedTable
 from shelfwise.sources.schemas import PRODUCTS
 from shelfwise.sources.scratch import checkpoint, staged
 
-# The changes to a catalogue beyond this size soon outgrow a broadcast. It is then stored in
-# buckets by product id, so that merges and reads shuffle only the changes.
-MAX_UNBUCKETED_PRODUCTS = 50_000_000
-PRODUCTS_PER_BUCKET = 2_000_000
-
 _COLUMNS = (*PRODUCTS, *RECENCY, "change_kind")
 
 
@@ -43,8 +35,8 @@ class StoredCatalog:
         """Store ``products`` as a new catalogue. Any update is newer than these listings."""
         catalog = cls(products.sparkSession, root)
         untouched = as_oldest_listings(products).withColumn("change_kind", F.lit("unchanged"))
-        catalog._table.create(untouched.select(*_COLUMNS), _bucket_count(products))
-        return catalog
+        with catalog._table.creating(untouched.select(*_COLUMNS)):
+            return catalog
 
     def exists(self) -> bool:
         """Whether a catalogue has been created under this root."""
@@ -75,12 +67,3 @@ class StoredCatalog:
     def quarantine(self) -> DataFrame:
         """Every update that a ``merge`` or ``append_new`` could not use, once."""
         return self._quarantine.read()
-
-
-def _bucket_count(products: DataFrame) -> int | None:
-    spark, product_count = products.sparkSession, products.count()
-    if product_count <= MAX_UNBUCKETED_PRODUCTS:
-        return None
-    # Spark reshuffles buckets that are fewer than the partitions on the other side of a join.
-    wanted = max(math.ceil(product_count / PRODUCTS_PER_BUCKET), parallelism(spark))
-    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))

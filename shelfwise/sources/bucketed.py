@@ -4,12 +4,29 @@ Spark knows of buckets only through its catalog. The folders are entered there f
 external tables, so that they work without a lasting metastore.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.session import parallelism
+
+# The changes to a table beyond this size soon outgrow a broadcast, and buckets start to pay off.
+MAX_UNBUCKETED_ROWS = 50_000_000
+ROWS_PER_BUCKET = 2_000_000
+
+
+def bucket_count(rows: DataFrame) -> int | None:
+    """The number of buckets that suits ``rows``, or None if they are too few to need any."""
+    spark, row_count = rows.sparkSession, rows.count()
+    if row_count <= MAX_UNBUCKETED_ROWS:
+        return None
+    # Spark reshuffles buckets that are fewer than the partitions on the other side of a join.
+    wanted = max(math.ceil(row_count / ROWS_PER_BUCKET), parallelism(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
 
 def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
     """Write ``rows`` to a new folder, with one file per bucket of ``key``."""

@@ -5,13 +5,13 @@ Reading combines the folders: by a union, by letting later rows win, or by addin
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.bucketed import read_bucketed, write_bucketed
+from shelfwise.sources.bucketed import bucket_count, read_bucketed, write_bucketed
 from shelfwise.sources.outputs import Output, Version
 from shelfwise.sources.schemas import ddl
 
@@ -53,11 +53,14 @@ class GrowingTable:
         previous = self.output.latest() or Version(self.output.root, 0, [])
         notes = {**previous.notes, **notes, "schema": ddl({**dict(rows.dtypes), _VERSION: "int"})}
         keep = self._folders_to_keep(previous)
+        folded = previous.paths(_ROWS)[keep:]
+        if folded and keep == 0:
+            notes |= self._layout(self._scan(previous, folded))
         with self.output.publish(keep=keep, **notes) as draft:
             number = F.lit(draft.number)
-            if folded := previous.paths(_ROWS)[keep:]:
+            if folded:
                 self._write(rows.withColumn(_VERSION, number), draft, "incoming")
-                rows = self._combine(draft, [*folded, draft.path("incoming")])
+                rows = self._combine(previous, [*folded, draft.path("incoming")])
             self._write(rows.withColumn(_VERSION, number), draft, _ROWS)
             yield draft
 
@@ -65,6 +68,10 @@ class GrowingTable:
         """What two or more folders, oldest first, amount to."""
         return self._scan(version, folders)
 
+    def _layout(self, rows: DataFrame) -> dict[str, Any]:
+        """Notes on how to store a first folder of about as many rows."""
+        return {}
+
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(version.notes["schema"]).parquet(*folders)
 
@@ -81,16 +88,22 @@ class GrowingTable:
 
 
 class KeyedTable(GrowingTable):
-    """One row per ``key``, null included. A change holds a key at most once, and replaces it."""
+    """One row per ``key``, null included. A change holds a key at most once, and replaces it.
+
+    A large first folder is bucketed by the key, so that joins on it shuffle only the changes.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str, max_folders: int = MAX_FOLDERS):
         super().__init__(spark, root, max_folders)
         self._key = key
 
-    def create(self, rows: DataFrame, buckets: int | None = None) -> Version:
-        """Publish the first rows. With ``buckets``, no later change makes a read shuffle them."""
+    def creating(self, rows: DataFrame) -> AbstractContextManager[Version]:
+        """Like ``adding``, for a new table. The rows are counted first, so store or cache them."""
         self.output.require_empty()
-        return self.add(rows, buckets=buckets)
+        return self.adding(rows, **self._layout(rows))
+
+    def _layout(self, rows: DataFrame) -> dict[str, Any]:
+        return {"buckets": bucket_count(rows)}
 
     def _combine(self, version: Version, folders: Sequence[str]) -> DataFrame:
         """Only the changes are grouped; the first folder merely loses the keys they replace."""
@@ -104,9 +117,10 @@ class KeyedTable(GrowingTable):
         return kept.unionByName(changes)
 
     def _without(self, version: Version, folder: str, keys: DataFrame) -> DataFrame:
+        """The rows of one folder whose key is not among those ``_changed``."""
         key, changed = F.col(self._key), F.col("_changed")
         rows, buckets = self._scan(version, [folder]), version.notes.get("buckets")
-        if not buckets:
+        if not buckets or folder != version.paths(_ROWS)[0]:
             return rows.join(keys, key.eqNullSafe(changed), "left_anti")
         # A null-safe join cannot use the buckets, so the one row without a key goes its own way.
         bucketed = read_bucketed(self._spark, folder, version.notes["schema"], self._key, buckets)
@@ -116,7 +130,8 @@ class KeyedTable(GrowingTable):
         return keyed.unionByName(keyless)
 
     def _write(self, rows: DataFrame, draft: Version, name: str) -> None:
-        if buckets := draft.notes.get("buckets"):
+        is_first_folder = len(draft.folders) == 1 and name == _ROWS
+        if is_first_folder and (buckets := draft.notes.get("buckets")):
             write_bucketed(rows, draft.path(name), self._key, buckets)
         else:
             super()._write(rows, draft, name)

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from shelfwise.sources import bucketed
 from shelfwise.sources.incremental import GrowingTable, KeyedTable, SummedTable
 from shelfwise.sources.outputs import Output
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import NO_AUTOMATIC_BROADCAST, assert_same_rows, frame, settings, tuples
 
 SCHEMA = "key string, amount bigint"
 
@@ -68,12 +69,10 @@ def test_superseded_lists_only_replaced_folders(spark, output):
         assert Output(spark, output).superseded() == [f"{old.root}/{old.folders[0]}"]
 
 
-@pytest.mark.parametrize("buckets", [None, 3])
-def test_a_keyed_table_behaves_like_a_dict(spark, output, buckets):
+def test_a_keyed_table_behaves_like_a_dict(spark, output):
     stored, expected, first_folders = KeyedTable(spark, output, "key", max_folders=3), {}, []
     for change in changes():
-        rows = frame(spark, SCHEMA, change)
-        version = stored.add(rows) if expected else stored.create(rows, buckets)
+        version = stored.add(frame(spark, SCHEMA, change))
         expected.update(change)
         first_folders.append(version.folders[0])
         assert len(version.folders) <= 3
@@ -82,6 +81,18 @@ def test_a_keyed_table_behaves_like_a_dict(spark, output, buckets):
     assert first_folders[-1] != first_folders[0]
 
 
+def test_a_keyed_table_that_grows_large_gets_buckets(spark, output, monkeypatch):
+    monkeypatch.setattr(bucketed, "MAX_UNBUCKETED_ROWS", 110)
+    stored, expected, buckets = KeyedTable(spark, output, "key", max_folders=3), {}, []
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        for change in changes() + changes()[1:5]:
+            buckets.append(stored.add(frame(spark, SCHEMA, change)).notes.get("buckets"))
+            expected.update(change)
+            assert_same_rows(stored.read().collect(), expected.items())
+    assert buckets[0] is None
+    assert all(buckets[-5:])
+
+
 def test_a_summed_table_behaves_like_a_counter(spark, output):
     stored, expected = SummedTable(spark, output, ["key"], max_folders=3), Counter()
     for change in changes():

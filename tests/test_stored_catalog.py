@@ -6,10 +6,10 @@ from datetime import datetime
 import pytest
 
 from shelfwise.operators.updates import newest_listings, superseding_listings
-from shelfwise.plans import stored_catalog
 from shelfwise.plans.live_totals import CategoryReport
 from shelfwise.plans.stored_catalog import StoredCatalog
 from shelfwise.queries.updates import REFRESH_CATEGORY_REPORTS_SQL, UPSERT_CATALOG_SQL
+from shelfwise.sources import bucketed
 from shelfwise.sources.incremental import KeyedTable
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.tables import read_table
@@ -63,8 +63,7 @@ def test_late_and_repeated_merges(products, portions, odd_dir, output):
 def test_a_large_catalogue_is_never_shuffled_whole(
     spark, products, portions, odd_dir, output, monkeypatch, capsys
 ):
-    monkeypatch.setattr(stored_catalog, "MAX_UNBUCKETED_PRODUCTS", 100)
-    monkeypatch.setattr(stored_catalog, "PRODUCTS_PER_BUCKET", 50)
+    monkeypatch.setattr(bucketed, "MAX_UNBUCKETED_ROWS", 100)
     catalog = StoredCatalog.create(products, output)
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         catalog.merge(portions[0])
@@ -114,7 +113,11 @@ def test_a_catalogue_is_not_created_over_another(products, output):
         StoredCatalog.create(products, output)
 
 
-def test_the_report_follows_late_and_repeated_updates(products, portions, odd_dir, output):
+@pytest.mark.parametrize("limit", [bucketed.MAX_UNBUCKETED_ROWS, 100], ids=["plain", "bucketed"])
+def test_the_report_follows_late_and_repeated_updates(
+    products, portions, odd_dir, output, monkeypatch, limit
+):
+    monkeypatch.setattr(bucketed, "MAX_UNBUCKETED_ROWS", limit)
     CategoryReport.create(products, output)
     for updates in portions:
         report = CategoryReport(products.sparkSession, output)
