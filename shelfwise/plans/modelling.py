@@ -24,12 +24,12 @@ def assess_forest(products: DataFrame, output: str, key: str = "asin") -> dict[s
     """Train the forest on four fifths of the labelled rows and judge it on the rest.
 
     Publishes and returns ``metrics``, ``importances`` and ten ``sample_predictions``. Rows are
-    split by ``key``, which should be unique.
+    split by ``key``, so rows with the same key stay on one side.
     """
     spark = products.sparkSession
     split = with_split(labelled_examples(products).select(key, *FEATURES, "label"), key)
     with staged(split) as examples, Output(spark, output).publish() as draft:
-        model = TrainingSet.prepare(examples.where(is_train())).fit_forest()
+        model = TrainingSet.prepare(examples.where(is_train()), key=key).fit_forest()
         test_rows = examples.where(is_test())
         sizes = split_sizes(examples).select(F.struct("*")).scalar()
         metrics = evaluate(score(model, test_rows))

@@ -4,24 +4,35 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from shelfwise.ml import selection, weighting
+from shelfwise.ml import selection
 from shelfwise.ml.encoding import encode_categories
 from shelfwise.ml.features import (
     FEATURES,
     EmptyFeatureError,
+    feature_quantiles,
     labelled_examples,
     with_feature_vectors,
     with_features,
 )
-from shelfwise.ml.metrics import evaluate
 from shelfwise.ml.scoring import feature_importances, score
 from shelfwise.ml.training import TrainingSet, fit_logistic_weights
 from shelfwise.plans.modelling import assess_forest, load_model, publish_forest
 from shelfwise.queries import models
 from shelfwise.sources.schemas import EXPORT_COLUMNS, EXPORT_HEADER
-from tests.helpers import add_files, as_lines, assert_same_rows, published, table, tuples
+from tests.helpers import (
+    add_files,
+    as_lines,
+    assert_same_rows,
+    frame,
+    published,
+    settings,
+    table,
+    tuples,
+)
 from tests.learnable import (
     accuracy_and_f1,
     auc,
@@ -54,16 +65,6 @@ def forest(training_set):
     return training_set.fit_forest()
 
 
-@pytest.fixture(scope="module")
-def large(training_set):
-    """The training set and its forest, as they would be if it had very many examples."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(weighting, "MAX_PLAIN_EXAMPLES", 0)
-        patch.setattr(weighting, "MAX_WEIGHT_SHARE", 0.01)
-        large_set = TrainingSet.prepare(training_set.examples)
-        return large_set, large_set.fit_forest()
-
-
 @pytest.fixture(scope="module")
 def forest_verdicts(spark, catalog_dir):
     return models.forest_predictions(spark, catalog_dir).collect()
@@ -108,6 +109,12 @@ class TestPreparation:
         vectors = dict(prepared.select("asin", "scaled").collect())
         assert np.allclose([vectors[product["asin"]] for product in LABELLED], expected)
 
+    def test_quantiles_are_exact_from_minimum_to_maximum(self, spark):
+        values, shares = [0.0] * 400 + [float(n * n % 701) for n in range(601)], [0, 0.5, 0.9, 1]
+        rows = frame(spark, "a double, unknown double", [(each, None) for each in [*values, None]])
+        expected = np.quantile(values, shares, method="inverted_cdf").tolist()
+        assert feature_quantiles(rows, shares, ["a", "unknown"]) == {"a": expected}
+
     def test_values_near_the_largest_double_do_not_overflow(self, spark):
         prices = [-1.7e308, 0.0, 1.7e308]
         rows = [LABELLED[0] | {"asin": str(price), "price": price} for price in prices]
@@ -139,9 +146,14 @@ class TestPreparation:
         for row in rows:
             assert list(row.category_vector) == list(np.eye(row.slot_count)[row.category_index])
 
-    def test_too_many_categories_are_hashed_into_fixed_slots(self, training_set):
-        preparation = training_set.with_category(max_slots=3).preparation
-        assert len(preparation.transform(training_set.examples).first().one_hot) == 3
+    def test_thousands_of_categories_each_have_their_own_slot(self, spark):
+        named = [{"asin": f"P{n}", "category_name": f"C{n}"} for n in range(5000)]
+        products = [LABELLED[n % 500] | names for n, names in enumerate(named)]
+        examples = labelled_examples(table(spark, "products", products))
+        encoded = TrainingSet.prepare(examples).with_category()
+        assert encoded.preparation.transform(examples).select("one_hot").distinct().count() == 5000
+        unknown = [{"asin": str(name), "category_name": name} for name in (None, "New", "Newer")]
+        assert len(set(probabilities(spark, encoded.fit_logistic(), unknown))) == 1
 
 
 class TestForest:
@@ -168,6 +180,17 @@ class TestForest:
         expected = [(row.asin, *rest, row.label, row.prediction) for row, rest in zip(first, shown)]
         assert tuples(models.forest_sample_predictions(spark, catalog_dir)) == expected
 
+    def test_the_curve_counts_the_held_out_verdicts(self, spark, catalog_dir, forest_verdicts):
+        held_out = [row for row in forest_verdicts if row.data_split == "test"]
+        positives = sum(row.label for row in held_out)
+        negatives, expected = len(held_out) - positives, []
+        for place, threshold in enumerate(sorted({row.probability for row in held_out})[::-1], 1):
+            called = [row.label for row in held_out if row.probability >= threshold]
+            tp, fp = called.count(1), called.count(0)
+            rates = tp / len(called), tp / positives, fp / negatives
+            expected.append((place, threshold, tp, fp, negatives - fp, positives - tp, *rates))
+        assert_same_rows(models.forest_threshold_curve(spark, catalog_dir).collect(), expected)
+
     def test_importances_find_the_signal_and_ignore_a_constant(self, spark, tmp_path):
         products = [
             each | {"is_best_seller": int(20 < each.get("price", 0) < 45), "list_price": 0.0}
@@ -208,27 +231,31 @@ class TestForest:
         assert_same_rows(spark.table("bestseller_scores").collect(), scores)
 
 
-class TestForestOfALargeSet:
-    def test_weighted_rows_teach_it_as_well(self, spark, large, forest):
-        _, binned_forest = large
-        expected = auc_on_unseen(spark, forest)
-        assert auc_on_unseen(spark, binned_forest) == pytest.approx(expected, abs=0.005)
-
-    def test_merged_rows_judge_it_exactly_like_single_ones(self, spark, large):
-        large_set, forest = large
-        examples = labelled_examples(table(spark, "products", UNSEEN + UNSEEN[:300]))
-        merged = large_set.as_forests_see(examples)
-        assert merged.count() < len(UNSEEN)
-        expected = evaluate(score(forest, examples)).collect()
-        assert evaluate(score(forest, merged), weight="weight").collect() == expected
-
-    def test_its_bins_are_saved_and_leave_the_scored_rows_unchanged(self, spark, large, output):
-        _, forest = large
-        forest.save(output)
-        examples = labelled_examples(table(spark, "products", UNSEEN))
-        scored = score(PipelineModel.load(output), examples)
-        assert_same_rows(scored.collect(), score(forest, examples).collect())
-        assert_same_rows(scored.select(*examples.columns).collect(), examples.collect())
+class TestForestAtAnySize:
+    def test_a_large_set_gets_the_plain_forest_on_all_its_rows(self, spark, forest):
+        features = {name: F.abs(F.hash("id", F.lit(name)) % 997) / 7 for name in FEATURES}
+        rows = spark.range(100_001).withColumns(features)
+        examples = rows.withColumn("label", (F.col("stars") > F.col("price")).cast("double"))
+        large = TrainingSet.prepare(examples, key="id")
+        model = large.fit_forest(max_depth=2)
+        assert list(map(type, model.stages)) == list(map(type, forest.stages))
+
+        ordered = large.in_fixed_order()
+        assert examples.drop("id").exceptAll(ordered).isEmpty()
+        plain = RandomForestClassifier(featuresCol="scaled", numTrees=100, maxDepth=2, seed=42)
+        expected = plain.fit(large.preparation.transform(ordered))
+        assert model.stages[-1].featureImportances == expected.featureImportances
+
+    def test_the_cluster_has_no_say_in_it(self, spark, forest):
+        with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+            examples = labelled_examples(table(spark, "products", PRODUCTS[::-1])).repartition(5)
+            elsewhere = TrainingSet.prepare(examples).fit_forest()
+        assert probabilities(spark, elsewhere, UNSEEN) == probabilities(spark, forest, UNSEEN)
+
+    def test_models_score_in_a_session_that_observes(self, spark, training_set, forest):
+        spark.range(1).observe(Observation(), F.count("*")).collect()
+        for model in (forest, training_set.fit_logistic()):
+            assert auc_on_unseen(spark, model) > BASELINE_AUC
 
 
 class TestAssessment:
