@@ -43,9 +43,15 @@ def to_whole_number(text: Column | str) -> Column:
     """Finite decimal text truncated toward zero; null if unreadable or beyond 64 bits."""
     digits = _decimal_text(text)
     value = digits.try_cast("double")
-    return F.when(
-        value.between(-LARGEST_EXACT_INTEGER, LARGEST_EXACT_INTEGER), value.try_cast("bigint")
-    ).otherwise(digits.try_cast("decimal(38,18)").try_cast("bigint"))
+    is_exact = value.between(-LARGEST_EXACT_INTEGER, LARGEST_EXACT_INTEGER)
+    # Even a lenient cast to decimal raises on a huge exponent, so only what may fit gets there.
+    large = F.when(F.abs(value) <= 2.0**63, digits.try_cast("decimal(38,18)").try_cast("bigint"))
+    return F.when(is_exact, value.try_cast("bigint")).otherwise(large)
+
+
+def whole_sum(value: Column | str) -> Column:
+    """The exact sum of whole numbers, in whatever order; null if it does not fit into 64 bits."""
+    return F.sum(as_column(value).cast("decimal(28,0)")).try_cast("bigint")
 
 
 def to_integer(text: Column | str, data_type: str = "bigint") -> Column:

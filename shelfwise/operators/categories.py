@@ -1,16 +1,25 @@
 """Reports with one row per category. Names compare exactly, and null is a category too."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import products as rules
+from shelfwise.functions.numbers import whole_sum
+from shelfwise.operators.cleaning import derive_features
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.ordering import middle_values, top_rows, with_places
 from shelfwise.sources.scratch import checkpoint
 
+# Stored and recomputed values agree within this share of the latter, or of 1 if that is more.
+MISMATCH_TOLERANCE = 1e-6
+
 
 def category_measures(products: DataFrame) -> DataFrame:
-    """Every per-category figure, defined once. Spark computes only those that a report selects."""
+    """Every per-category figure, defined once. Spark computes only those that a report selects.
+
+    A total of whole numbers is null if it does not fit into 64 bits.
+    """
+    units_are_whole = dict(products.dtypes)["bought_in_last_month"] != "double"
     return products.groupBy("category_name").agg(
         F.count("*").alias("product_count"),
         F.count_if(rules.is_bestseller()).alias("bestseller_count"),
@@ -21,8 +30,8 @@ def category_measures(products: DataFrame) -> DataFrame:
         F.avg("price").alias("avg_price"),
         F.avg(rules.popularity_score()).alias("avg_popularity"),
         F.avg(rules.price_diff()).alias("avg_price_diff"),
-        F.sum(F.col("reviews").try_cast("bigint")).alias("total_reviews"),
-        F.sum("bought_in_last_month").alias("total_units"),
+        whole_sum(F.col("reviews").try_cast("bigint")).alias("total_reviews"),
+        (whole_sum if units_are_whole else F.sum)("bought_in_last_month").alias("total_units"),
     )
 
 
@@ -46,6 +55,33 @@ def popularity_report(measures: DataFrame) -> DataFrame:
     return _ranked(measures, "avg_popularity", "avg_price_diff", "product_count")
 
 
+def stored_feature_report(loaded: DataFrame) -> DataFrame:
+    """The popularity report from the values that an export stores, beside recomputed ones.
+
+    A mismatch is a row where only one of a feature's two values is null, or they do not agree.
+    """
+    features = ("discount_percent", "popularity_score", "price_diff")
+    both = derive_features(loaded.withColumn("stored", F.struct(*features)))
+
+    def mismatches(feature: str) -> Column:
+        stored, recomputed = F.col(f"stored.{feature}"), F.col(feature)
+        tolerance = MISMATCH_TOLERANCE * F.greatest(F.abs(recomputed), F.lit(1))
+        is_apart = F.abs(stored - recomputed) > tolerance
+        return F.count_if((stored.isNull() != recomputed.isNull()) | is_apart)
+
+    report = both.groupBy("category_name").agg(
+        F.count("*").alias("product_count"),
+        F.avg("stored.popularity_score").alias("avg_popularity"),
+        F.avg("stored.price_diff").alias("avg_price_diff"),
+        F.avg("popularity_score").alias("recomputed_avg_popularity"),
+        F.avg("price_diff").alias("recomputed_avg_price_diff"),
+        mismatches("discount_percent").alias("discount_mismatches"),
+        mismatches("popularity_score").alias("popularity_mismatches"),
+        mismatches("price_diff").alias("price_diff_mismatches"),
+    )
+    return report.orderBy(F.desc_nulls_last("avg_popularity"), "category_name")
+
+
 def most_reviewed_categories(measures: DataFrame, count: int = 8) -> DataFrame:
     """The named categories with the most reviews; the empty name does not compete."""
     reviewed = measures.where((F.col("category_name") != "") & F.col("total_reviews").isNotNull())
@@ -67,7 +103,7 @@ def category_scorecard(products: DataFrame) -> DataFrame:
     """Size, selections, rating, price, reviews and share of demand per category."""
     measures = checkpoint(category_measures(products).drop("avg_popularity", "avg_price_diff"))
     medians = middle_values(products, ["category_name"], "price")
-    all_units = measures.agg(F.sum("total_units")).scalar()
+    all_units = measures.agg(whole_sum("total_units")).scalar()
     return join_null_safe(measures, medians, ["category_name"], "left").select(
         "category_name",
         "product_count",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.csv_fields import field_text, split_fields
-from shelfwise.functions.numbers import or_zero, to_whole_number
+from shelfwise.functions.numbers import or_zero, to_whole_number, whole_sum
 from shelfwise.functions.text import strip
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.ordering import with_running_totals
@@ -17,7 +17,8 @@ def demand_from_lines(lines: DataFrame) -> DataFrame:
 
     A line counts if it names a category and a readable number of purchases, whatever else is
     wrong with it; each number is truncated before the sum. Categories with a tab are skipped, as
-    they could not be written as tab-separated text. Works on streams.
+    they could not be written as tab-separated text. A total beyond 64 bits is null. Works on
+    streams.
     """
     stripped = with_computed_once(lines, line=strip("line_text"))
     records = stripped.where(~F.col("line").startswith(HEADER_START))
@@ -31,14 +32,14 @@ def demand_from_lines(lines: DataFrame) -> DataFrame:
     category = F.col("category_name")
     usable = sales.where((category != "") & ~category.contains("\t") & F.col("units").isNotNull())
     return usable.groupBy(category).agg(
-        F.sum("units").alias("total_units"), F.count("*").alias("line_count")
+        whole_sum("units").alias("total_units"), F.count("*").alias("line_count")
     )
 
 
 def reconcile_demand(lines: DataFrame) -> DataFrame:
     """Line-based demand beside that of the loaded table, which trims and rounds differently."""
     by_lines = demand_from_lines(lines).select(
-        "category_name", F.col("total_units").alias("line_units")
+        "category_name", "line_count", F.col("total_units").alias("line_units")
     )
     by_table = (
         parse_export_lines(lines)
@@ -48,7 +49,7 @@ def reconcile_demand(lines: DataFrame) -> DataFrame:
     difference = F.round(or_zero("table_units") - or_zero("line_units"), 3)
     status = (
         F.when(F.col("in_table").isNull(), "line_only")
-        .when(F.col("line_units").isNull(), "table_only")
+        .when(F.col("line_count").isNull(), "table_only")
         .when(difference == 0, "equal")
         .otherwise("differs")
     )

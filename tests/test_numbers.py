@@ -43,6 +43,13 @@ def test_a_very_long_near_miss_is_rejected_quickly(spark):
     assert apply(spark, numbers.to_number, ["1" * 500_000 + "x"]) == [None]
 
 
+@given(st.lists(st.tuples(st.integers(-99, 99), st.integers(0, 40), st.booleans()), min_size=99))
+def test_no_exponent_stops_a_whole_number(spark, parts):
+    texts = [f"{digits}e{'-' * small}{2**bits - 1}" for digits, bits, small in parts]
+    expected = [int(float(text)) if abs(float(text)) < 2**63 else None for text in texts]
+    assert apply(spark, numbers.to_whole_number, [*texts, "1e2147483647"]) == [*expected, None]
+
+
 def test_whole_numbers_truncate_toward_zero_and_keep_all_64_bits(spark):
     cases = {
         "7.9": 7,
