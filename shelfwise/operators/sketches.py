@@ -3,31 +3,44 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import or_zero
 from shelfwise.functions.text import collapse_spaces, words
-from shelfwise.session import parallelism
 
 PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # A frequent-items sketch with M counters is off by at most this many N / M, for N items.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# A KLL sketch of size k is off in rank by less than this many 1 / k, in 99 of 100 cases.
+_KLL_ERROR = 3
+
+# Sketches are merged in two levels, so that no task merges those of a whole large scan.
+SKETCHES_PER_MERGE = 1024
+
 
 def approx_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Each column's exact number of values, and a value within ``rank_error`` of its median."""
-    medians = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, 0.5, _accuracy(rank_error)).alias("median_value"),
-        )
-        for name in columns
-    ]
-    summary = _one_sketch_per_core(rows).agg(F.array(*medians).alias("medians"))
-    return summary.select(F.inline("medians"))
+    """Each column's exact number of values, and a value within ``rank_error`` of its median.
+
+    The sketch is random, and sized so that ``rank_error`` is about eight standard deviations.
+    """
+    size = math.ceil(3 * _KLL_ERROR / rank_error)
+
+    def part(name: str) -> Column:
+        sketch = F.kll_sketch_agg_double(F.col(name).cast("double"), size)
+        return F.struct(F.count(name).alias("count"), sketch.alias("sketch")).alias(name)
+
+    def median(name: str) -> Column:
+        count = or_zero(F.sum(f"{name}.count"))
+        sketch = F.kll_merge_agg_double(f"{name}.sketch", size)
+        value = F.when(count > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(0.5)))
+        feature = F.lit(name).alias("feature")
+        return F.struct(feature, count.alias("value_count"), value.alias("median_value"))
+
+    parts = _by_neighbouring_tasks(rows).agg(*map(part, columns))
+    return parts.agg(F.array(*map(median, columns)).alias("medians")).select(F.inline("medians"))
 
 
 def approx_price_quantiles(products: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -72,11 +85,20 @@ def approx_frequent_words(products: DataFrame, support: float = 0.001) -> DataFr
     Memory is fixed by ``support``, not by the vocabulary. The sketch is sized for an error of a
     quarter of the support, so reporting from three quarters up meets both bounds.
     """
-    counters = math.ceil(_FREQUENT_ITEMS_ERROR / (support / 4))
-    most_words = math.ceil(2 / support)
-    frequent = F.call_function("approx_top_k", F.col("word"), F.lit(most_words), F.lit(counters))
-    occurrences = _one_sketch_per_core(products).select(F.explode(words("title")).alias("word"))
-    summary = occurrences.agg(frequent.alias("frequent"), F.count("*").alias("total_words"))
+    counters = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / (support / 4)))
+    most_words = F.lit(math.ceil(2 / support))
+    occurrences = products.select(F.explode(words("title")).alias("word"))
+    parts = _by_neighbouring_tasks(occurrences).agg(
+        F.call_function("approx_top_k_accumulate", F.col("word"), counters).alias("sketch"),
+        F.count("*").alias("words"),
+    )
+    # Without a grouping key, a task that gets no sketch fails to serialise its empty result.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+        F.sum("words").alias("total_words"),
+    )
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_words)
+    summary = merged.withColumn("frequent", frequent)
     counted = summary.select(F.inline("frequent").alias("word", "count_estimate"), "total_words")
     return counted.where(F.col("count_estimate") >= 0.75 * support * F.col("total_words"))
 
@@ -86,6 +108,6 @@ def _accuracy(rank_error: float) -> int:
     return math.ceil(2 / rank_error)
 
 
-def _one_sketch_per_core(rows: DataFrame) -> DataFrame:
-    """Bound the sketches that the last task merges by the cluster's size, not the table's."""
-    return rows.coalesce(parallelism(rows.sparkSession))
+def _by_neighbouring_tasks(rows: DataFrame) -> GroupedData:
+    part = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    return rows.withColumn("part", part).groupBy("part")

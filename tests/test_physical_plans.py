@@ -98,3 +98,11 @@ def test_leader_lists_sort_nothing_in_full(plan_of, name):
 @pytest.mark.parametrize("name", ["parse_scrape_records", "export_number_audit"])
 def test_a_record_is_split_only_once(plan_of, name):
     assert plan_of(name, "formatted").count("regexp_extract_all(concat(") == 1
+
+
+@pytest.mark.parametrize("name", ["approx_feature_medians", "approx_frequent_title_words"])
+def test_sketches_scan_at_full_width_and_merge_in_two_levels(plan_of, name):
+    plan = plan_of(name)
+    assert "Coalesce" not in plan
+    assert plan.count("Exchange") == 2
+    assert "partial_" in below_first_shuffle(plan)
