@@ -2,34 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.functions import products as rules
 from shelfwise.ml.features import FEATURES, with_features
 from shelfwise.ml.scoring import score
-from shelfwise.operators.updates import RECENCY, is_placeable
-from shelfwise.plans.live_totals import ListingTotals
+from shelfwise.operators.updates import is_placeable
 from shelfwise.plans.modelling import load_model, publish_forest
 from shelfwise.sources.incremental import GrowingTable, SummedTable
 from shelfwise.sources.outputs import Output
-from shelfwise.streaming.base import StreamingJob, TableJob, first_deliveries
+from shelfwise.streaming.band_moves import band_moves
+from shelfwise.streaming.base import TableJob, first_deliveries
 
 
-class PriceDistribution(StreamingJob):
+class PriceDistribution(TableJob):
     """Keeps the number of products per price band as products move between bands."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._totals = ListingTotals(spark, f"{root}/table", ["price_segment"], ["product_count"])
+        super().__init__(spark, root, SummedTable(spark, f"{root}/table", ["price_segment"]))
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return super().read().where(F.col("product_count") > 0)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        band = rules.price_segment().alias("price_segment")
-        listings = stream.select("asin", *RECENCY, band, F.lit(1).alias("product_count"))
-        # Applying a listing twice changes nothing, so a repeated batch needs no special care.
-        return listings.writeStream.foreachBatch(lambda batch, _: self._totals.apply(batch))
+    def _on_stream(self, stream: DataFrame) -> DataFrame:
+        return band_moves(stream)
+
+    def _on_batch(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("price_segment").agg(F.sum("product_count").alias("product_count"))
 
 
 class DailyCategoryStats(TableJob):
