@@ -44,12 +44,16 @@ def superseding_listings(newest: DataFrame, stored: DataFrame) -> DataFrame:
     return newest.join(old, "asin", "left").where(is_newer)
 
 
+def weekly_listings(updates: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each product's last scrape of every week, with its Monday, ``week_start``."""
+    week_start = F.trunc(F.col("scraped_at").cast("date"), "week").alias("week_start")
+    return newest_listings(updates.select("asin", week_start, *RECENCY, *columns), "week_start")
+
+
 def weekly_bestseller_trend(updates: DataFrame) -> DataFrame:
     """Best sellers per category and week, judged by each product's last scrape of the week."""
-    week_start = F.trunc(F.col("scraped_at").cast("date"), "week").alias("week_start")
-    scrapes = updates.select("asin", week_start, *RECENCY, "category_name", "is_best_seller")
     weekly = (
-        newest_listings(scrapes, "week_start")
+        weekly_listings(updates, "category_name", "is_best_seller")
         .groupBy("week_start", "category_name")
         .agg(
             F.count("*").alias("product_count"),

@@ -3,16 +3,21 @@
 _SPACES = r"\t-\r\x{85}\p{Z}"
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-PRICE_SEGMENT = """
-    ['<$10', '$10-25', '$25-50', '$50-100', '$100-250', '$250-500', '$500+'][
-        7 - len(list_filter([10, 25, 50, 100, 250, 500], lambda edge: price < edge))]"""
-
-# Every product with the model's five features and its label.
-EXAMPLES = """(
-    SELECT asin, is_best_seller, stars, reviews::DOUBLE AS reviews, price, list_price,
-           bought_in_last_month::DOUBLE AS bought_in_last_month,
-           if(list_price > 0, (list_price - price) / list_price * 100, 0) AS discount_percent,
-           is_best_seller::DOUBLE AS label
+PRICE_SEGMENT = """CASE
+    WHEN price < 10 THEN '<$10'
+    WHEN price < 25 THEN '$10-25'
+    WHEN price < 50 THEN '$25-50'
+    WHEN price < 100 THEN '$50-100'
+    WHEN price < 250 THEN '$100-250'
+    WHEN price < 500 THEN '$250-500'
+    ELSE '$500+' END"""
+
+# The model's five features, and every product with these and its label.
+FEATURES = """
+    stars, reviews::DOUBLE AS reviews, price, bought_in_last_month::DOUBLE AS bought_in_last_month,
+    if(list_price > 0, (list_price - price) / list_price * 100, 0) AS discount_percent"""
+EXAMPLES = f"""(
+    SELECT asin, is_best_seller, list_price, {FEATURES}, is_best_seller::DOUBLE AS label
     FROM products)"""
 
 # The newest update of every product.
@@ -46,6 +51,11 @@ def words(text: str) -> str:
     return f"regexp_extract_all(lower({text}), '[^{_SPACES}]+')"
 
 
+def finite(value: str) -> str:
+    """The value, or null if it is NaN or infinite."""
+    return f"if(isfinite({value}), {value}, NULL)"
+
+
 def number(text: str) -> str:
     """Finite decimal text as a double, else null."""
     value = f"TRY_CAST({strip(text)} AS DOUBLE)"

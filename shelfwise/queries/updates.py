@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.ml.drift import weekly_feature_drift
 from shelfwise.operators import updates
 from shelfwise.plans.live_totals import CategoryReport
 from shelfwise.plans.stored_catalog import StoredCatalog
@@ -85,6 +86,38 @@ BESTSELLER_TREND_WEEKLY_SQL = """
         AND earlier.category_name IS NOT DISTINCT FROM w.category_name"""
 
 
+def feature_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's scrapes lie from the catalogue in each of the model's features."""
+    products = read_table(spark, data_dir, "products")
+    return weekly_feature_drift(products, read_table(spark, data_dir, "product_updates"))
+
+
+FEATURE_DRIFT_WEEKLY_SQL = f"""
+    WITH listings AS (
+        SELECT *, date_trunc('week', scraped_at)::DATE AS week_start FROM product_updates
+        WHERE asin IS NOT NULL AND scraped_at IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY asin, week_start ORDER BY scraped_at DESC, update_id DESC) = 1
+        UNION ALL BY NAME FROM products WHERE is_best_seller IS NOT NULL),
+    cells AS (
+        FROM (SELECT week_start, {sql.FEATURES} FROM listings)
+        UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (week_start))))),
+    counted AS (
+        SELECT weeks.week_start, feature, x,
+               count(x) FILTER (cells.week_start IS NULL) AS base, count(x) - base AS own,
+               count(cells.week_start) - own AS missing
+        FROM (SELECT DISTINCT week_start FROM listings WHERE week_start IS NOT NULL) weeks
+        JOIN cells ON coalesce(cells.week_start = weeks.week_start, true) GROUP BY 1, 2, 3),
+    gaps AS (
+        SELECT *, abs(sum(base) OVER up_to / nullif(sum(base) OVER whole, 0)
+                      - sum(own) OVER up_to / nullif(sum(own) OVER whole, 0)) AS gap
+        FROM counted WINDOW whole AS (PARTITION BY week_start, feature),
+                            up_to AS (PARTITION BY week_start, feature ORDER BY x))
+    SELECT week_start, feature, sum(base)::BIGINT AS baseline_count, sum(own)::BIGINT AS week_count,
+           sum(missing)::BIGINT AS week_null_count, max(gap) AS distance
+    FROM gaps GROUP BY 1, 2"""
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a product's price between successive scrapes."""
     return updates.price_changes(read_table(spark, data_dir, "product_updates"))
