@@ -10,16 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.ml.features import EmptyFeatureError
 from shelfwise.operators.demand import demand_from_lines
 from shelfwise.plans import modelling
-from shelfwise.plans.cleaning import StrictTypeError, check_types, clean_scrape, read_scrape
+from shelfwise.plans.cleaning import (
+    StrictTypeError,
+    check_types,
+    clean_scrape,
+    clean_scrape_folder,
+    read_scrape,
+)
 from shelfwise.plans.demand import publish_demand
 from shelfwise.plans.end_to_end import run_end_to_end
-from shelfwise.plans.exports import export_products, load_export, read_export_files
+from shelfwise.plans.exports import export_products, load_export_folder, read_export_files
 from shelfwise.plans.publishing import RowCountError
-from shelfwise.plans.reports import create_sql_view, explore_catalog, publish_reports
+from shelfwise.plans.reports import (
+    create_sql_view,
+    explore_catalog,
+    publish_reports,
+    publish_stored_feature_report,
+)
 from shelfwise.plans.stored_catalog import StoredCatalog
 from shelfwise.queries import named_queries
 from shelfwise.session import build_session
 from shelfwise.sources.files import read_lines
+from shelfwise.sources.schemas import EXPORT_COLUMNS
 from shelfwise.sources.tables import stream_files
 from shelfwise.streaming.exports import CategoryDemand, ExportLoader
 from shelfwise.streaming.products import CleanedCatalog, TitleWordCounts
@@ -54,7 +66,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Type, fill, tidy and deduplicate a scrape, and write it as Parquet and CSV."""
-    clean_scrape(read_scrape(spark, args.scrape, args.format), args.output)
+    if args.format == "csv":
+        clean_scrape_folder(spark, args.scrape, args.output)
+    else:
+        clean_scrape(read_scrape(spark, args.scrape, args.format), args.output)
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -65,7 +80,13 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load an export into a typed table; bad numbers become null."""
-    load_export(read_export_files(spark, args.export), args.output, args.table)
+    load_export_folder(spark, args.export, args.output, args.table)
+
+
+def _recompute(spark: SparkSession, args: Namespace) -> None:
+    """Report, per category, where an export's derived columns differ from recomputed ones."""
+    read_export_files(spark, args.export, EXPORT_COLUMNS).createOrReplaceTempView(args.table)
+    publish_stored_feature_report(spark, args.table, args.output).show()
 
 
 def _demand(spark: SparkSession, args: Namespace) -> None:
@@ -75,12 +96,12 @@ def _demand(spark: SparkSession, args: Namespace) -> None:
 
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Take a first look at an export: counts, words, categories, tiers and previews."""
-    explore_catalog(read_export_files(spark, args.export), args.output)
+    explore_catalog(read_export_files(spark, args.export, EXPORT_COLUMNS), args.output)
 
 
 def _assess(spark: SparkSession, args: Namespace) -> None:
     """Train the best-seller forest on four fifths of an export and judge it on the rest."""
-    modelling.assess_forest(read_export_files(spark, args.export), args.output, key="line_id")
+    modelling.assess_forest(read_export_files(spark, args.export, EXPORT_COLUMNS), args.output)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -165,6 +186,7 @@ def build_parser() -> ArgumentParser:
     check = add("check", _check, "scrape", "output", "--format")
     check.add_argument("--strict", action="store_true", help="fail on any violation")
     add("load", _load, "export", "output", "--table")
+    add("recompute", _recompute, "export", "output", "--table")
     add("demand", _demand, "export", "output")
     add("explore", _explore, "export", "output")
     add("assess", _assess, "export", "output")

@@ -15,12 +15,20 @@ _FIELD = ',("[^"]*(?:""[^"]*)*+(?:"[^,]+)?|[^,]*)'
 _OPEN_FIELD = '"[^"]*+(?:""[^"]*+)*+'
 _OPEN_RECORD = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
+# Any number of flawless fields with their commas, then a quoted field with text behind it.
+_STRAY_TEXT = rf'\A(?:(?:{_OPEN_FIELD}"|(?!")[^,]*+),)*+{_OPEN_FIELD}"[^,]'
+
 
 def ends_inside_quotes(record: Column) -> Column:
     """Whether the record's last field is quoted but not closed, and so goes on in the next line."""
     return record.contains('"') & record.rlike(_OPEN_RECORD)
 
 
+def has_text_after_quotes(record: Column) -> Column:
+    """Whether a quoted field's closing quote is followed by something other than a comma."""
+    return record.contains('"') & record.rlike(_STRAY_TEXT)
+
+
 def split_fields(record: Column | str) -> Column:
     """The record's fields, for ``field_text`` to read; a quoted one keeps its opening quote.
 

@@ -39,8 +39,10 @@ def join_lookup(
     tasks, and the rows of all other keys meet the lookup in an evenly loaded shuffle.
     """
     lookup = checkpoint(lookup)
-    texts = [or_zero(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(lookup.columns) + 1)))
+    texts = [F.col(name) for name, kind in lookup.dtypes if kind == "string"]
+    texts += [F.to_json(name) for name, kind in lookup.dtypes if "<" in kind]
+    fixed_bytes = F.lit(8 * (len(lookup.columns) + 1))
+    row_bytes = sum((or_zero(F.octet_length(text)) for text in texts), fixed_bytes)
     size, total_weight = lookup.agg(or_zero(F.sum(row_bytes)), or_zero(F.sum(weight))).first()
     if size <= broadcast_limit:
         return join_null_safe(rows, F.broadcast(lookup.drop(weight)), keys)

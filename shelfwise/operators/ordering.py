@@ -73,26 +73,6 @@ def with_running_totals(
     return by_slice.select(*rows.columns, *[total.alias(name) for name, total in totals.items()])
 
 
-def with_running_maximum(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
-) -> DataFrame:
-    """Add ``name``: the greatest ``value`` of the group's earlier rows, null if they have none.
-
-    ``order`` must tell a group's rows apart.
-    """
-    sliced, slice_count = _slice(rows, group, order)
-
-    slice_maxima = sliced.groupBy(_SLICE, *group).agg(F.max(value).alias(name))
-    so_far = slice_maxima.withColumn(name, F.max(name).over(_earlier(group, [_SLICE])))
-    # Only a slice's first group can have earlier slices, which bounds this table.
-    carried = so_far.where(F.col(name).isNotNull())
-
-    in_own_slice = F.max(value).over(_earlier([_SLICE, *group], order))
-    by_slice = sliced.repartitionById(slice_count, _SLICE)
-    joined = join_null_safe(by_slice, F.broadcast(carried), [_SLICE, *group], "left")
-    return joined.select(*rows.columns, F.greatest(F.col(name), in_own_slice).alias(name))
-
-
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:

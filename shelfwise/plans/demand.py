@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.sources.outputs import Output
+from shelfwise.plans.publishing import draft_files, latest_files, publish_with_files
 
 
 def publish_demand(totals: DataFrame, output: str) -> DataFrame:
-    """Publish ``total_units`` per category as the sorted text folder ``demand``; read it back.
+    """Publish ``total_units`` per category as sorted text in ``<output>/latest/demand``.
 
-    The part files continue each other in name order, and the result covers all of them.
+    The part files continue each other in name order, and the result is read back from all of them.
+    Nothing follows the tab if a total is null.
     """
     spark = totals.sparkSession
-    lines = totals.orderBy("category_name").select(
-        F.concat_ws("\t", "category_name", F.col("total_units").cast("string"))
-    )
-    with Output(spark, output).publish() as draft:
-        lines.write.text(draft.path("demand"), lineSep="\n")
-    return spark.read.text(draft.path("demand"), lineSep="\n").select(
+    total = F.coalesce(F.col("total_units").cast("string"), F.lit(""))
+    lines = totals.orderBy("category_name").select(F.concat_ws("\t", "category_name", total))
+    with publish_with_files(spark, output) as draft:
+        lines.write.text(draft_files(draft, "demand"), lineSep="\n")
+    return spark.read.text(latest_files(output, "demand"), lineSep="\n").select(
         F.substring_index("value", "\t", 1).alias("category_name"),
-        F.substring_index("value", "\t", -1).cast("bigint").alias("total_units"),
+        F.substring_index("value", "\t", -1).try_cast("bigint").alias("total_units"),
         F.col("value").alias("tsv_line"),
     )

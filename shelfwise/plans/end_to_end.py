@@ -6,11 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.numbers import or_zero
+from shelfwise.ml.features import EmptyFeatureError
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.plans.cleaning import clean_scrape, read_scrape
 from shelfwise.plans.demand import publish_demand
 from shelfwise.plans.exports import load_cleaned_csv
 from shelfwise.plans.modelling import assess_forest
+from shelfwise.plans.publishing import latest_files
 from shelfwise.plans.reports import REPORTS, publish_reports
 from shelfwise.session import run_concurrently
 from shelfwise.sources.files import fingerprint
@@ -25,22 +27,26 @@ def run_end_to_end(
 ) -> DataFrame:
     """Clean a scrape, load it as ``table``, publish reports, demand and model, and sum it up.
 
-    Each stage publishes into its own folder under ``<output>/run-<digest of the source files>``.
-    Calling again for the same files skips the stages that have published and redoes the others
-    from scratch; changed files start a new run. Returns one row per category, taken from the
+    Each stage publishes into ``<output>/<stage>``, and then notes a digest of the source files.
+    Calling again for the same files skips the stages that have got that far and redoes the others
+    from scratch; for changed files all are redone. If there is nothing to learn from, the model
+    stage publishes only a note that it was skipped. Returns one row per category, taken from the
     published reports.
     """
-    run = f"{output}/run-{fingerprint(spark, source)}"
+    digest = fingerprint(spark, source)
 
     def once(name: str, job: Callable[[str], object]) -> Version:
-        target = Output(spark, f"{run}/{name}")
-        if target.latest() is None:
+        target = Output(spark, f"{output}/{name}")
+        progress = Output(spark, f"{output}/_progress/{name}")
+        done, published = progress.latest(), target.latest()
+        if not (done and published and done.notes == _provenance(published, digest)):
             job(target.root)
-        log.info("Stage %s is published in %s", name, target.root)
+            with progress.publish(**_provenance(target.current(), digest)):
+                log.info("Stage %s is published in %s", name, target.root)
         return target.current()
 
     cleaned = once("cleaned", lambda to: clean_scrape(read_scrape(spark, source, file_format), to))
-    files, row_count = cleaned.path("cleaned_csv"), cleaned.notes["products"]
+    files, row_count = latest_files(cleaned.root, "cleaned_csv"), cleaned.notes["products"]
     loaded = once("catalog", lambda to: load_cleaned_csv(spark, files, row_count, to))
     products = register_table(spark, table, loaded.path("products"))
 
@@ -51,12 +57,24 @@ def run_end_to_end(
         return reports
 
     def model() -> Version:
-        return once("model", lambda to: assess_forest(products, to))
+        return once("model", lambda to: _assess_if_possible(products, to))
 
     reports, _ = run_concurrently(spark, [report, model])
     return _category_summary(reports)
 
 
+def _provenance(published: Version, digest: str) -> dict[str, object]:
+    return {"source": digest, "result": published.folders}
+
+
+def _assess_if_possible(products: DataFrame, output: str) -> None:
+    try:
+        assess_forest(products, output)
+    except EmptyFeatureError as problem:
+        with Output(products.sparkSession, output).publish(skipped=str(problem)):
+            log.warning("Skipping the model. %s", problem)
+
+
 def _category_summary(reports: dict[str, DataFrame]) -> DataFrame:
     summary = reports["popularity"]
     for name in ("ratings", "bestsellers", "demand"):

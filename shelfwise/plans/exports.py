@@ -1,7 +1,7 @@
 """Jobs on CSV exports of the catalogue: loading them into a table, and writing new ones."""
 
-import csv
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,53 +9,76 @@ from pyspark.sql import functions as F
 from shelfwise.functions.csv_fields import field_text, split_fields
 from shelfwise.operators.joins import join_lookup
 from shelfwise.operators.parsing import parse_export_lines
-from shelfwise.plans.publishing import check_row_count
+from shelfwise.plans.publishing import (
+    check_row_count,
+    draft_files,
+    latest_files,
+    publish_with_files,
+)
 from shelfwise.sources.files import read_csv, read_first_lines, read_lines, write_csv
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.schemas import (
     CLEANED_PRODUCTS,
+    EXPORT_COLUMNS,
     EXPORT_HEADER,
     HEADER_START,
     PRODUCTS,
     TABLES,
-    column_name,
+    WORD_BREAK,
 )
 from shelfwise.sources.scratch import checkpoint, write_parquet
 from shelfwise.sources.tables import register_table
 
 log = logging.getLogger(__name__)
 
-MAX_LAYOUTS = 100
+_LINE_COLUMNS = tuple(TABLES["export_lines"])
 
 
-def read_export_files(spark: SparkSession, location: str) -> DataFrame:
+def read_export_files(
+    spark: SparkSession, location: str, expected: Sequence[str] = ()
+) -> DataFrame:
     """A folder of export CSV files as parsed lines, each file read by its own header.
 
-    All fields are read as text and typed afterwards. The result has every column that some file
-    has, and a column is null for the files that lack it. A file without a header has the standard
-    layout.
+    All fields are read as text and typed afterwards. The result has the ``expected`` columns and
+    every other that some file has, and a column is null for the files that lack it. A file without
+    a header has the standard layout. Only the column names are collected.
     """
     is_header = field_text(split_fields("line_text"), 0, trim=True) == HEADER_START
-    header = F.when(is_header, F.col("line_text")).otherwise(EXPORT_HEADER).alias("header")
-    files = checkpoint(read_first_lines(spark, location).select("file_name", "file_size", header))
-    headers = [row.header for row in files.select("header").distinct().take(MAX_LAYOUTS + 1)]
-    if len(headers) > MAX_LAYOUTS:
-        raise ValueError(f"The files in {location} have over {MAX_LAYOUTS} different headers")
-
-    headers = sorted(headers or [EXPORT_HEADER], key=lambda text: (-len(text), text))
-    layouts = [[column_name(field) for field in next(csv.reader([text]))] for text in headers]
-    layout = (F.array_position(F.lit(headers), F.col("header")) - 1).cast("int").alias("layout")
-    positions = {
-        name: F.get(F.lit([each.index(name) if name in each else -1 for each in layouts]), "layout")
-        for name in dict.fromkeys(name for names in layouts for name in names if name)
-    }
-    field_count = F.get(F.lit([len(names) for names in layouts]), "layout")
-    file_layouts = files.select("file_name", "file_size", layout)
-    lines = join_lookup(read_lines(spark, location), file_layouts, ["file_name"], "file_size")
-    return parse_export_lines(lines, positions, field_count).drop("layout")
-
-
-def load_export(parsed: DataFrame, output: str, table: str) -> DataFrame:
+    header = split_fields(F.when(is_header, F.col("line_text")).otherwise(EXPORT_HEADER))
+    bare = F.transform(header, lambda field: F.btrim(field, F.lit('" \t')))
+    names = F.transform(bare, lambda field: F.lower(F.regexp_replace(field, WORD_BREAK, "_")))
+    headers = read_first_lines(spark, location)
+    files = checkpoint(headers.select("file_name", "file_size", names.alias("names")))
+
+    named = files.select(F.size("names").alias("width"), F.posexplode("names").alias("at", "name"))
+    in_widest_file = F.min(F.struct(-F.col("width"), "at")).alias("order")
+    found = named.where(F.col("name") != "").groupBy("name").agg(in_widest_file).collect()
+    in_order = [row.name for row in sorted(found, key=lambda row: (row.order, row.name))]
+    columns = list(dict.fromkeys([*expected, *(in_order or EXPORT_COLUMNS)]))
+
+    places = [(F.array_position("names", name) - 1).cast("int") for name in columns]
+    layout = F.struct(F.array(*places).alias("places"), F.size("names").alias("width"))
+    layouts = files.select("file_name", "file_size", layout.alias("layout"))
+    lines = join_lookup(read_lines(spark, location), layouts, ["file_name"], "file_size")
+    positions = {name: F.get("layout.places", number) for number, name in enumerate(columns)}
+    return parse_export_lines(lines, positions, F.col("layout.width")).drop("layout")
+
+
+def load_export_folder(
+    spark: SparkSession,
+    location: str,
+    output: str,
+    table: str,
+    expected: Sequence[str] = EXPORT_COLUMNS,
+) -> DataFrame:
+    """``load_export`` for CSV files whose headers may differ; each row keeps its ``file_name``."""
+    parsed = read_export_files(spark, location, expected)
+    return load_export(parsed, output, table, dropped=("line_id", "line_text"))
+
+
+def load_export(
+    parsed: DataFrame, output: str, table: str, dropped: Sequence[str] = _LINE_COLUMNS
+) -> DataFrame:
     """Store parsed export lines, malformed ones included, as the catalog table ``table``.
 
     ``parsed`` comes from ``parse_export_lines`` or ``read_export_files``. The numbers of loaded
@@ -63,7 +86,7 @@ def load_export(parsed: DataFrame, output: str, table: str) -> DataFrame:
     """
     spark = parsed.sparkSession
     with Output(spark, output).publish() as draft:
-        rows = write_parquet(parsed.drop(*TABLES["export_lines"]), draft.path("products"))
+        rows = write_parquet(parsed.drop(*dropped), draft.path("products"))
         counts = rows.agg(F.count("*").alias("loaded"), F.count_if("malformed").alias("malformed"))
         draft.notes.update(counts.first().asDict())
     log.info("Loaded %(loaded)d lines, of which %(malformed)d are malformed", draft.notes)
@@ -81,13 +104,12 @@ def load_cleaned_csv(spark: SparkSession, folder: str, expected_rows: int, outpu
 
 
 def export_products(products: DataFrame, output: str) -> DataFrame:
-    """Publish the catalogue as the CSV folder ``products_csv`` and return it as read back."""
+    """Publish the catalogue as CSV in ``<output>/latest/products_csv``; return it as read back."""
     spark = products.sparkSession
     row_count = products.count()
-    with Output(spark, output).publish(products=row_count) as draft:
-        folder = draft.path("products_csv")
+    with publish_with_files(spark, output, products=row_count) as draft:
+        folder = draft_files(draft, "products_csv")
         write_csv(products.select(*PRODUCTS), folder)
-        exported = read_csv(spark, folder, PRODUCTS)
-        check_row_count(row_count, exported.count(), folder)
-    log.info("Exported %d products to %s", row_count, folder)
-    return exported
+        check_row_count(row_count, read_csv(spark, folder, PRODUCTS).count(), folder)
+    log.info("Exported %d products to %s", row_count, output)
+    return read_csv(spark, latest_files(output, "products_csv"), PRODUCTS)

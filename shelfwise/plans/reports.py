@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import categories, prices, selections, words
 from shelfwise.operators.cleaning import derive_features
-from shelfwise.plans.publishing import log_rows, write_tables
+from shelfwise.plans.publishing import draft_files, log_rows, publish_with_files, write_tables
 from shelfwise.session import run_concurrently
-from shelfwise.sources.files import with_header_names
+from shelfwise.sources.files import with_header_names, write_csv
 from shelfwise.sources.outputs import Output
 from shelfwise.sources.schemas import PRODUCTS
 from shelfwise.sources.scratch import checkpoint, staged
@@ -27,8 +27,8 @@ def publish_reports(spark: SparkSession, table: str, output: str) -> dict[str, D
     """Run the standard reports over the catalogue named ``table``; a rerun replaces them all.
 
     Each report is a Parquet folder and a catalog table ``<table>_<report>``. Those behind the
-    dashboard are also CSV folders under ``dashboard``. The four category reports share one
-    aggregation, and the price bands need a second scan of a single column.
+    dashboard are also CSV folders under ``<output>/latest/dashboard``. The four category reports
+    share one aggregation, and the price bands need a second scan of a single column.
     """
     products = spark.table(table)
     needed = ["avg_rating", "bestseller_count", "total_units", "avg_popularity", "avg_price_diff"]
@@ -45,13 +45,24 @@ def publish_reports(spark: SparkSession, table: str, output: str) -> dict[str, D
         "popularity": categories.popularity_report(measures),
     }
     dashboard = {f"dashboard/{name}": reports[name] for name in DASHBOARD_REPORTS}
-    with Output(spark, output).publish() as draft:
+    with publish_with_files(spark, output) as draft:
         published = write_tables(draft, reports, as_csv=dashboard)
     for name, report in published.items():
         register_table(spark, f"{table}_{name}", draft.path(name), report.schema)
     return published
 
 
+def publish_stored_feature_report(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Check the derived columns of the loaded export named ``table``, category by category.
+
+    The report is returned, and published as CSV in ``<output>/latest/stored_features``.
+    """
+    report = checkpoint(categories.stored_feature_report(spark.table(table)))
+    with publish_with_files(spark, output) as draft:
+        write_csv(report, draft_files(draft, "stored_features"))
+    return report
+
+
 def as_measure_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Several reports as one long table; each report's first column names its groups."""
     parts = []
@@ -93,6 +104,7 @@ def _first_look(products: DataFrame) -> dict[str, DataFrame]:
     sizes = categories.category_measures(products)
     measures = checkpoint(sizes.select("category_name", "product_count", "total_reviews"))
     preview = selections.first_products
+    first_words = words.title_words(preview(products.select("asin", "title")))
     return {
         "counts": selections.selection_counts(products),
         "commonest_words": words.commonest_words(products),
@@ -101,6 +113,7 @@ def _first_look(products: DataFrame) -> dict[str, DataFrame]:
         "largest_categories": categories.largest_categories(measures),
         "lowest_prices": prices.lowest_prices(products),
         "title_preview": preview(selections.title_price_list(products)),
+        "word_preview": first_words.orderBy("asin", "word_index").limit(10),
         "discount_preview": preview(selections.list_discounts(products)),
         "top_rated_preview": preview(selections.top_rated_products(products), 3),
         "tier_preview": preview(selections.price_tier_products(products)),

@@ -7,7 +7,7 @@ from shelfwise.operators.demand import demand_from_lines, reconcile_demand
 from shelfwise.operators.parsing import parse_export_lines
 from shelfwise.plans.demand import publish_demand
 from shelfwise.plans.exports import export_products, load_export
-from shelfwise.plans.reports import explore_catalog
+from shelfwise.plans.reports import explore_catalog, publish_stored_feature_report
 from shelfwise.queries import sql
 from shelfwise.sources.scratch import scratch_path
 from shelfwise.sources.tables import read_table
@@ -29,7 +29,8 @@ LINE_DEMAND_SQL = f"""
         FROM (SELECT {sql.fields("line")} AS f
               FROM (SELECT {sql.strip("line_text")} AS line FROM export_lines)
               WHERE NOT starts_with(line, 'asin')))
-    SELECT category_name, sum(units)::BIGINT AS total_units, count(*) AS line_count FROM sales
+    SELECT category_name, TRY_CAST(sum(units) AS BIGINT) AS total_units, count(*) AS line_count
+    FROM sales
     WHERE category_name <> '' AND NOT contains(category_name, chr(9)) AND units IS NOT NULL
     GROUP BY 1"""
 
@@ -63,6 +64,32 @@ def catalog_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
 CATALOG_EXPLORATION_JOB_SQL = sql.selection_counts(f"({TYPED_LINES_SQL})")
 
 
+def stored_feature_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity and price gap as an export stores them, and where recomputed values disagree."""
+    load_export_job(spark, data_dir)
+    return publish_stored_feature_report(spark, "loaded_export", scratch_path(spark, "features"))
+
+
+def _mismatches_sql(stored: str, recomputed: str) -> str:
+    return f"""count(*) FILTER (({stored} IS NULL) <> ({recomputed} IS NULL)
+        OR abs({stored} - {recomputed}) > 1e-6 * greatest(1, abs({recomputed})))"""
+
+
+STORED_FEATURE_REPORT_JOB_SQL = f"""
+    WITH recomputed AS (
+        SELECT *, coalesce(nullif(list_price, 0), price) AS listed,
+               {sql.finite("listed - price")} AS gap, {sql.finite("reviews * stars")} AS popularity,
+               {sql.finite("(listed - price) / nullif(listed, 0) * 100")} AS discount
+        FROM ({TYPED_LINES_SQL}))
+    SELECT category_name, count(*) AS product_count, avg(popularity_score) AS avg_popularity,
+           avg(price_diff) AS avg_price_diff, avg(popularity) AS recomputed_avg_popularity,
+           avg(gap) AS recomputed_avg_price_diff,
+           {_mismatches_sql("discount_percent", "discount")} AS discount_mismatches,
+           {_mismatches_sql("popularity_score", "popularity")} AS popularity_mismatches,
+           {_mismatches_sql("price_diff", "gap")} AS price_diff_mismatches
+    FROM recomputed GROUP BY 1 ORDER BY avg_popularity DESC NULLS LAST"""
+
+
 def demand_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand totalled from the lines against demand totalled from the loaded table."""
     return reconcile_demand(read_table(spark, data_dir, "export_lines"))
@@ -122,7 +149,7 @@ EXPORT_NUMBER_AUDIT_SQL = f"""
 
 
 def multiline_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export records that a standard CSV reader sees running over several lines."""
+    """Each line of the export records that a standard CSV reader sees running past a line end."""
     return audits.multiline_records(read_table(spark, data_dir, "export_lines"))
 
 

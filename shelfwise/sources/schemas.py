@@ -15,10 +15,13 @@ EXPORT_HEADER = (
 # Every header starts with this field, which is how it is told from a product.
 HEADER_START = "asin"
 
+# Where a column name has an underscore that its header field lacks.
+WORD_BREAK = r"(?<=[a-z0-9])(?=[A-Z])|[\x00-/:-@\[-^`{-\x7f]+"
+
 
 def column_name(header_field: str) -> str:
     """The column name for a CSV header field: ``listPrice`` is ``list_price``."""
-    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W+", "_", header_field.strip()).lower()
+    return re.sub(WORD_BREAK, "_", header_field.strip()).lower()
 
 
 def ddl(layout: Mapping[str, str]) -> str:

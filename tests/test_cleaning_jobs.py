@@ -5,8 +5,14 @@ from pathlib import Path
 import pytest
 
 from shelfwise.operators.parsing import parse_scrape_records
-from shelfwise.plans import cleaning, end_to_end
-from shelfwise.plans.cleaning import StrictTypeError, check_types, clean_scrape, read_scrape
+from shelfwise.plans import end_to_end
+from shelfwise.plans.cleaning import (
+    StrictTypeError,
+    check_types,
+    clean_scrape,
+    clean_scrape_folder,
+    read_scrape,
+)
 from shelfwise.plans.reports import DASHBOARD_REPORTS, REPORTS
 from shelfwise.queries.scrapes import CATALOG_END_TO_END_JOB_SQL, CLEAN_PRODUCTS_JOB_SQL
 from shelfwise.sources.outputs import Output
@@ -14,11 +20,12 @@ from shelfwise.sources.schemas import EXPORT_HEADER, SCRAPE_COLUMNS, SCRAPE_HEAD
 from shelfwise.sources.scratch import shared_folder
 from shelfwise.sources.tables import table_path
 from tests.helpers import (
-    SMALL_SPLITS,
     add_files,
     assert_matches_sql,
     assert_same_rows,
     csv_records,
+    folder_of,
+    latest,
     part_files,
     published,
     published_rows,
@@ -58,7 +65,7 @@ def test_cleaning_publishes_file_quarantine_profile_and_preview(spark, output):
     assert_same_rows(cleaned.collect(), expected)
     assert published_rows(spark, output, "preview") == expected
     as_text = [["" if value is None else str(value) for value in row] for row in expected]
-    assert sorted(csv_records(published(spark, output, "cleaned_csv"), EXPORT_HEADER)) == as_text
+    assert sorted(csv_records(latest(output, "cleaned_csv"), EXPORT_HEADER)) == as_text
     assert published_rows(spark, output, "quarantine") == [(4, "a", "Error 503")]
     profile = published_rows(spark, output, "profile")
     assert (len(profile), profile[7]) == (12, ("is_best_seller", 7, "int", 1, 1))
@@ -70,11 +77,15 @@ def test_a_rerun_replaces_the_cleaned_catalogue_and_leaves_nothing_staged(spark,
     clean_scrape(parsed(spark, SCRAPE[3:4]), output)
     assert [row[1] for row in published_rows(spark, output, "cleaned")] == ["Scraped again"]
     assert published_rows(spark, output, "quarantine") == []
+    (record,) = csv_records(latest(output, "cleaned_csv"), EXPORT_HEADER)
+    assert record[1] == "Scraped again"
+    earlier = [Path(folder.removeprefix("file:")) for folder in Output(spark, output).superseded()]
+    assert sum(len(csv_records(each / "cleaned_csv", EXPORT_HEADER)) for each in earlier) == 2
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("stage-*"))
 
 
-@pytest.mark.parametrize("size_limit", [cleaning.MAX_BYTES_FOR_ONE_TASK, 0], ids=["whole", "split"])
-def test_csv_files_are_cleaned_like_their_records(spark, tmp_path, output, monkeypatch, size_limit):
+@pytest.mark.parametrize("split_bytes", ["128m", "2000"], ids=["whole", "split"])
+def test_csv_files_are_cleaned_like_their_records(spark, tmp_path, output, split_bytes):
     texts = [as_csv(row[name] for name in SCRAPE_COLUMNS) for row in odd_tables()["raw_products"]]
     texts += ["", "Error 503", "P2" + "," * 11, 'Q4,5" nail,,,4,1,2,3,"",1,4']
     folder = tmp_path / "scrape"
@@ -82,14 +93,49 @@ def test_csv_files_are_cleaned_like_their_records(spark, tmp_path, output, monke
     for name, line_end, own in [("a.csv", "\n", texts[:90]), ("b.csv", "\r\n", texts[90:])]:
         (folder / name).write_bytes(line_end.join([SCRAPE_HEADER, *own, ""]).encode())
 
-    monkeypatch.setattr(cleaning, "MAX_BYTES_FOR_ONE_TASK", size_limit)
-    with settings(spark, SMALL_SPLITS):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         cleaned = clean_scrape(read_scrape(spark, str(folder)), output)
     data_dir = add_files(tmp_path, "scrape_records", numbered(texts))
     assert_matches_sql(cleaned, CLEAN_PRODUCTS_JOB_SQL, data_dir)
     assert Output(spark, output).current().notes["rejected"] == 2
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "30000"], ids=["whole", "split"])
+def test_every_line_of_a_folder_is_accounted_for(spark, tmp_path, output, split_bytes):
+    def record(asin, title="t"):
+        return f"{asin},{title},i,u,4,1,2,3,c,1,4"
+
+    crlf = "\r\n".join([SCRAPE_HEADER, record("A", '"a\r\nb"'), record("B", '"Big" mug'), " "])
+    cr = "\r".join([SCRAPE_HEADER, record("A"), record("", '"c\rd"'), record(""), "Error 503"])
+    cut = ['F,"cut', *map(record, range(50)), record("G", '"x, y"'), record("H")]
+    unclosed = ['U,"never closed', *map(record, range(12_000))]
+    folder = folder_of(tmp_path, "scrape", crlf, cr, "\n".join(cut), "\n".join(unclosed))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        ledger = clean_scrape_folder(spark, folder, output)
+
+    assert [(row.file_name[-5], *row[1:]) for row in sorted(ledger.collect())] == [
+        ("0", 1, 1, "skipped", None, None),
+        ("0", 2, 2, "kept", "A", "a\r\nb"),
+        ("0", 4, 1, "kept", "B", 'Big" mug'),
+        ("0", 5, 1, "skipped", None, None),
+        ("1", 1, 1, "skipped", None, None),
+        ("1", 2, 1, "duplicate", "A", "t"),
+        ("1", 3, 2, "kept", None, "c\rd"),
+        ("1", 5, 1, "duplicate", None, "t"),
+        ("1", 6, 1, "rejected", None, None),
+        ("2", 1, 52, "rejected", None, None),
+        ("2", 53, 1, "kept", "H", "t"),
+        ("3", 1, 12_001, "rejected", None, None),
+    ]
+    quarantine = published_rows(spark, output, "quarantine")
+    found = sorted((name[-5], where["line_number"], text) for where, name, text in quarantine)
+    lines = {"2": cut[:-1], "3": unclosed}
+    expected = [(name, *line) for name in lines for line in enumerate(lines[name], 1)]
+    assert found == [("1", 6, "Error 503"), *expected]
+    cleaned = csv_records(latest(output, "cleaned_csv"), EXPORT_HEADER)
+    assert sorted(each[0] for each in cleaned) == ["", "A", "B", "H"]
+
+
 def test_sound_and_bad_rows_are_stored_apart(spark, output):
     violations = check_types(table(spark, "raw_products", [SOUND_ROW, BAD_ROW]), output)
     expected = [(2, "price", "$5", "not_number"), (2, "reviews", " ", "missing")]
@@ -125,12 +171,20 @@ def test_a_stopped_run_resumes_behind_its_finished_stages(spark, odd_dir, output
     summary = run()
     assert_matches_sql(summary, CATALOG_END_TO_END_JOB_SQL, odd_dir)
     assert spark.table("resumed").count() == sum(row.product_count for row in summary.collect())
-    (folder,) = Path(output).iterdir()
-    datasets = {
-        "cleaned": ["cleaned_csv", "quarantine"],
-        "demand": ["demand"],
-        "reports": [*REPORTS, *[f"dashboard/{name}" for name in DASHBOARD_REPORTS]],
-        "model": ["metrics", "importances"],
-    }
-    for stage, names in datasets.items():
-        assert all(part_files(published(spark, folder / stage, name)) for name in names)
+    tables = {"cleaned": ["quarantine"], "reports": REPORTS, "model": ["metrics", "importances"]}
+    for stage, names in tables.items():
+        assert all(part_files(published(spark, f"{output}/{stage}", name)) for name in names)
+    dashboard = [f"dashboard/{name}" for name in DASHBOARD_REPORTS]
+    files = {"cleaned": ["cleaned_csv"], "demand": ["demand"], "reports": dashboard}
+    for stage, names in files.items():
+        assert all(part_files(latest(f"{output}/{stage}", name)) for name in names)
+
+
+def test_scrapes_without_badges_get_their_reports_at_one_path(spark, tmp_path, output):
+    for category in ("Toys", "Tools"):
+        scrape = folder_of(tmp_path, category, f"{SCRAPE_HEADER}\nP1,t,,,4,2,3,5,{category},,7\n")
+        summary = end_to_end.run_end_to_end(spark, scrape, output, table="badgeless")
+        assert tuples(summary) == [(category, 1, 0, 4, 8, 2, 7)]
+        dashboard = latest(f"{output}/reports", "dashboard/demand")
+        assert csv_records(dashboard, "category_name,total_units") == [[category, "7"]]
+    assert "No labelled" in Output(spark, f"{output}/model").current().notes["skipped"]

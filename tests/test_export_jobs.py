@@ -1,6 +1,7 @@
 """Jobs that read and write CSV exports. The broken lines are made up for the tests."""
 
 import gzip
+from itertools import permutations
 
 import pytest
 
@@ -18,8 +19,9 @@ from tests.helpers import (
     as_lines,
     assert_matches_sql,
     csv_records,
+    folder_of,
+    latest,
     part_files,
-    published,
     settings,
     table,
     tuples,
@@ -27,14 +29,6 @@ from tests.helpers import (
 from tests.odd_tables import odd_tables
 
 
-def folder_of(tmp_path, name, *contents):
-    folder = tmp_path / name
-    folder.mkdir()
-    for number, content in enumerate(contents):
-        (folder / f"{number}.csv").write_bytes(content.encode())
-    return str(folder)
-
-
 @pytest.fixture
 def export(tmp_path):
     """The same odd lines as a folder of CSV files and as a data folder."""
@@ -72,6 +66,15 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_any_number_of_different_headers(spark, tmp_path):
+    cells = zip(["listPrice", "price", "price_diff", "reviews", "stars"], "01234")
+    files = ["asin,{}\nP,{}".format(*map(",".join, zip(*order))) for order in permutations(cells)]
+    folder = folder_of(tmp_path, "export", *files)
+    parsed = exports.read_export_files(spark, folder, expected=["title"])
+    rows = parsed.groupBy("title", "list_price", "price", "price_diff", "reviews", "stars").count()
+    assert tuples(rows) == [(None, 0, 1, 2, 3, 4, 120)]
+
+
 def test_a_rerun_replaces_the_named_table(spark, tmp_path, output):
     for name, content in [("old", "asin,price\nP1,1\nP2,2"), ("new", "asin,price\nP3,3")]:
         parsed = exports.read_export_files(spark, folder_of(tmp_path, name, content))
@@ -85,7 +88,7 @@ def test_demand_is_written_as_sorted_lines_across_all_part_files(spark, export,
     totals = publish_demand(demand_from_lines(read_lines(spark, folder)), output)
     assert_matches_sql(totals, CATEGORY_DEMAND_JOB_SQL, data_dir)
 
-    parts = part_files(published(spark, output, "demand"))
+    parts = part_files(latest(output, "demand"))
     assert len(parts) > 1
     expected = [f"{name}\t{units}\n" for name, units, _ in sorted(totals.collect())]
     assert "".join(part.read_bytes().decode() for part in parts) == "".join(expected)
@@ -101,7 +104,7 @@ def test_a_cleaned_file_that_lost_rows_is_not_loaded(spark, tmp_path, output):
 def test_another_tool_reads_the_exported_text_unchanged(spark, output):
     products = odd_tables()["products"]
     exports.export_products(table(spark, "products", products), output)
-    records = csv_records(published(spark, output, "products_csv"), ",".join(PRODUCTS))
+    records = csv_records(latest(output, "products_csv"), ",".join(PRODUCTS))
     assert {len(record) for record in records} == {len(PRODUCTS)}
     expected = [[product["asin"], product.get("title") or ""] for product in products]
     assert sorted(record[:2] for record in records) == sorted(expected)

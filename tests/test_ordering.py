@@ -57,17 +57,6 @@ def test_previous_values_cross_slices_but_not_groups(spark, rows):
     assert_same_rows(result.collect(), expected)
 
 
-def test_running_maximum(spark, rows):
-    expected = [
-        (*row, max((each[2] for each in members[:position] if each[2] is not None), default=None))
-        for members in by_team(rows).values()
-        for position, row in enumerate(members)
-    ]
-    table = frame(spark, SCHEMA, rows)
-    result = ordering.with_running_maximum(table, ["team"], ["id"], F.col("amount"), "best")
-    assert_same_rows(result.collect(), expected)
-
-
 def test_middle_values(spark, rows):
     expected = [
         (team, statistics.median_low(known), statistics.median_high(known))

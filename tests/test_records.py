@@ -1,28 +1,45 @@
-"""Records put together from lines, against Python's CSV reader. The broken text is made up."""
+"""Records found in lines, against Python's CSV reader. The broken text is made up."""
 
 import csv
+import io
 import random
 
 import pytest
 
-from shelfwise.operators.records import records_from_lines
+from shelfwise.operators.audits import multiline_records
+from shelfwise.operators.records import in_slices, number_lines
 from shelfwise.queries.exports import multiline_export_records
-from tests.helpers import add_files, as_lines, assert_same_rows, table, tuples
+from shelfwise.sources.files import read_sliced_lines
+from tests.helpers import add_files, as_lines, assert_same_rows, folder_of, settings, table, tuples
 from tests.odd_tables import odd_tables
 
 
-def python_records(lines):
-    """Each record's id, file, text, number of lines and number of fields, file by file."""
+def python_lines(lines):
+    """Every line in the columns of ``multiline_records``, with its record as Python reads it."""
     for file_name in {line["file_name"] for line in lines}:
         own = [line for line in lines if line["file_name"] == file_name]
         ids, texts = zip(*sorted((line["line_id"], line["line_text"] or "") for line in own))
-        reader, start = csv.reader(text.replace("\r", " ") + "\n" for text in texts), 0
+        ended = [text.replace("\r", " ") + "\n" for text in texts]
+        reader, start = csv.reader(ended), 0
         for fields in reader:
             end = reader.line_num
-            yield ids[start], file_name, "\n".join(texts[start:end]), end - start, len(fields)
+            record = file_name, start + 1, end - start, len(fields), is_broken(ended[start:end])
+            yield from ((*record, n + 1, ids[n], texts[n]) for n in range(start, end))
             start = end
 
 
+def is_broken(record_lines):
+    try:
+        list(csv.reader(record_lines, strict=True))
+    except csv.Error as error:
+        return len(record_lines) > 1 or "end of data" in str(error)
+    return False
+
+
+def python_spanning(lines):
+    return [line for line in python_lines(lines) if line[2] > 1 or line[4]]
+
+
 @pytest.mark.parametrize("alphabet", ['a,"', '"', 'aaaaaaaaaaaa,,,,,,,,"', "a,"])
 def test_any_mix_of_quotes_is_read_as_python_reads_it(spark, alphabet):
     chance = random.Random(alphabet)
@@ -34,21 +51,42 @@ def test_any_mix_of_quotes_is_read_as_python_reads_it(spark, alphabet):
         }
         for line_id in chance.sample(range(-5000, 5000), 1500)
     ]
-    records = records_from_lines(table(spark, "export_lines", lines))
-    assert_same_rows(records.collect(), [record[:4] for record in python_records(lines)])
+    rows = table(spark, "export_lines", lines)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        numbered = number_lines(in_slices(rows)).select("first_line", "line_number", "line_id")
+        assert_same_rows(numbered.collect(), [(n[1], *n[5:7]) for n in python_lines(lines)])
+    assert_same_rows(multiline_records(rows).collect(), python_spanning(lines))
+
+
+@pytest.mark.parametrize("split_bytes", ["211", "128m"])
+def test_files_give_the_same_records_however_they_are_split(spark, tmp_path, split_bytes):
+    pieces = [*'aaa,,"\n\r', "\r\n", "é"]
+    content = "".join(random.Random(0).choices(pieces, k=4000)) + "a" * 700 + "\n"
+    ended = io.StringIO(content, newline="").readlines()
+    reader, expected = csv.reader(ended), []
+    for _ in reader:
+        start = len(expected)
+        expected += [(n + 1, start + 1, ended[n]) for n in range(start, reader.line_num)]
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = number_lines(read_sliced_lines(spark, folder_of(tmp_path, "a b+c", content)))
+        found = lines.selectExpr("line_number", "first_line", "line_text || line_end", "file_name")
+        rows = sorted(tuples(found))
+    assert [row[:3] for row in rows] == expected
+    assert rows[0][3].endswith("/a b+c/0.csv")
 
 
-def test_a_stray_quote_swallows_no_lines(spark):
-    texts = ['P1,"two', 'lines"', 'P2,"stray', "P3", "P4", "P5"]
-    records = records_from_lines(table(spark, "export_lines", as_lines(texts)), max_lines=3)
-    in_order = [row.record_text for row in records.orderBy("record_id").collect()]
-    assert in_order == ['P1,"two\nlines"', *texts[2:]]
+def test_a_record_of_any_length_is_reported_line_by_line(spark):
+    texts = ['P1,"sound', *["more"] * 10_000, 'end",1', "P2", 'P3,"stray', *["P4,x"] * 12_000]
+    found = multiline_records(table(spark, "export_lines", as_lines(texts)))
+    records = found.groupBy("first_line", "line_count", "field_count", "is_broken").count()
+    expected = [(1, 10_002, 3, False, 10_002), (10_004, 12_001, 2, True, 12_001)]
+    assert sorted(tuples(records)) == expected
 
 
 def test_the_records_of_an_export_that_span_lines(spark, tmp_path, empty_dir):
     lines = as_lines(line["line_text"] for line in odd_tables()["export_lines"])
     found = multiline_export_records(spark, add_files(tmp_path, "export_lines", lines, files=3))
-    expected = [record for record in python_records(lines) if record[3] > 1]
-    assert expected
-    assert_same_rows(found.collect(), expected)
+    assert python_spanning(lines)
+    assert_same_rows(found.collect(), python_spanning(lines))
     assert tuples(multiline_export_records(spark, empty_dir)) == []

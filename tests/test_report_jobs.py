@@ -9,8 +9,8 @@ from shelfwise.sources.tables import read_table
 from tests.helpers import (
     assert_same_rows,
     csv_records,
+    latest,
     part_files,
-    published,
     published_rows,
     run_sql,
     sql_of,
@@ -42,9 +42,9 @@ def test_reports_are_sorted_tables_and_dashboard_folders_until_a_rerun(spark, od
     for name, query in SORTED_REPORTS.items():
         assert_same_rows(spark.table(f"shop_{name}").collect(), run_sql(sql_of(query), odd_dir))
         assert_descending_with_nulls_last([row[1] for row in published_rows(spark, output, name)])
-    bands = csv_records(published(spark, output, "dashboard/prices"), "price_segment,product_count")
+    bands = csv_records(latest(output, "dashboard/prices"), "price_segment,product_count")
     assert {band: int(count) for band, count in bands} == dict(tuples(spark.table("shop_prices")))
-    assert part_files(published(spark, output, "dashboard/demand"))
+    assert part_files(latest(output, "dashboard/demand"))
 
     table(spark, "products", [{"asin": "P1", "stars": 4.0}]).createOrReplaceTempView("shop")
     publish_reports(spark, "shop", output)
