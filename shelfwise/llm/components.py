@@ -15,7 +15,7 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(
     work: Workspace, links: DataFrame, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
-    """For each ``node`` linked to another (``left``, ``right``), the least one in its ``component``.
+    """For each ``node`` of the links (``left``, ``right``), the least one in its ``component``.
 
     The graph is contracted step by step: every node takes the name of the neighbour, or itself,
     with the least hash, which shrinks even a long chain by a constant factor. All steps combine

@@ -147,7 +147,7 @@ def _with_pivots(work: Workspace, members: DataFrame, threshold: Fraction) -> Da
 
 
 def _tiles(work: Workspace, members: DataFrame) -> DataFrame:
-    """Each member once for every ``tile`` in which its chunk meets another, unless both are core."""
+    """Each member once per ``tile`` in which its chunk meets another, unless both are core."""
 
     def chunk_count(belongs: Column) -> Column:
         return F.ceil(F.sum(F.when(belongs, F.least("load", F.lit(1.0))).otherwise(0)))

@@ -9,7 +9,7 @@ TERMS = ("public-domain", "permissive", "copyleft", "non-commercial", "proprieta
 
 @dataclass(frozen=True)
 class Licence:
-    """A licence with its ``terms``, the ``names`` that notices call it by, and its own ``texts``."""
+    """A licence with its ``terms``, its ``names`` in notices, and its own ``texts``."""
 
     spdx_id: str
     terms: str
@@ -69,7 +69,7 @@ provided that the following conditions are met:
    conditions and the following disclaimer in the documentation and/or other materials provided
    with the distribution.
 """
-_BSD_NO_ENDORSEMENT = """\
+_BSD_CLAUSE_3 = """\
 3. Neither the name of the copyright holder nor the names of its contributors may be used to
    endorse or promote products derived from this software without specific prior written
    permission.
@@ -141,7 +141,7 @@ KNOWN_LICENCES = (
     Licence("0BSD", "permissive", texts=(_ISC_GRANT + _ISC_DISCLAIMER,)),
     Licence("ISC", "permissive", texts=(_ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER,)),
     Licence("BSD-2-Clause", "permissive", texts=(_BSD_GRANT + _BSD_DISCLAIMER,)),
-    Licence("BSD-3-Clause", "permissive", (), (_BSD_GRANT + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,)),
+    Licence("BSD-3-Clause", "permissive", texts=(_BSD_GRANT + _BSD_CLAUSE_3 + _BSD_DISCLAIMER,)),
     Licence(
         "Apache-2.0",
         "permissive",

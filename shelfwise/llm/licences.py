@@ -60,7 +60,7 @@ _CANDIDATES = "id_key long, text_key long, first_line long, last_line long, dige
 
 
 def scan_licences(documents: DataFrame, known: Sequence[Licence] = KNOWN_LICENCES) -> DataFrame:
-    """Per row: ``doc_id``, the SPDX ids of its ``licences``, their strictest ``terms``, ``matches``.
+    """Per row: ``doc_id``, its ``licences`` as SPDX ids, the strictest ``terms``, ``matches``.
 
     A match has ``spdx_id``, ``first_line`` and ``last_line`` from 1, and the SHA-256 ``digest`` of
     its canonical text. It is the whole document or any run of whole lines in it, such as a header
@@ -76,7 +76,8 @@ def scan_licences(documents: DataFrame, known: Sequence[Licence] = KNOWN_LICENCE
     texts = ids_and_texts(documents).select("*", *row_key())
     with Workspace(spark) as work:
         candidates = work.store(map_blocks(texts, outline.candidates, _CANDIDATES))
-        matched = attach(candidates, work.store(spark.createDataFrame(digests)), ["digest"], "inner")
+        catalogue = work.store(spark.createDataFrame(digests))
+        matched = attach(candidates, catalogue, ["digest"], "inner")
         match = F.struct("first_line", "last_line", "spdx_id", "digest")
         by_document = matched.groupBy(*ROW_KEY).agg(
             F.sort_array(F.collect_set(match)).alias("matches"), F.max("terms").alias("terms")

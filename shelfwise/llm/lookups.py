@@ -25,22 +25,28 @@ def row_key() -> list[Column]:
     return [id_key.alias("id_key"), F.xxhash64(text_or_empty()).alias("text_key")]
 
 
-def attach(
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a stored ``lookup`` with an inner, left, semi or anti join.
+
+    The lookup is measured, and broadcast if it is within the session's ``BROADCAST_SETTING``.
+    Otherwise this is a ``salted_join``.
+    """
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``lookup`` with an inner, left, semi or anti join.
+    """Shuffle both sides, spreading every key with over ``rows_per_salt`` rows over several tasks.
 
-    The lookup is measured, and broadcast if it is within the session's ``BROADCAST_SETTING``.
-    Otherwise both sides are shuffled, and every key with more than ``rows_per_salt`` rows is
-    spread over several tasks, each of which gets a copy of its lookup row.
+    Each of these gets a copy of the key's lookup row.
     """
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     hot = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *keys).limit(_MAX_SALTED_KEYS)
     salts = F.coalesce("_salts", F.lit(1))

@@ -62,8 +62,8 @@ def near_duplicate_groups(
         similar = verified_links(work, _sets(candidates, shingle_words), threshold, chunk_sets)
 
         copied = distinct.where(F.col("copies") > 1).select("digest", F.col("node").alias("left"))
-        equal = attach(linkable.selectExpr("digest", "doc_id AS right"), copied, ["digest"], "inner")
-        components = connected_components(work, similar.unionByName(equal.drop("digest")))
+        equal = attach(linkable, copied, ["digest"], "inner").selectExpr("left", "doc_id AS right")
+        components = connected_components(work, similar.unionByName(equal))
 
         sizes = signed.select("doc_id", "n_shingles")
         grouped = attach(sizes, components.toDF("doc_id", "component_id"), ["doc_id"])

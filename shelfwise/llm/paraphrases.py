@@ -54,8 +54,8 @@ class Item:
         else:
             return None
         weights = self.weights[list(self.terms)]
-        shared_weight = weights[np.isin(self.terms, stretch)].sum()
-        return (kind, share) if shared_weight >= self.rules.min_weight_share * weights.sum() else None
+        weight_share = weights[np.isin(self.terms, stretch)].sum() / weights.sum()
+        return (kind, share) if weight_share >= self.rules.min_weight_share else None
 
     @cached_property
     def _places(self) -> dict[int, int]:

@@ -25,7 +25,7 @@ SLOTS = _FIRST_BIN + _STATISTICS * _BINS
 
 
 def metadata_slots(documents: DataFrame, columns: Sequence[str]) -> Column:
-    """One slot per column: for its value, or its power of two if it is a number. Null is a value."""
+    """One slot per column: for its value, null included, or its power of two if it is a number."""
     width = _METADATA_SLOTS // max(len(columns), 1)
     slots = []
     for number, name in enumerate(columns):
@@ -49,7 +49,8 @@ def features_of(texts: pa.Array, metadata: pa.Array) -> SparseRows:
     bins = np.minimum(statistics * _BINS, _BINS - 1).astype(np.int64)
     bin_slots = _FIRST_BIN + _BINS * np.arange(_STATISTICS) + bins
     fixed_slots = np.tile(np.arange(_INTERCEPT, _FIRST_BIN), (len(texts), 1))
-    other_slots = np.hstack([fixed_slots, bin_slots, values_of(metadata)[0].reshape(len(texts), -1)])
+    given_slots = values_of(metadata)[0].reshape(len(texts), -1)
+    other_slots = np.hstack([fixed_slots, bin_slots, given_slots])
     other_values = np.ones(other_slots.shape)
     other_values[:, 1 : _STATISTICS + 1] = statistics
 

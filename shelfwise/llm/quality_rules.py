@@ -87,7 +87,8 @@ def apply_quality_rules(
         "base_failed": (words < rules.min_words) | repetitive,
         "depleted": 100 * F.col("n_words_removed") > rules.max_removed_percent * words,
     }
-    return stripped.withColumns(verdicts).withColumn("kept", F.expr("NOT (base_failed OR depleted)"))
+    kept = ~F.col("base_failed") & ~F.col("depleted")
+    return stripped.withColumns(verdicts).withColumn("kept", kept)
 
 
 def _boilerplate(pages: DataFrame, rules: QualityRules) -> DataFrame:

@@ -81,7 +81,7 @@ def with_reach(spans: Column, body: Callable[[Column, Column, Column], Column])
 
 
 def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
-    """The text with ``label(span)`` for each of the sorted spans; overlapping ones get one label."""
+    """The text with ``label(span)`` for each of the sorted spans; overlapping ones share one."""
 
     def replaced(wide: Column) -> Column:
         # In UTF-32 a position is found at once. The mark keeps a leading U+FEFF from being dropped.

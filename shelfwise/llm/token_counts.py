@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import item_sums
-from shelfwise.llm.blocks import balanced_ranges, ids_and_texts, ship_library
+from shelfwise.llm.blocks import balanced_ranges, ids_and_texts
 from shelfwise.llm.vocabulary import Tokenizer, Vocabulary, tokenizer_for
+from shelfwise.sources.shipping import ship_library
 
 
 def count_tokens(
