@@ -10,15 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import list_array, values_of
-from shelfwise.llm.blocks import map_blocks, text_or_empty
+from shelfwise.llm.blocks import BLOCK_BYTES, balanced_ranges, map_blocks, text_or_empty
 from shelfwise.llm.factorisation import FactorisationMachine, SparseRows
-from shelfwise.llm.lookups import ROW_KEY, attach, attach_to_documents, row_key
+from shelfwise.llm.lookups import attach
 from shelfwise.llm.quality_features import SLOTS, features_of, metadata_slots
-from shelfwise.llm.staging import Workspace, stored
+from shelfwise.llm.staging import Workspace
+from shelfwise.sources.shipping import ship_library
 
 THRESHOLD = 0.5
 
@@ -37,28 +39,28 @@ class QualityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``score`` from 0 to 1, and ``predicted``, 1 from ``THRESHOLD`` on.
 
-        A null text is scored as an empty one, and null metadata is a value of its own. Ids play no
-        part and may be null or repeated. Other columns are ignored, an empty table gives no rows,
-        and nothing is shuffled.
+        A null text is scored as an empty one, a long one on all of its words, and null metadata is
+        a value of its own. Ids play no part and may be null or repeated. Other columns are ignored,
+        an empty table gives no rows, and nothing is shuffled.
         """
-        scores = self._scores(documents, F.col("doc_id").cast("long"))
+        scores = documents.select(F.col("doc_id").cast("long"), self._score(documents))
         return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
     def keep_accepted(self, documents: DataFrame) -> DataFrame:
         """The rows that score at least ``THRESHOLD``, with all their columns."""
-        low = self._scores(documents, *row_key()).where(F.col("score") < THRESHOLD)
-        rejected = stored(low.select(*ROW_KEY).distinct())
-        return attach_to_documents(documents, rejected, "left_anti").select("document.*")
+        return documents.where(self._score(documents) >= THRESHOLD)
 
-    def _scores(self, documents: DataFrame, *keys: Column) -> DataFrame:
-        inputs = _inputs(documents, self.metadata, *keys)
-        names = inputs.columns[: len(keys)]
+    def _score(self, documents: DataFrame) -> Column:
+        @F.arrow_udf("double")
+        def quality(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+            scores = np.zeros(len(texts))
+            for first, last in balanced_ranges(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+                rows = features_of(texts[first:last], metadata[first:last])
+                scores[first:last] = self.machine.probabilities(rows)
+            return pa.array(scores)
 
-        def score(block: pa.RecordBatch) -> dict:
-            scores = self.machine.probabilities(features_of(block["text"], block["metadata"]))
-            return {name: block[name] for name in names} | {"score": scores}
-
-        return map_blocks(inputs, score, "".join(f"{n} long, " for n in names) + "score double")
+        ship_library(documents.sparkSession)
+        return quality(text_or_empty(), metadata_slots(documents, self.metadata)).alias("score")
 
 
 def fit_quality_model(
@@ -91,11 +93,6 @@ def fit_quality_model(
     return QualityModel(machine, tuple(metadata))
 
 
-def _inputs(documents: DataFrame, metadata: Sequence[str], *keys: Column) -> DataFrame:
-    slots = metadata_slots(documents, metadata).alias("metadata")
-    return documents.select(*keys, text_or_empty().alias("text"), slots)
-
-
 def _examples(
     work: Workspace,
     documents: DataFrame,
@@ -118,7 +115,9 @@ def _examples(
     means = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = means.join(documents.select(doc_id).distinct(), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
-    labelled = attach(_inputs(documents, metadata, doc_id), work.store(drawn), ["doc_id"], "inner")
+    slots = metadata_slots(documents, metadata).alias("metadata")
+    inputs = documents.select(doc_id, text_or_empty().alias("text"), slots)
+    labelled = attach(inputs, work.store(drawn), ["doc_id"], "inner")
     schema = "doc_id long, label double, slots array<int>, values array<float>"
     by_id = map_blocks(labelled, describe, schema).groupBy("doc_id", "label")
     one_each = by_id.agg(F.min(F.struct("slots", "values")).alias("row"))
