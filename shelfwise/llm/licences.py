@@ -67,9 +67,10 @@ def scan_licences(documents: DataFrame, known: Sequence[Licence] = KNOWN_LICENCE
     or a closing notice. Only runs with the length and the outer words of some known wording are
     hashed, which loses none, and the digests are joined with those of the ``known`` licences.
 
-    A document without a match, as with a null or empty text, has empty lists and null terms. Rows
-    with a null id and repeated rows get their result like any other, other columns are ignored,
-    and an empty table gives no rows.
+    A document without a match, as with a null or empty text, has empty lists and null terms. A long
+    text is searched whole. Of two licences with the same wording, the later in ``known`` is named.
+    Rows with a null id and repeated rows get their result like any other, other columns are
+    ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     digests, outline = _catalogue(tuple(known))

@@ -41,10 +41,10 @@ def near_duplicate_groups(
     one is missed with ``minhash.miss_probability``, by default 3 in a million at 0.8 and 7 in a
     billion at 0.85. A task compares about ``2 * chunk_sets`` sets at a time.
 
-    A null, empty or blank text has no shingles and no links. Rows that share an id are versions of
-    one document: each has its own ``n_shingles``, and the links of all count. A row with a null id
-    is linked with nothing, has a null component and is kept. Other columns are ignored, and an
-    empty table gives no rows.
+    A null, empty or blank text has no shingles and no links, and a long one has all of its own.
+    Rows that share an id are versions of one document: each has its own ``n_shingles``, and the
+    links of all count. A row with a null id is linked with nothing, has a null component and is
+    kept. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")

@@ -56,7 +56,8 @@ def find_personal_data(
     A discovered identifier gets a span of the kind ``DISCOVERED`` wherever it stands, in any case,
     unless it overlaps a span of the rules. Those always stay.
 
-    A null or empty text has no spans. Rows with a null id and repeated rows are searched like any
+    A null or empty text has no spans, and a long one is searched whole. Spans with the same start
+    are in the order of the rules. Rows with a null id and repeated rows are searched like any
     other, but repeats add no evidence. Other columns are ignored, and an empty table gives no rows.
     """
     texts = ids_and_texts(documents).select("*", *row_key(), cues(F.col("text")).alias("cues"))

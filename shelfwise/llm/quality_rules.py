@@ -69,8 +69,8 @@ def apply_quality_rules(
 
     Equal texts of a host count as one document, so copies and repeated rows do not make each other
     boilerplate, and all get the same result. Null hosts are one host. A null or empty text has no
-    words and fails the basic rules. Ids play no part and may be null, other columns are ignored,
-    and an empty table gives no rows.
+    words and fails the basic rules, while a long one is counted whole. Ids play no part and may be
+    null, other columns are ignored, and an empty table gives no rows.
     """
     pages = documents.select(
         F.col("doc_id").cast("long"),

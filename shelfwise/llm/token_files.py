@@ -14,7 +14,8 @@ and a frame is::
     the control bytes, then the data bytes
 
 Every task attempt writes shards under new names, and the manifest comes last and lists only those
-of attempts that succeeded. So a lost executor leaves at most files that no reader opens.
+of attempts that succeeded. So a lost executor leaves at most files that no reader opens. The folder
+must be on a file system that both Spark and PyArrow can reach.
 """
 
 import struct
