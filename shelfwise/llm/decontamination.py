@@ -32,7 +32,7 @@ def find_leaks(
     benchmark: DataFrame,
     rules: LeakRules = DEFAULT_RULES,
     rank: int = 128,
-    min_cosine: float = 0.35,
+    min_cosine: float = 0.3,
     benchmark_bytes: int = 2**20,
     seed: int = 0,
 ) -> DataFrame:

@@ -87,8 +87,12 @@ def build_index(
 
     sketch = _sum_over_corpus(corpus, vocabulary, there_and_back, probes.shape)
     sketch += query_weight * sum(map(there_and_back, query_passages))
-    basis = right_singular_vectors(idf[:, None] * sketch, probes)[:, :rank]
+    axes, strengths = singular_vectors_and_values(idf[:, None] * sketch, probes)
 
+    # Axes stronger than a single query could make them stand for what most passages have in
+    # common, such as their language. They are damped, or all these passages would seem alike.
+    one_query = np.sqrt(query_weight * (in_queries[:-1] @ idf**2) / (len(queries.offsets) - 1))
+    basis = (axes / np.sqrt(np.maximum(strengths / one_query, 1)))[:, :rank]
     term_vectors = (idf[:, None] * basis).astype(np.float32, order="C")
     vectors = np.concatenate([passages.times(term_vectors) for passages in query_passages])
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(np.float32).eps)
@@ -102,13 +106,15 @@ def build_index(
     )
 
 
-def right_singular_vectors(sketch: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    """Those of a matrix ``A``, strongest first, from ``sketch = A.T @ A @ probes``."""
+def singular_vectors_and_values(
+    sketch: np.ndarray, probes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The right ones of a matrix ``A``, strongest first, from ``sketch = A.T @ A @ probes``."""
     core = probes.T @ sketch
     strengths, axes = np.linalg.eigh((core + core.T) / 2)
     real = strengths > strengths[-1] * 1e-6
     factor = sketch @ (axes[:, real] / np.sqrt(strengths[real]))
-    return np.linalg.svd(factor, full_matrices=False).U
+    return np.linalg.svd(factor, full_matrices=False)[:2]
 
 
 def _sum_over_corpus(
