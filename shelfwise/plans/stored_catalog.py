@@ -23,7 +23,7 @@ class StoredCatalog:
 
     A product is 'unchanged' since the catalogue was created, 'updated' since then, or was
     'inserted' later. A merge reads only the stored ids and times, and writes only the listings
-    that win. It is published in one step, and repeating it changes nothing.
+    that win. It is published in one step, and repeating it publishes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -48,22 +48,36 @@ class StoredCatalog:
 
     def merge(self, updates: DataFrame) -> None:
         """Let each product's newest update replace its listing, unless that is newer still."""
-        self._quarantine.add(updates.where(~is_placeable()).distinct())
+        self._set_aside(updates.where(~is_placeable()))
         stored = self._table.read().select("asin", *RECENCY, "change_kind")
         kind = F.when(F.col("old.change_kind") != "inserted", "updated").otherwise("inserted")
         with staged(newest_listings(updates.select(*PRODUCTS, *RECENCY))) as newest:
             winners = superseding_listings(newest, stored).withColumn("change_kind", kind)
-            self._table.add(winners.select(*_COLUMNS))
+            with staged(winners.select(*_COLUMNS)) as changes:
+                _add_if_any(self._table, changes)
 
     def append_new(self, updates: DataFrame) -> DataFrame:
         """Add the first received listing of every unknown product, and return those listings."""
         identified = updates.where(F.col("asin").isNotNull())
         first = keep_first(identified, F.struct("received_at", "update_id"))
         added = checkpoint(first.join(self._table.read().select("asin"), "asin", "left_anti"))
-        self._quarantine.add(updates.where(F.col("asin").isNull()).distinct())
-        self._table.add(added.withColumn("change_kind", F.lit("inserted")).select(*_COLUMNS))
+        self._set_aside(updates.where(F.col("asin").isNull()))
+        inserted = added.withColumn("change_kind", F.lit("inserted"))
+        _add_if_any(self._table, inserted.select(*_COLUMNS))
         return added.select(*PRODUCTS, "update_id")
 
     def quarantine(self) -> DataFrame:
         """Every update that a ``merge`` or ``append_new`` could not use, once."""
         return self._quarantine.read()
+
+    def _set_aside(self, updates: DataFrame) -> None:
+        if self._quarantine.output.latest() is None:
+            self._quarantine.add(updates.distinct())
+        else:
+            unseen = updates.distinct().join(self.quarantine(), "update_id", "left_anti")
+            _add_if_any(self._quarantine, checkpoint(unseen))
+
+
+def _add_if_any(table: KeyedTable, rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        table.add(rows)

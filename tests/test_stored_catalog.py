@@ -60,6 +60,14 @@ def test_late_and_repeated_merges(products, portions, odd_dir, output):
     assert sorted(row.update_id for row in catalog.quarantine().collect()) == sorted(unusable)
 
 
+def test_a_repeated_merge_publishes_nothing(spark, products, portions, output):
+    catalog = StoredCatalog.create(products, output)
+    for _ in range(2):
+        catalog.merge(portions[-1])
+    versions = [Output(spark, f"{output}/{name}").current() for name in ("table", "quarantine")]
+    assert [version.number for version in versions] == [2, 1]
+
+
 def test_a_large_catalogue_is_never_shuffled_whole(
     spark, products, portions, odd_dir, output, monkeypatch, capsys
 ):
