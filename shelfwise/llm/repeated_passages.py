@@ -42,7 +42,7 @@ from shelfwise.llm.blocks import (
     map_blocks,
     whole_groups,
 )
-from shelfwise.llm.lookups import ROW_KEY, attach, row_key
+from shelfwise.llm.lookups import ROW_KEY, attach, row_key, salted_join
 from shelfwise.llm.staging import Workspace, stored
 from shelfwise.llm.suffix_buckets import bucket_pointers
 from shelfwise.llm.words import Spans
@@ -81,13 +81,14 @@ def remove_repeated_passages(
     with Workspace(documents.sparkSession) as work:
         settled = work.store(_runs_with_lone_anchor(texts, window, gram))
         cut = partial(_cut_unsettled, window=window, gram=gram)
-        segments = map_batches(attach(texts, settled, ROW_KEY), cut, _SEGMENTS)
+        segments = map_batches(salted_join(texts, settled, ROW_KEY), cut, _SEGMENTS)
         grouped = _in_small_groups(work, segments, window, gram, max_group)
         by_anchor = grouped.repartition("anchor").sortWithinPartitions("anchor")
         runs = map_batches(by_anchor, partial(_unique_runs, window=window), f"{_OWNER}, run long")
         both = settled.unionByName(runs.select(*ROW_KEY, F.array("run").alias("runs")))
         unique = stored(both.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("runs")).alias("runs")))
-    return map_blocks(attach(texts, unique, ROW_KEY), partial(_remove, window=window), _RESULT)
+    judged = salted_join(texts, unique, ROW_KEY)
+    return map_blocks(judged, partial(_remove, window=window), _RESULT)
 
 
 def _runs_with_lone_anchor(texts: DataFrame, window: int, gram: int) -> DataFrame:
