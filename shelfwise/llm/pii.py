@@ -1,8 +1,8 @@
 """Finding and redacting personal data, with Spark's built-in functions alone.
 
-Rules find e-mail addresses, IP addresses, card numbers and international phone numbers. These seed
-a search for identifiers that no rule knows but that the corpus introduces in the same words, such
-as a local phone number after "call me on".
+Rules find e-mail addresses, IP addresses, card numbers and international phone numbers. These, and
+values behind a label such as "password:", seed a search for identifiers that no rule knows but that
+the corpus introduces in the same words, such as a local phone number after "call me on".
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from shelfwise.llm.blocks import ids_and_texts
 from shelfwise.llm.lookups import ROW_KEY, attach, attach_to_documents, row_key
 from shelfwise.llm.pii_bootstrap import Bootstrap, score_graph
-from shelfwise.llm.pii_rules import cues, identifier_candidates, labelled, rule_spans
+from shelfwise.llm.pii_rules import (
+    cues,
+    identifier_candidates,
+    is_declared_private,
+    labelled,
+    rule_spans,
+)
 from shelfwise.llm.spans import let, replace_spans, with_reach
 from shelfwise.llm.staging import Workspace, stored
 
@@ -73,7 +79,7 @@ def find_personal_data(
         mentions = work.store(_mentions(scanned))
         patterns, known = score_graph(work, mentions, bootstrap)
 
-        unruled = mentions.where(~F.col("is_seed")).select(*ROW_KEY, "identifier", "span")
+        unruled = mentions.where(~F.col("is_ruled")).select(*ROW_KEY, "identifier", "span")
         discovered = attach(unruled, known, ["identifier"], "left_semi").groupBy(*ROW_KEY)
         added = work.store(discovered.agg(F.collect_set("span").alias("added")))
         joined = attach(scanned.drop("candidates"), added, ROW_KEY)
@@ -84,7 +90,7 @@ def find_personal_data(
 
 
 def _mentions(scanned: DataFrame) -> DataFrame:
-    """A row for each candidate; it ``is_seed`` if it overlaps a span of the rules."""
+    """A row for each candidate; it ``is_ruled`` if it overlaps a span of the rules."""
 
     def as_candidate(span: Column) -> Column:
         texts = [F.lit(None).cast("string").alias(name) for name in ("value", "before", "after")]
@@ -94,7 +100,7 @@ def _mentions(scanned: DataFrame) -> DataFrame:
     def judged(spans: Column) -> Column:
         def judge(span: Column, index: Column, reach: Column) -> Column:
             next_start = F.coalesce(F.get(spans, index + 1)["start"], span["end"])
-            return span.withField("is_seed", (reach > span["start"]) | (next_start < span["end"]))
+            return span.withField("is_ruled", (reach > span["start"]) | (next_start < span["end"]))
 
         return with_reach(spans, judge)
 
@@ -108,7 +114,8 @@ def _mentions(scanned: DataFrame) -> DataFrame:
         labelled(mention, F.lit(DISCOVERED)).alias("span"),
         "mention.before",
         "mention.after",
-        "mention.is_seed",
+        "mention.is_ruled",
+        (mention["is_ruled"] | is_declared_private(mention["before"])).alias("is_seed"),
     )
 
 

@@ -26,6 +26,10 @@ _NUMBER = rf"\+?{_GROUP}(?:[ .-]?{_GROUP}){{0,7}}+(?![\p{{L}}_@]|[.+/-][\p{{L}}0
 _CODE = r"(?=[\p{L}.+/-]*+[0-9@_])@?[\p{L}0-9_]++(?:[.@+/-][\p{L}0-9_]++)*+"
 _IDENTIFIER = rf"(?<![\p{{L}}0-9_@.+/-])(?:{_NUMBER}|{_CODE})"
 
+# Labels that declare the value behind their colon or equals sign to be private.
+_LABELS = ("api[ _-]?key", "iban", "passport", "password", "secret", "ssn", "token")
+_DECLARATION = rf"""(?i)(?<!\p{{L}})(?:{"|".join(_LABELS)})["']?\s*[:=]\s*["']?\z"""
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -101,6 +105,11 @@ def identifier_candidates(text: Column, text_cues: Column) -> Column:
     return F.when(text_cues != "", long_enough).otherwise(F.array())
 
 
+def is_declared_private(before: Column) -> Column:
+    """Whether the text before a candidate names it a secret or an identity number."""
+    return before.rlike(_DECLARATION)
+
+
 def labelled(span: Column, kind: Column) -> Column:
     """A span of personal data: ``start``, ``end`` and ``kind``."""
     return F.struct(span["start"].alias("start"), span["end"].alias("end"), kind.alias("kind"))

@@ -40,17 +40,19 @@ def matches(text: Column, pattern: str) -> Column:
     """The leftmost, non-overlapping matches of a pattern that matches no empty string.
 
     Each is a span with its ``value`` and up to ``CONTEXT_CHARS`` of the text ``before`` and
-    ``after`` it, as far as the neighbouring matches.
+    ``after`` it, but nothing beyond the neighbouring matches.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
         def span(value: Column, i: Column, end: Column) -> Column:
+            before = F.concat_ws("", F.get(values, i - 1), F.get(gaps, i))
+            after = F.concat_ws("", F.get(gaps, i + 1), F.get(values, i + 1))
             return F.struct(
                 (end - F.length(value)).alias("start"),
                 end.alias("end"),
                 value.alias("value"),
-                F.substring(F.get(gaps, i), -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                F.substring(F.get(gaps, i + 1), 1, CONTEXT_CHARS).alias("after"),
+                F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
+                F.substring(after, 1, CONTEXT_CHARS).alias("after"),
             )
 
         advances = F.transform(values, lambda value, i: F.length(F.get(gaps, i)) + F.length(value))

@@ -99,6 +99,11 @@ def test_one_iteration_takes_one_step(spark, leaflets):
     assert dict(tuples(found.patterns))["me on {}"] == pytest.approx(60 / 73)
 
 
+def test_a_declared_secret_is_found_wherever_it_stands(spark):
+    texts = ['API_TOKEN = "made4up5secret"', "I typed made4up5secret.", "a token of 2031-04-05"]
+    assert discovered(find_personal_data(documents(spark, texts)), texts) == ["made4up5secret"] * 2
+
+
 def test_redaction_keeps_everything_else(spark):
     texts = ["\ufeff😀 a@b.example,\ufeff10.0.0.1", "+1 555 010 0199 é", "1.1.1.1@a.b!", "none"]
     table = documents(spark, texts)
