@@ -19,7 +19,9 @@ def ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.drop("title", "category_name", "is_best_seller")
 
 
-ML_DATASET_SQL = f"SELECT * EXCLUDE (is_best_seller) FROM {sql.EXAMPLES} WHERE label IS NOT NULL"
+ML_DATASET_SQL = f"""
+    SELECT asin, stars, reviews, price, list_price, bought_in_last_month, discount_percent, label
+    FROM {sql.EXAMPLES} WHERE label IS NOT NULL"""
 
 
 def bestseller_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from shelfwise.plans.cleaning import read_scrape
 from shelfwise.sources import files, scratch, tables
 from shelfwise.sources.schemas import EXPORT_COLUMNS, EXPORT_HEADER, SCRAPE_HEADER, column_name
 from tests.helpers import frame, part_files, tuples
@@ -46,11 +47,11 @@ def test_scrape_files_are_ordered_by_name_then_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         f'{SCRAPE_HEADER}\nP1,"two\nlines, 3""",,,1,1,1,1,c,1,7\n\n  \nError 503\nP3{"," * 11}\n'
     )
-    records = files.read_scrape_files(spark, str(tmp_path)).orderBy("record_id")
+    records = read_scrape(spark, str(tmp_path)).orderBy("record_id")
     assert tuples(records.select("asin", "title", "bought_in_last_month", "rejected_text")) == [
         ("P1", 'two\nlines, 3"', "7", None),
-        ("Error 503", None, None, "Error 503"),
-        ("P3", None, None, "P3" + "," * 11),
+        (None, None, None, "Error 503"),
+        (None, None, None, "P3" + "," * 11),
         ("P4", "t", "7", None),
     ]
 
