@@ -49,9 +49,14 @@ def to_whole_number(text: Column | str) -> Column:
     return F.when(is_exact, value.try_cast("bigint")).otherwise(large)
 
 
+def wide_sum(value: Column | str) -> Column:
+    """The exact sum of whole numbers as a decimal, which cannot overflow on the way."""
+    return F.sum(as_column(value).cast("decimal(38,0)"))
+
+
 def whole_sum(value: Column | str) -> Column:
-    """The exact sum of whole numbers, in whatever order; null if it does not fit into 64 bits."""
-    return F.sum(as_column(value).cast("decimal(28,0)")).try_cast("bigint")
+    """The exact sum of whole numbers; null if it does not fit into 64 bits."""
+    return wide_sum(value).try_cast("bigint")
 
 
 def to_integer(text: Column | str, data_type: str = "bigint") -> Column:

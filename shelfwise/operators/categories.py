@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import products as rules
-from shelfwise.functions.numbers import whole_sum
+from shelfwise.functions.numbers import whole_sum, wide_sum
 from shelfwise.operators.cleaning import derive_features
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.ordering import middle_values, top_rows, with_places
-from shelfwise.sources.scratch import checkpoint
 
 # Stored and recomputed values agree within this share of the latter, or of 1 if that is more.
 MISMATCH_TOLERANCE = 1e-6
@@ -101,9 +100,9 @@ def distinct_categories(rows: DataFrame) -> DataFrame:
 
 def category_scorecard(products: DataFrame) -> DataFrame:
     """Size, selections, rating, price, reviews and share of demand per category."""
-    measures = checkpoint(category_measures(products).drop("avg_popularity", "avg_price_diff"))
+    measures = category_measures(products)
     medians = middle_values(products, ["category_name"], "price")
-    all_units = measures.agg(whole_sum("total_units")).scalar()
+    all_units = products.agg(wide_sum("bought_in_last_month").cast("double")).scalar()
     return join_null_safe(measures, medians, ["category_name"], "left").select(
         "category_name",
         "product_count",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import products as rules
-from shelfwise.functions.numbers import round_to_cents
+from shelfwise.functions.numbers import round_to_cents, whole_sum, wide_sum
 from shelfwise.operators.joins import join_lookup
 from shelfwise.operators.ordering import top_rows_per_group, with_places, with_running_totals
 
@@ -28,12 +28,13 @@ def price_band_totals(products: DataFrame) -> DataFrame:
     cells = products.groupBy("category_name", rules.price_segment().alias("price_segment")).agg(
         F.count("*").alias("product_count"),
         F.count_if(rules.is_bestseller()).alias("bestseller_count"),
-        F.sum("bought_in_last_month").alias("total_units"),
+        wide_sum("bought_in_last_month").alias("total_units"),
     )
     level = F.get(F.lit(["cell", "category", "band", "all"]), F.grouping_id().cast("int"))
     totals = cells.cube("category_name", "price_segment").agg(
         level.alias("group_level"),
-        *[F.sum(name).alias(name) for name in ("product_count", "bestseller_count", "total_units")],
+        *[F.sum(name).alias(name) for name in ("product_count", "bestseller_count")],
+        whole_sum("total_units").alias("total_units"),
     )
     return totals.select("group_level", *cells.columns)
 
