@@ -7,16 +7,20 @@ All stages take null and very long texts, null and repeated ids and empty tables
 describe. All but the last return the columns they are given, whatever these are called.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import drop_contaminated, find_leaks
 from shelfwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from shelfwise.llm.packing import pack_pieces
+from shelfwise.llm.packing import assemble_sequences, pack_pieces
 from shelfwise.llm.pii import find_personal_data
 from shelfwise.llm.queries import SEQUENCE_TOKENS, quality_model, training_pieces
 from shelfwise.llm.staging import Workspace, stored
 from shelfwise.llm.tables import read_corpus_table, read_documents
+from shelfwise.session import build_session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir))
         return stored(last_stage(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training sequences, and write them as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
