@@ -85,8 +85,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _recompute(spark: SparkSession, args: Namespace) -> None:
     """Report, per category, where an export's derived columns differ from recomputed ones."""
-    read_export_files(spark, args.export, EXPORT_COLUMNS).createOrReplaceTempView(args.table)
-    publish_stored_feature_report(spark, args.table, args.output).show()
+    read_export_files(spark, args.export, EXPORT_COLUMNS).createOrReplaceTempView("checked_export")
+    publish_stored_feature_report(spark, "checked_export", args.output).show()
 
 
 def _demand(spark: SparkSession, args: Namespace) -> None:
@@ -186,7 +186,7 @@ def build_parser() -> ArgumentParser:
     check = add("check", _check, "scrape", "output", "--format")
     check.add_argument("--strict", action="store_true", help="fail on any violation")
     add("load", _load, "export", "output", "--table")
-    add("recompute", _recompute, "export", "output", "--table")
+    add("recompute", _recompute, "export", "output")
     add("demand", _demand, "export", "output")
     add("explore", _explore, "export", "output")
     add("assess", _assess, "export", "output")
