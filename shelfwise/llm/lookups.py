@@ -1,6 +1,7 @@
 """Joins to a table with one row per key, where a single key may hold most of the other side."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ ROW_KEY = ("id_key", "text_key")
 
 _MAX_SALTED_KEYS = 100_000
 
+# A sieve row holds 64 bits, of which each key sets three. With 4 keys to a row it lets one other
+# key in a hundred through, and with 32 almost every second.
+_SIEVE_ROW_BYTES = 24
+_SIEVE_BITS_PER_KEY = 3
+_MIN_KEYS_PER_SIEVE_ROW, _MAX_KEYS_PER_SIEVE_ROW = 4, 32
+
 
 def row_key() -> list[Column]:
     """The columns of ``ROW_KEY`` for a table of documents; neither is ever null."""
@@ -29,11 +36,41 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     """Join ``rows`` to a stored ``lookup`` with an inner, left, semi or anti join.
 
     The lookup is measured, and broadcast if it is within the session's ``BROADCAST_SETTING``.
-    Otherwise this is a ``salted_join``.
+    Otherwise this is a ``sieved_join`` if a sieve within that limit can hold back at least half of
+    the rows without a partner, and else a ``salted_join``. All three give the same rows.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    count, room = lookup.count(), _broadcast_limit(lookup) // _SIEVE_ROW_BYTES
+    if count > room * _MAX_KEYS_PER_SIEVE_ROW:
+        return salted_join(rows, lookup, keys, how)
+    return sieved_join(rows, lookup, keys, how, min(room, count // _MIN_KEYS_PER_SIEVE_ROW + 1))
+
+
+def sieved_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, sieve_rows: int
+) -> DataFrame:
+    """A ``salted_join`` that shuffles only the rows that may have a partner.
+
+    The sieve is a blocked Bloom filter of the lookup's keys (Putze et al., 2007), broadcast as a
+    table of at most ``sieve_rows``. It never holds back a key of the lookup. A left or anti join
+    takes the rows that it does hold back from a scan of their own.
+    """
+    digest = F.xxhash64(*[F.col(key).try_cast(lookup.schema[key].dataType) for key in keys])
+
+    def bit(number: int) -> Column:
+        place = F.shiftrightunsigned(digest, 58 - 6 * number).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    block = F.pmod(digest, sieve_rows)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), map(bit, range(_SIEVE_BITS_PER_KEY)))
+    sieve = F.broadcast(lookup.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    joined = salted_join(rows.join(sieve, passes, "left_semi"), lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(sieve, passes, "left_anti"), allowMissingColumns=True)
 
 
 def salted_join(
@@ -70,10 +107,15 @@ def attach_to_documents(documents: DataFrame, results: DataFrame, how: str = "le
     return attach(keyed, results, ROW_KEY, how)
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a stored table measures no more than the session's ``BROADCAST_SETTING``."""
+    limit = _broadcast_limit(lookup)
     size = lookup.count() * 8 * (len(lookup.columns) + 1)
     varying = [field.name for field in lookup.schema if not isinstance(field.dataType, NumericType)]
     if varying and 0 < size <= limit:
         size += lookup.agg(F.sum(F.octet_length(F.to_json(F.struct(*varying))))).first()[0]
     return size <= limit
+
+
+def _broadcast_limit(lookup: DataFrame) -> int:
+    return int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
