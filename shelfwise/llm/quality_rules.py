@@ -19,13 +19,11 @@ from shelfwise.llm.arrays import (
     item_sums,
     list_array,
     offsets_of,
-    owners_of,
     salted,
     span_indices,
-    values_of,
 )
 from shelfwise.llm.blocks import map_blocks, text_or_empty
-from shelfwise.llm.lookups import attach
+from shelfwise.llm.lookups import attach, fits_broadcast
 from shelfwise.llm.staging import Workspace, stored
 from shelfwise.llm.text_statistics import basic_counts
 from shelfwise.llm.words import bare_words, is_between, lines_of, spaced_words
@@ -78,8 +76,7 @@ def apply_quality_rules(
         F.xxhash64(host).alias("host"),
         F.xxhash64(text_or_empty()).alias("text_key"),
     )
-    marked = attach(pages, _boilerplate(pages, rules), _PAGE)
-    stripped = map_blocks(marked, _strip, _RESULT)
+    stripped = _without_boilerplate(pages, rules)
 
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -91,48 +88,69 @@ def apply_quality_rules(
     return stripped.withColumns(verdicts).withColumn("kept", kept)
 
 
-def _boilerplate(pages: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each page that has any, the hashes of its ``boilerplate`` lines."""
-    with Workspace(pages.sparkSession) as work:
+def _without_boilerplate(pages: DataFrame, rules: QualityRules) -> DataFrame:
+    """The stripped pages with their counts.
+
+    A host has no more boilerplate for having more pages, since a line must be on a share of them.
+    So unless there are very many hosts, all of it is broadcast and no text is shuffled. Otherwise
+    each page is joined with the list of its own.
+    """
+    spark = pages.sparkSession
+    with Workspace(spark) as work:
         hashed = map_blocks(pages, _distinct_lines, "host long, text_key long, lines array<long>")
         distinct = work.store(hashed.dropDuplicates(list(_PAGE)))
-        hosts = work.store(distinct.groupBy("host").agg(F.count("*").alias("host_documents")))
+        boilerplate = work.store(_frequent_lines(work, distinct, rules))
+        if fits_broadcast(boilerplate):
+            everywhere = spark.sparkContext.broadcast(np.sort(boilerplate.toArrow()["line"]))
+            return map_blocks(pages, lambda block: _strip(block, everywhere.value), _RESULT)
 
         lines = distinct.select(*_PAGE, F.explode("lines").alias("line"))
-        counted = lines.groupBy("host", "line").count()
-        repeated = work.store(counted.where(F.col("count") > rules.max_line_documents))
-        is_frequent = 100 * F.col("count") > rules.max_line_percent * F.col("host_documents")
-        frequent = attach(repeated, hosts, ["host"], "inner").where(is_frequent)
+        found = attach(lines, boilerplate, ["line"], "left_semi")
+        own = stored(found.groupBy(*_PAGE).agg(F.collect_list("line").alias("boilerplate")))
+
+    def strip_own(block: pa.RecordBatch) -> dict:
+        return _strip(block, np.sort(block["boilerplate"].flatten()))
+
+    return map_blocks(attach(pages, own, _PAGE), strip_own, _RESULT)
 
-        keys = ["host", "line"]
-        found = attach(lines, work.store(frequent.select(*keys)), keys, "left_semi")
-        return stored(found.groupBy(*_PAGE).agg(F.collect_list("line").alias("boilerplate")))
 
+def _frequent_lines(work: Workspace, pages: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each ``line`` that is among the ``lines`` of too many of its host's distinct pages."""
+    hosts = work.store(pages.groupBy("host").agg(F.count("*").alias("host_documents")))
+    counted = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
+    repeated = work.store(counted.where(F.col("count") > rules.max_line_documents))
+    is_frequent = 100 * F.col("count") > rules.max_line_percent * F.col("host_documents")
+    return attach(repeated, hosts, ["host"], "inner").where(is_frequent).select("line")
 
-def _normalised_line_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each non-empty line, its text's number and its hash, which is 0 if it has no word."""
-    data, bounds = bytes_of(pc.utf8_lower(texts))
+
+def _line_keys(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each non-empty line, its text's number and a hash of its host and normalised words.
+
+    The hash of a line without a word is 0.
+    """
+    data, bounds = bytes_of(pc.utf8_lower(block["text"]))
     folded = binary_array(np.where(is_between(data, "0", "9"), np.uint8(ord("0")), data), bounds)
     words, lines = bare_words(folded), lines_of(folded)
-    return lines.owners, hash_items(words.hashes, words.offsets_in(lines))
+    hashes = hash_items(words.hashes, words.offsets_in(lines))
+    keys = salted(hashes, block["host"].to_numpy()[lines.owners]).view(np.int64)
+    return lines.owners, np.where(hashes != 0, keys, 0)
 
 
 def _distinct_lines(block: pa.RecordBatch) -> dict:
-    owners, hashes = _normalised_line_hashes(block["text"])
-    firsts = np.sort(np.unique(salted(hashes, owners), return_index=True)[1])
-    firsts = firsts[hashes[firsts] != 0]
+    owners, keys = _line_keys(block)
+    firsts = np.sort(np.unique(salted(keys.view(np.uint64), owners), return_index=True)[1])
+    firsts = firsts[keys[firsts] != 0]
     offsets = np.searchsorted(owners[firsts], np.arange(len(block) + 1))
-    lines = list_array(hashes[firsts].view(np.int64), offsets)
-    return {name: block[name] for name in _PAGE} | {"lines": lines}
+    return {name: block[name] for name in _PAGE} | {"lines": list_array(keys[firsts], offsets)}
 
 
-def _strip(block: pa.RecordBatch) -> dict:
+def _strip(block: pa.RecordBatch, boilerplate: np.ndarray) -> dict:
+    """Count, and remove the lines whose keys are in the sorted ``boilerplate``."""
     texts = block["text"]
     data, bounds = bytes_of(texts)
     words, lines = spaced_words(texts), lines_of(texts)
-    owners, hashes = _normalised_line_hashes(texts)
-    listed, offsets = values_of(block["boilerplate"])
-    goes = np.isin(salted(hashes, owners), salted(listed.view(np.uint64), owners_of(offsets)))
+    owners, keys = _line_keys(block)
+    goes = np.searchsorted(boilerplate, keys, "right") > np.searchsorted(boilerplate, keys)
 
     with_line_feed = np.minimum(lines.lengths + 1, bounds[owners + 1] - lines.starts)
     rest = np.delete(data, span_indices(lines.starts[goes], with_line_feed[goes]))

@@ -10,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwise.llm import queries
+from shelfwise.llm.lookups import BROADCAST_SETTING
 from shelfwise.llm.quality_rules import QualityRules, apply_quality_rules
+from shelfwise.llm.staging import stored
 from shelfwise.llm.text_statistics import basic_counts
 from shelfwise.llm.words import lines_of, spaced_words
 from tests.helpers import assert_same_rows, tuples
@@ -48,8 +50,10 @@ def test_odd_rows(odd_documents):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_lines_go_only_on_the_host_that_repeats_them(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_lines_go_only_on_the_host_that_repeats_them(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("without_broadcasts")
     menus = ["Home | Été | Page 1", "home, été: page 2", "  HOME  ÉTÉ  PAGE 7\r", "Home Été Page 3"]
     notice, footer = " ".join(prose("notice", 60).split()), "Back to top"
     rows = [(n, f"{menu}\n{prose(n, 90)}\n---\n\n{notice}", None) for n, menu in enumerate(menus)]
@@ -73,6 +77,15 @@ def test_a_line_must_also_be_on_a_share_of_the_host(spark):
     assert sorted(row.doc_id for row in found.collect()) == [0, 1, 2, 3]
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_texts_stay_in_place_however_many_pages_have_the_boilerplate(spark):
+    spark.conf.set(BROADCAST_SETTING, "100")
+    pages = stored(documents(spark, [f"Back to top\n{prose(n)}" for n in range(200)]))
+    stripped = apply_quality_rules(pages)
+    assert [row.text for row in sorted(stripped.collect())] == [prose(n) for n in range(200)]
+    assert "Exchange" not in stripped._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table(no_documents):
     assert tuples(apply_quality_rules(no_documents)) == []
 
