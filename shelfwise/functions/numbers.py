@@ -49,9 +49,14 @@ def to_whole_number(text: Column | str) -> Column:
     return F.when(is_exact, value.try_cast("bigint")).otherwise(large)
 
 
+def widened(value: Column | str) -> Column:
+    """A whole number as a decimal, whose sums and differences cannot overflow."""
+    return as_column(value).cast("decimal(38,0)")
+
+
 def wide_sum(value: Column | str) -> Column:
-    """The exact sum of whole numbers as a decimal, which cannot overflow on the way."""
-    return F.sum(as_column(value).cast("decimal(38,0)"))
+    """The exact sum of whole numbers, as a decimal."""
+    return F.sum(widened(value))
 
 
 def whole_sum(value: Column | str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.csv_fields import field_text, split_fields
-from shelfwise.functions.numbers import or_zero, to_whole_number, whole_sum
+from shelfwise.functions.numbers import or_zero, to_whole_number, whole_sum, widened
 from shelfwise.functions.text import strip
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.ordering import with_running_totals
@@ -63,16 +63,19 @@ def reconcile_demand(lines: DataFrame) -> DataFrame:
 
 
 def demand_ranking(products: DataFrame) -> DataFrame:
-    """All selling products from the strongest down, with the running share of all units."""
+    """All selling products from the strongest down, with the running share of all units.
+
+    ``running_units`` is null once it no longer fits into 64 bits; the share is still given.
+    """
     units = F.col("bought_in_last_month")
     selling = products.where(units > 0).select("asin", units)
     ranked = with_running_totals(
-        selling, [], [units.desc(), "asin"], products=F.lit(1), units=units
+        selling, [], [units.desc(), "asin"], products=F.lit(1), units=widened(units)
     )
     running_units = F.col("units_before") + units
     return ranked.select(
         *selling.columns,
         (F.col("products_before") + 1).alias("place"),
-        running_units.alias("running_units"),
-        (running_units / F.col("units_total")).alias("running_share"),
+        running_units.try_cast("bigint").alias("running_units"),
+        (running_units.cast("double") / F.col("units_total")).alias("running_share"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import products as rules
-from shelfwise.functions.numbers import or_zero
+from shelfwise.functions.numbers import or_zero, whole_sum, wide_sum, widened
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.updates import (
     RECENCY,
@@ -60,7 +60,7 @@ class ListingTotals:
                 self.start_from(newest)
 
     def read(self) -> DataFrame:
-        """The current totals; a group whose amounts are all zero has no row."""
+        """The current totals, as decimals; a group whose amounts are all zero has no row."""
         version = self._contributions.output.current()
         return self._spark.read.schema(version.notes["totals"]).parquet(version.path("totals"))
 
@@ -68,7 +68,7 @@ class ListingTotals:
         with cached(superseding_listings(newest, self._contributions.read())) as changes:
             withdrawn = changes.where(F.col("old").isNotNull()).select(
                 *[f"old.{name}" for name in self._group],
-                *[(-F.col(f"old.{name}")).alias(name) for name in self._amounts],
+                *[(-widened(f"old.{name}")).alias(name) for name in self._amounts],
             )
             added = changes.select(*withdrawn.columns)
             terms = self.read().unionByName(withdrawn).unionByName(added)
@@ -76,7 +76,7 @@ class ListingTotals:
                 self._write_totals(terms, draft)
 
     def _write_totals(self, terms: DataFrame, draft: Version) -> None:
-        sums = [F.sum(name).alias(name) for name in self._amounts]
+        sums = [wide_sum(name).alias(name) for name in self._amounts]
         is_empty = F.array(*self._amounts) == F.lit([0] * len(self._amounts))
         totals = terms.groupBy(*self._group).agg(*sums).where(~is_empty)
         totals.write.parquet(draft.path("totals"))
@@ -113,20 +113,24 @@ class CategoryReport:
         self._totals.apply(_contributions(updates))
 
     def read(self) -> DataFrame:
-        """One row per category that has products now or had some at the start."""
+        """One row per category that has products now or had some at the start.
+
+        A total or a change of units that does not fit into 64 bits is null.
+        """
         initial = self._spark.read.parquet(self._initial.current().path("report")).select(
             "category_name",
             F.col("product_count").alias("initial_products"),
             F.col("total_units").alias("initial_units"),
         )
+        unit_change = or_zero("total_units") - or_zero("initial_units")
         return join_null_safe(self._figures(), initial, ["category_name"], "full").select(
             "category_name",
             or_zero("product_count").alias("product_count"),
             or_zero("bestseller_count").alias("bestseller_count"),
             "avg_rating",
-            "total_units",
+            F.col("total_units").try_cast("bigint").alias("total_units"),
             (or_zero("product_count") - or_zero("initial_products")).alias("product_change"),
-            (or_zero("total_units") - or_zero("initial_units")).alias("unit_change"),
+            unit_change.try_cast("bigint").alias("unit_change"),
         )
 
     def _figures(self) -> DataFrame:
@@ -135,8 +139,8 @@ class CategoryReport:
             self._totals.read()
             .groupBy("category_name")
             .agg(
-                F.sum("products").alias("product_count"),
-                F.sum("bestsellers").alias("bestseller_count"),
+                whole_sum("products").alias("product_count"),
+                whole_sum("bestsellers").alias("bestseller_count"),
                 (F.sum(F.col("stars") * F.col("products")) / rated).alias("avg_rating"),
                 F.when(F.sum("products_with_units") > 0, F.sum("units")).alias("total_units"),
             )

@@ -1,10 +1,14 @@
 """No number in a cell stops a job. The absurd values are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 
+from shelfwise.operators.demand import demand_ranking
+from shelfwise.plans.live_totals import CategoryReport
 from shelfwise.queries import named_queries
 from shelfwise.sources.schemas import SCRAPE_COLUMNS
-from tests.helpers import add_files, as_lines, tuples
+from tests.helpers import add_files, as_lines, table, tuples
 
 HUGE = "1e2147483647"
 SCRAPED = ["P1", "t", "i", "u", "4", HUGE, "2", "3", "Toys", "1", HUGE]
@@ -49,3 +53,24 @@ def test_a_subtotal_that_does_not_fit_is_null(spark, extreme_dir):
     totals = named_queries()["category_price_band_totals"](spark, extreme_dir)
     found = totals.where("group_level IN ('category', 'all')")["category_name", "total_units"]
     assert dict(tuples(found)) == dict([*TOTALS, (None, None)])
+
+
+def selling(*quintillions):
+    units = [n * 10**18 for n in quintillions]
+    return [{"asin": f"P{n}", "bought_in_last_month": sold} for n, sold in enumerate(units)]
+
+
+def test_the_running_share_goes_on_where_the_running_units_do_not_fit(spark):
+    ranked = demand_ranking(table(spark, "products", selling(2, 9, 9)))
+    found = sorted(tuples(ranked["place", "asin", "running_units", "running_share"]))
+    assert found == [(1, "P1", 9 * 10**18, 0.45), (2, "P2", None, 0.9), (3, "P0", None, 1.0)]
+
+
+def test_a_refreshed_total_is_exact_again_once_it_fits(spark, output):
+    report = CategoryReport.create(table(spark, "products", selling(9, 9)), output)
+    assert tuples(report.read()["total_units", "unit_change"]) == [(None, 0)]
+
+    update = {"update_id": 1, "scraped_at": datetime(2024, 3, 1), "asin": "P0"}
+    report.apply(table(spark, "product_updates", [update | {"bought_in_last_month": 1}]))
+    expected = [(9 * 10**18 + 1, 1 - 9 * 10**18)]
+    assert tuples(report.read()["total_units", "unit_change"]) == expected
