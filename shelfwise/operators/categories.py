@@ -13,10 +13,11 @@ from shelfwise.operators.ordering import middle_values, top_rows, with_places
 MISMATCH_TOLERANCE = 1e-6
 
 
-def category_measures(products: DataFrame) -> DataFrame:
+def category_measures(products: DataFrame, *further: Column) -> DataFrame:
     """Every per-category figure, defined once. Spark computes only those that a report selects.
 
-    A total of whole numbers is null if it does not fit into 64 bits.
+    A total of whole numbers is null if it does not fit into 64 bits. Any ``further`` aggregates are
+    computed in the same pass.
     """
     units_are_whole = dict(products.dtypes)["bought_in_last_month"] != "double"
     return products.groupBy("category_name").agg(
@@ -31,6 +32,7 @@ def category_measures(products: DataFrame) -> DataFrame:
         F.avg(rules.price_diff()).alias("avg_price_diff"),
         whole_sum(F.col("reviews").try_cast("bigint")).alias("total_reviews"),
         (whole_sum if units_are_whole else F.sum)("bought_in_last_month").alias("total_units"),
+        *further,
     )
 
 

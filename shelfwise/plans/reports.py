@@ -101,12 +101,12 @@ def explore_catalog(loaded: DataFrame, output: str) -> dict[str, DataFrame]:
 
 
 def _first_look(products: DataFrame) -> dict[str, DataFrame]:
-    sizes = categories.category_measures(products)
-    measures = checkpoint(sizes.select("category_name", "product_count", "total_reviews"))
+    needed = ["category_name", "total_reviews", *selections.SELECTION_COUNTS]
+    measures = checkpoint(selections.selection_measures(products).select(needed))
     preview = selections.first_products
     first_words = words.title_words(preview(products.select("asin", "title")))
     return {
-        "counts": selections.selection_counts(products),
+        "counts": selections.overall_counts(measures),
         "commonest_words": words.commonest_words(products),
         "categories": measures.select("category_name").orderBy("category_name"),
         "most_reviewed_categories": categories.most_reviewed_categories(measures),
