@@ -4,8 +4,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfwise.sources.incremental import GrowingTable
@@ -88,17 +89,19 @@ class TableJob(StreamingJob):
             )
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it; needs the update output mode.
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, a whole number that is never null, in the batch that first has it.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation combines the
-    copies first, and a row is new if its first and last batch are the same. There is no
-    watermark, since a redelivery may come at any time.
+    The state holds only the keys. Each task drops copies before the shuffle, so a row that is
+    delivered over and over does not flood one task. There is no watermark, since a redelivery may
+    come at any time.
     """
-    batch_time = F.current_timestamp().alias("batch_time")
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    seen = stream.select("*", batch_time).groupBy(*stream.columns).agg(is_new)
-    return seen.where("is_new").drop("is_new")
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
 
 
 @contextmanager

@@ -53,7 +53,7 @@ class DailyCategoryStats(TableJob):
         updates = stream.where(is_placeable()).select(
             "update_id", scrape_date, "category_name", "is_best_seller", "stars", "price"
         )
-        return first_deliveries(updates)
+        return first_deliveries(updates, "update_id")
 
     def _on_batch(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy(*self._KEYS).agg(
@@ -80,5 +80,5 @@ class UpdateScorer(TableJob):
 
     def _on_stream(self, stream: DataFrame) -> DataFrame:
         model = load_model(self.spark, self._saved_model.root)
-        updates = first_deliveries(with_features(stream).select("update_id", "asin", *FEATURES))
-        return score(model, updates).drop(*FEATURES)
+        updates = with_features(stream).select("update_id", "asin", *FEATURES)
+        return score(model, first_deliveries(updates, "update_id")).drop(*FEATURES)
