@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,11 +116,10 @@ class _Outline:
 
         owners, line_feeds = words.owners[firsts], np.flatnonzero(words.data == ord("\n"))
         earlier_lines = np.searchsorted(line_feeds, bytes_of(texts)[1][owners])
-        digests = [_digest(_spelled(words, slice(a, z + 1))) for a, z in zip(firsts, lasts)]
         return {name: block[name].take(owners) for name in ROW_KEY} | {
             "first_line": np.searchsorted(line_feeds, words.starts[firsts]) - earlier_lines + 1,
             "last_line": np.searchsorted(line_feeds, words.starts[lasts]) - earlier_lines + 1,
-            "digest": pa.array(digests, pa.string()),
+            "digest": _run_digests(words, firsts, lasts),
         }
 
 
@@ -156,6 +156,16 @@ def _rewritten(texts: pa.Array) -> pa.Array:
     return texts
 
 
+def _run_digests(words: Spans, firsts: np.ndarray, lasts: np.ndarray) -> pa.Array:
+    """The digest of each run of words; runs that are written alike are spelled out once."""
+    starts, ends = words.starts[firsts], words.starts[lasts] + words.lengths[lasts]
+    content = memoryview(words.data)
+    written = [xxhash.xxh3_128_digest(content[a:z]) for a, z in zip(starts.tolist(), ends.tolist())]
+    _, distinct, alike = np.unique(written, return_index=True, return_inverse=True)
+    digests = [_digest(_spelled(words, slice(firsts[run], lasts[run] + 1))) for run in distinct]
+    return pa.array(digests, pa.string()).take(alike)
+
+
 def _spelled(words: Spans, chosen: slice) -> list[str]:
     written = binary_spans(words.data, words.starts[chosen], words.lengths[chosen])
     return [EQUIVALENT_WORDS.get(word, word) for word in written.view(pa.string()).to_pylist()]

@@ -67,6 +67,12 @@ def test_matches_name_their_lines_and_the_strictest_terms_win(spark):
     assert row.matches[1].digest == hashlib.sha256(b"licensed under cc by nc 4 0").hexdigest()
 
 
+def test_a_long_list_of_notices(spark):
+    notices = ["Licensed under the MIT license", "Licensed under the MAT license", "x"] * 5000
+    (row,) = scanned(spark, ["\n".join(notices)])
+    assert [match[:3] for match in row.matches] == [(n, n, "MIT") for n in range(1, 15_000, 3)]
+
+
 def test_a_catalogue_of_ones_own(spark):
     known = [Licence("LicenseRef-Tea", "permissive", texts=("Use it, and buy me a tea.",))]
     found = scanned(spark, ["USE IT & BUY\nME A TEA", TEXTS["MIT"]], known=known)

@@ -78,12 +78,13 @@ def test_a_line_must_also_be_on_a_share_of_the_host(spark):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_texts_stay_in_place_however_many_pages_have_the_boilerplate(spark):
+def test_texts_stay_in_place_however_many_pages_have_the_boilerplate(spark, capsys):
     spark.conf.set(BROADCAST_SETTING, "100")
     pages = stored(documents(spark, [f"Back to top\n{prose(n)}" for n in range(200)]))
     stripped = apply_quality_rules(pages)
     assert [row.text for row in sorted(stripped.collect())] == [prose(n) for n in range(200)]
-    assert "Exchange" not in stripped._jdf.queryExecution().executedPlan().toString()
+    stripped.explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_an_empty_table(no_documents):
