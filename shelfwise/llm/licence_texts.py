@@ -70,10 +70,15 @@ provided that the following conditions are met:
    with the distribution.
 """
 _BSD_CLAUSE_3 = """\
-3. Neither the name of the copyright holder nor the names of its contributors may be used to
+3. {} be used to
    endorse or promote products derived from this software without specific prior written
    permission.
 """
+_BSD_CLAUSE_3_OPENINGS = (
+    "Neither the name of the copyright holder nor the names of its contributors may",
+    "Neither the name of the copyright holder nor the names of any contributors may",
+    "The name of the author may not",
+)
 _BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
@@ -141,7 +146,14 @@ KNOWN_LICENCES = (
     Licence("0BSD", "permissive", texts=(_ISC_GRANT + _ISC_DISCLAIMER,)),
     Licence("ISC", "permissive", texts=(_ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER,)),
     Licence("BSD-2-Clause", "permissive", texts=(_BSD_GRANT + _BSD_DISCLAIMER,)),
-    Licence("BSD-3-Clause", "permissive", texts=(_BSD_GRANT + _BSD_CLAUSE_3 + _BSD_DISCLAIMER,)),
+    Licence(
+        "BSD-3-Clause",
+        "permissive",
+        texts=tuple(
+            _BSD_GRANT + _BSD_CLAUSE_3.format(opening) + _BSD_DISCLAIMER
+            for opening in _BSD_CLAUSE_3_OPENINGS
+        ),
+    ),
     Licence(
         "Apache-2.0",
         "permissive",

@@ -1,9 +1,9 @@
 """Which licences a document carries, by looking up digests of its canonical text.
 
 Differences that do not change a licence are removed first: case, punctuation, comment marks, line
-wrapping, list numbers, copyright lines and equivalent spellings. What remains must equal a known
-wording in its entirety, so a licence with an added or missing clause is not mistaken for the
-original, and neither is a sentence that merely mentions one.
+wrapping, list numbers, copyright lines, the holder's name and equivalent spellings. What remains
+must equal a known wording in its entirety, so a licence with an added or missing clause is not
+mistaken for the original, and neither is a sentence that merely mentions one.
 """
 
 import hashlib
@@ -46,11 +46,24 @@ EQUIVALENT_WORDS = {
     "whilst": "while",
 }
 
+# The words before and after the places at which a licence is filled in with its holder's name.
+AROUND_HOLDER = (
+    ("neither the name of", "nor the names of"),
+    ("software is provided by", "as is"),
+    ("in no event shall", "be liable"),
+)
+
 # Rewritings of the lower-case text. Each keeps its line feeds, so that lines keep their numbers.
 _MARGIN = r"[^a-z0-9\n]*?"
 _COPYRIGHT = r"(?:copyright *(?:\(c\)|©|[0-9]{4}|[\[<{])|(?:\(c\)|©) *(?:[0-9]{4}|copyright)).*"
+_GAP = r"[^a-z0-9]+"
+_NAME = r"[^\n]{0,60}?(\n?)[^\n]{0,60}?"
 _REWRITINGS = (
-    (rf"(?m)^{_MARGIN}{_COPYRIGHT}(?:(\n){_MARGIN}all rights reserved{_MARGIN}$)?", r"\1"),
+    (rf"(?m)^{_MARGIN}{_COPYRIGHT}(?:((?:\n{_MARGIN})+)all rights reserved{_MARGIN}$)?", r"\1"),
+    *[
+        (rf"({before} ){_NAME}( {after})\b".replace(" ", _GAP), r"\1holder\2\3")
+        for before, after in AROUND_HOLDER
+    ],
     (rf"(?m)^{_MARGIN}(?:[0-9]{{1,2}}[.)]|[a-z]\)) +([a-z])", r"\1"),
     (r"(copyright[^a-z0-9]+)owner", r"\1holder"),
     (r"(sub|non)(licen[cs]|commercial|infringement)", r"\1 \2"),

@@ -45,6 +45,22 @@ def test_what_does_not_change_a_licence(spark):
     assert licences_of(spark, same_as_mit + same_as_bsd) == expected
 
 
+def test_a_licence_filled_in_with_its_holder_keeps_its_name_and_its_lines(spark):
+    bsd = TEXTS["BSD-3-Clause"].strip()
+    filled = [
+        bsd.replace("the copyright holder nor", "Made-Up Widgets, Inc. nor"),
+        bsd.replace("the copyright holder nor", "the University\n * of Nówhere\n * nor"),
+        bsd.replace("COPYRIGHT HOLDERS", "REGENTS").replace("COPYRIGHT HOLDER", "REGENTS"),
+        bsd.replace("its contributors", "any contributors"),
+        f"Copyright 2031 Made-Up Widgets\n\nAll rights reserved.\n{bsd}",
+    ]
+    changed = bsd.replace("BE LIABLE", "NOT EVER CLAIM TO BE UNLIABLE")
+    *found, other = scanned(spark, [*filled, changed])
+    expected = [[(text.count("\n") + 1, "BSD-3-Clause")] for text in filled]
+    assert [[match[1:3] for match in row.matches] for row in found] == expected
+    assert other.licences == []
+
+
 def test_what_makes_it_another_text(spark):
     mit = TEXTS["MIT"]
     others = [
