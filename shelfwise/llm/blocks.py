@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.memory import release_free_memory
 from shelfwise.sources.shipping import ship_library
 
 # Small enough for a block's working arrays to stay in the processor's cache.
@@ -47,8 +48,13 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_free_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def map_blocks(

@@ -1,12 +1,11 @@
 """Tokenising whole documents quickly, by sending each word to the tokenizer only once."""
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
 from shelfwise.llm.arrays import GOLDEN, binary_spans, mix, offsets_of, sliding, span_indices
 from shelfwise.llm.blocks import BLOCK_BYTES, balanced_ranges
+from shelfwise.llm.memory import resident
 from shelfwise.llm.vocabulary import Tokenizer, Vocabulary, tokenizer_for
 
 # A key is a word's bytes, zeros, and its length in the last byte. Longer words are not remembered.
@@ -23,6 +22,7 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer, capacity: int = 2**21):
         self._tokenizer = tokenizer
         self._capacity = capacity
+        self._id_type = np.min_scalar_type(tokenizer.size - 1)
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +35,7 @@ class Encoder:
             counts.append(self._offsets[entries + 1] - starts)
             ids.append(self._ids[span_indices(starts, counts[-1])])
         offsets = offsets_of(np.concatenate(counts))[words.offsets]
-        ended = np.insert(np.concatenate(ids), offsets[1:], end_id)
+        ended = np.insert(np.concatenate(ids, dtype=np.uint32), offsets[1:], end_id)
         return ended, offsets + np.arange(len(offsets))
 
     def _forget(self) -> None:
@@ -43,7 +43,7 @@ class Encoder:
         self._slots = np.zeros(_SLOTS_PER_WORD * self._capacity, np.int32)
         self._keys = np.zeros((self._capacity + 1, _KEY_BYTES // 8), np.uint64)
         self._offsets = np.zeros(self._capacity + 2, np.int64)
-        self._ids = np.zeros(_IDS_PER_WORD * self._capacity, np.uint32)
+        self._ids = np.zeros(_IDS_PER_WORD * self._capacity, self._id_type)
         self._count = 1
 
     def _entries(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -80,7 +80,6 @@ class Encoder:
         self._count += len(counts)
 
 
-@lru_cache(maxsize=1)
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """The vocabulary's encoder, which a process keeps from task to task."""
-    return Encoder(tokenizer_for(vocabulary))
+    return resident(Encoder, tokenizer_for(vocabulary))

@@ -1,12 +1,12 @@
 """Circulant MinHash (Li and Li, 2022): a whole signature from just two permutations."""
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfwise.llm.arrays import hash_items, salted
+from shelfwise.llm.memory import resident
 
 _UNIVERSE = 2**22
 _SHINGLES_AT_ONCE = 1024
@@ -27,7 +27,7 @@ class CirculantMinHash:
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The signature of a set of 64-bit hashes."""
-        scatter, shifts = _permutations(self.seed, self.bands * self.rows)
+        scatter, shifts = resident(_permutations, self.seed, self.bands * self.rows)
         places = scatter[(shingles % _UNIVERSE).view(np.int64)]
         least = np.full(self.bands * self.rows, _UNIVERSE, np.uint32)
         for first in range(0, len(places), _SHINGLES_AT_ONCE):
@@ -46,7 +46,6 @@ class CirculantMinHash:
         return (1 - similarity**self.rows) ** self.bands
 
 
-@lru_cache(maxsize=1)
 def _permutations(seed: int, coordinates: int) -> tuple[np.ndarray, np.ndarray]:
     generator = np.random.default_rng(seed)
     scatter, ranks = (generator.permutation(np.arange(_UNIVERSE, dtype="u4")) for _ in range(2))

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.sources.hadoop import file_system, hadoop_path
 from shelfwise.sources.scratch import scratch_path
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # Free a write's shuffle files at its end, not when the JVM next collects its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times outside the heap, and tasks work on far smaller blocks anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Scans hold this many rows at once, and a row is a whole text or all of its shingles.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -44,17 +51,18 @@ class Workspace:
 
 
 def _write(rows: DataFrame, new_folder: str) -> DataFrame:
-    with _releasing_shuffles(rows.sparkSession):
+    with _write_settings(rows.sparkSession):
         rows.write.parquet(new_folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free a write's shuffle files at its end, not when the JVM next collects its garbage."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
+    for name, value in _WRITE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

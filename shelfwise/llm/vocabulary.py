@@ -99,7 +99,7 @@ class _JsonTokenizer(Tokenizer):
         self._library = tokenizers.Tokenizer.from_buffer(content)
         self._library.no_truncation()
         self._library.no_padding()
-        self.size = self._library.get_vocab_size()
+        self.size = max(self._library.get_vocab().values()) + 1
 
     def encode(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [], [np.zeros(0, np.int64)]
