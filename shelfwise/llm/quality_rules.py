@@ -39,14 +39,13 @@ _RESULT = (
 class QualityRules:
     """The limits of the rules; a value exactly at a limit passes.
 
-    A line is boilerplate if more than ``max_line_documents`` of a host's documents have it, and
-    also more than ``max_line_percent`` of them. A document fails the basic rules with fewer than
-    ``min_words`` or more than ``max_repeat_percent`` of its words in repeated phrases. It is
-    depleted if more than ``max_removed_percent`` of its words were boilerplate.
+    A line is boilerplate if more than ``max_line_documents`` of a host's documents have it, however
+    many the host has. A document fails the basic rules with fewer than ``min_words`` or more than
+    ``max_repeat_percent`` of its words in repeated phrases. It is depleted if more than
+    ``max_removed_percent`` of its words were boilerplate.
     """
 
     max_line_documents: int = 5
-    max_line_percent: float = 1
     min_words: int = 50
     max_repeat_percent: float = 50
     max_removed_percent: float = 50
@@ -91,15 +90,14 @@ def apply_quality_rules(
 def _without_boilerplate(pages: DataFrame, rules: QualityRules) -> DataFrame:
     """The stripped pages with their counts.
 
-    A host has no more boilerplate for having more pages, since a line must be on a share of them.
-    So unless there are very many hosts, all of it is broadcast and no text is shuffled. Otherwise
-    each page is joined with the list of its own.
+    The boilerplate grows with the corpus. While all of it fits a broadcast, no text is shuffled.
+    Otherwise each page is joined with the list of its own.
     """
     spark = pages.sparkSession
     with Workspace(spark) as work:
         hashed = map_blocks(pages, _distinct_lines, "host long, text_key long, lines array<long>")
         distinct = work.store(hashed.dropDuplicates(list(_PAGE)))
-        boilerplate = work.store(_frequent_lines(work, distinct, rules))
+        boilerplate = work.store(_frequent_lines(distinct, rules))
         if fits_broadcast(boilerplate):
             everywhere = spark.sparkContext.broadcast(np.sort(boilerplate.toArrow()["line"]))
             return map_blocks(pages, lambda block: _strip(block, everywhere.value), _RESULT)
@@ -114,13 +112,10 @@ def _without_boilerplate(pages: DataFrame, rules: QualityRules) -> DataFrame:
     return map_blocks(attach(pages, own, _PAGE), strip_own, _RESULT)
 
 
-def _frequent_lines(work: Workspace, pages: DataFrame, rules: QualityRules) -> DataFrame:
+def _frequent_lines(pages: DataFrame, rules: QualityRules) -> DataFrame:
     """Each ``line`` that is among the ``lines`` of too many of its host's distinct pages."""
-    hosts = work.store(pages.groupBy("host").agg(F.count("*").alias("host_documents")))
     counted = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
-    repeated = work.store(counted.where(F.col("count") > rules.max_line_documents))
-    is_frequent = 100 * F.col("count") > rules.max_line_percent * F.col("host_documents")
-    return attach(repeated, hosts, ["host"], "inner").where(is_frequent).select("line")
+    return counted.where(F.col("count") > rules.max_line_documents).select("line")
 
 
 def _line_keys(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

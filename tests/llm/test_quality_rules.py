@@ -70,11 +70,22 @@ def test_lines_go_only_on_the_host_that_repeats_them(spark, request, broadcast):
     assert [(row.doc_id, row.depleted) for row in found if not row.kept] == [(5, True)]
 
 
-def test_a_line_must_also_be_on_a_share_of_the_host(spark):
+def test_every_line_over_the_limit_goes(spark):
     rows = [(n, f"{'Next' if n < 4 else 'Rare' if n < 7 else ''}\n{prose(n)}") for n in range(30)]
-    rules = QualityRules(max_line_documents=1, max_line_percent=10)
+    rules = QualityRules(max_line_documents=1)
     found = apply_quality_rules(documents(spark, rows), rules=rules).where("n_lines_removed > 0")
-    assert sorted(row.doc_id for row in found.collect()) == [0, 1, 2, 3]
+    assert sorted(row.doc_id for row in found.collect()) == [0, 1, 2, 3, 4, 5, 6]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_the_limit_does_not_grow_with_the_host(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("without_broadcasts")
+    expected = [f"Read on\n{prose(n)}" if 6 <= n < 11 else prose(n) for n in range(1000)]
+    texts = [f"Back to top\n{text}" if n < 6 else text for n, text in enumerate(expected)]
+    found = sorted(apply_quality_rules(documents(spark, texts)).collect())
+    assert [row.doc_id for row in found if row.n_lines_removed] == [0, 1, 2, 3, 4, 5]
+    assert [row.text for row in found] == expected
 
 
 @pytest.mark.usefixtures("without_broadcasts")
