@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfwise.sources.incremental import GrowingTable
+from shelfwise.sources.snapshots import Snapshot
 
 # State per product or update outgrows the heap. RocksDB keeps it on local disk, and each batch
 # adds only its changes to the checkpoint.
@@ -55,7 +56,7 @@ class StreamingJob(ABC):
 class TableJob(StreamingJob):
     """A job that publishes every batch exactly once, as one change to ``table``."""
 
-    def __init__(self, spark: SparkSession, root: str, table: GrowingTable):
+    def __init__(self, spark: SparkSession, root: str, table: GrowingTable | Snapshot):
         super().__init__(spark, root)
         self._table = table
 

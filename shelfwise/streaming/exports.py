@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.operators.demand import demand_from_lines
 from shelfwise.operators.parsing import EXPORT_NUMBERS, parse_export_lines
-from shelfwise.sources.incremental import KeyedTable
 from shelfwise.sources.schemas import EXPORT_COLUMNS, TABLES, ddl
+from shelfwise.sources.snapshots import KeyedSnapshot
 from shelfwise.streaming.base import StreamingJob, TableJob
 
 _STORED_LINES = {
@@ -52,7 +52,7 @@ class CategoryDemand(TableJob):
     """Keeps ``total_units`` and ``line_count`` per category, as a streaming aggregation."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, KeyedTable(spark, f"{root}/table", "category_name"))
+        super().__init__(spark, root, KeyedSnapshot(spark, f"{root}/table", ["category_name"]))
 
     def _on_stream(self, stream: DataFrame) -> DataFrame:
         return demand_from_lines(stream)

@@ -2,23 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.functions import products as rules
 from shelfwise.ml.features import FEATURES, with_features
 from shelfwise.ml.scoring import score
 from shelfwise.operators.updates import is_placeable
 from shelfwise.plans.modelling import load_model, publish_forest
-from shelfwise.sources.incremental import GrowingTable, SummedTable
 from shelfwise.sources.outputs import Output
+from shelfwise.sources.snapshots import SummedSnapshot
 from shelfwise.streaming.band_moves import band_moves
-from shelfwise.streaming.base import TableJob, first_deliveries
+from shelfwise.streaming.base import StreamingJob, TableJob, first_deliveries
+
+_SCORES = "update_id bigint, asin string, probability double, prediction int"
 
 
 class PriceDistribution(TableJob):
     """Keeps the number of products per price band as products move between bands."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, SummedTable(spark, f"{root}/table", ["price_segment"]))
+        super().__init__(spark, root, SummedSnapshot(spark, f"{root}/table", ["price_segment"]))
 
     def read(self) -> DataFrame:
         return super().read().where(F.col("product_count") > 0)
@@ -36,7 +39,7 @@ class DailyCategoryStats(TableJob):
     _KEYS = ("scrape_date", "category_name")
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, SummedTable(spark, f"{root}/table", self._KEYS))
+        super().__init__(spark, root, SummedSnapshot(spark, f"{root}/table", self._KEYS))
 
     def read(self) -> DataFrame:
         sums = super().read()
@@ -66,11 +69,13 @@ class DailyCategoryStats(TableJob):
         )
 
 
-class UpdateScorer(TableJob):
+class UpdateScorer(StreamingJob):
     """Scores every arriving update once, always with the model saved under the job's root."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, GrowingTable(spark, f"{root}/table"))
+        super().__init__(spark, root)
+        # The file sink's log would hide the rows of a table that was published in its folder.
+        Output(spark, f"{root}/table").require_empty()
         self._saved_model = Output(spark, f"{root}/model")
 
     def train_once(self, products: DataFrame) -> None:
@@ -78,7 +83,11 @@ class UpdateScorer(TableJob):
         if self._saved_model.latest() is None:
             publish_forest(products, self._saved_model.root)
 
-    def _on_stream(self, stream: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(_SCORES).parquet(f"{self.root}/table")
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         model = load_model(self.spark, self._saved_model.root)
         updates = with_features(stream).select("update_id", "asin", *FEATURES)
-        return score(model, first_deliveries(updates, "update_id")).drop(*FEATURES)
+        scores = score(model, first_deliveries(updates, "update_id")).drop(*FEATURES)
+        return scores.writeStream.format("parquet").option("path", f"{self.root}/table")
