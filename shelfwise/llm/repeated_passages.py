@@ -140,7 +140,7 @@ def _cut_unsettled(batches: Batches, window: int, gram: int) -> Batches:
 
 
 def _cut_again(stretches: Batches, window: int, gram: int) -> Batches:
-    """Cut stretches of text into overlapping segments, one for each run of windows."""
+    """Cut stretches of text into overlapping segments, one for each distinct run of windows."""
     for block in in_blocks(stretches, "content"):
         data, bounds = bytes_of(block["content"])
         runs = anchor_runs(data, bounds, window, gram)
@@ -154,7 +154,19 @@ def _cut_again(stretches: Batches, window: int, gram: int) -> Batches:
                 "copies": block["copies"].take(owners),
                 "content": binary_spans(data, starts, lengths[first:last]),
             }
-            yield pa.record_batch(segments)
+            yield _merge_equal(pa.record_batch(segments))
+
+
+def _merge_equal(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """Each distinct content once, with all its ``copies``. Only a single copy needs its owner.
+
+    Under a long gram, periodic text falls into the same few segments, nearly one for every byte.
+    """
+    codes = segments["content"].dictionary_encode().indices.to_numpy()
+    _, firsts = np.unique(codes, return_index=True)
+    copies = np.bincount(codes, segments["copies"].to_numpy()).astype(np.int64)
+    columns = {name: segments[name].take(firsts) for name in segments.column_names}
+    return pa.record_batch(columns | {"copies": copies})
 
 
 def _unique_runs(batches: Batches, window: int) -> Batches:
