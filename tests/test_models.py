@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -101,6 +102,17 @@ def assert_sound_metrics(row, labelled_rows):
     assert row.auc > BASELINE_AUC
 
 
+def assert_plain_forest(spark, model, training_set, depth):
+    *preparation, trees = model.stages
+    plain = RandomForestClassifier(numTrees=100, maxDepth=depth, seed=42)
+    rows = training_set.preparation.transform(training_set.in_fixed_order())
+    expected = plain.setFeaturesCol(trees.getFeaturesCol()).fit(rows)
+    assert trees.getMaxDepth() == depth
+    assert trees.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+    chances = probabilities(spark, PipelineModel([*preparation, expected]), UNSEEN)
+    assert probabilities(spark, model, UNSEEN) == chances
+
+
 class TestPreparation:
     def test_it_fills_with_lower_medians_and_standardises(self, spark, training_set):
         filled = filled_features(LABELLED)
@@ -246,6 +258,19 @@ class TestForestAtAnySize:
         expected = plain.fit(large.preparation.transform(ordered))
         assert model.stages[-1].featureImportances == expected.featureImportances
 
+    def test_one_fit_gives_the_plain_forest_of_each_depth(self, spark, training_set, monkeypatch):
+        fit, grown = RandomForestClassifier.fit, []
+
+        def noted_fit(classifier, rows):
+            grown.append(classifier.getMaxDepth())
+            return fit(classifier, rows)
+
+        monkeypatch.setattr(RandomForestClassifier, "fit", noted_fit)
+        forests = training_set.fit_forests([4, 8, 6])
+        assert (grown, list(forests)) == ([8], [4, 8, 6])
+        for depth, model in forests.items():
+            assert_plain_forest(spark, model, training_set, depth)
+
     def test_the_cluster_has_no_say_in_it(self, spark, forest):
         with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
             examples = labelled_examples(table(spark, "products", PRODUCTS[::-1])).repartition(5)
