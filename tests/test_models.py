@@ -71,6 +71,21 @@ def forest_verdicts(spark, catalog_dir):
     return models.forest_predictions(spark, catalog_dir).collect()
 
 
+@pytest.fixture
+def forest_events(monkeypatch):
+    """The start and end of every forest's fit, with its feature column, as they happen."""
+    fit, events = RandomForestClassifier.fit, []
+
+    def noted_fit(classifier, rows):
+        events.append(("start", classifier.getFeaturesCol()))
+        model = fit(classifier, rows)
+        events.append(("end", classifier.getFeaturesCol()))
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted_fit)
+    return events
+
+
 def probabilities(spark, model, products):
     rows = with_features(table(spark, "products", products))
     by_asin = dict(score(model, rows).select("asin", "probability").collect())
@@ -352,6 +367,16 @@ class TestSelection:
         assert rows["forest", True].auc > rows["forest", False].auc
         assert rows["logistic", True].auc > rows["logistic", False].auc
 
+    def test_the_compared_forests_grow_in_turn(self, spark, forest_events):
+        selection.compare_models(table(spark, "products", PRODUCTS[:200]))
+        columns = "scaled", "scaled_and_one_hot"
+        assert forest_events == [(event, name) for name in columns for event in ("start", "end")]
+
+    def test_the_forests_of_the_folds_grow_in_turn(self, spark, forest_events):
+        examples = labelled_examples(table(spark, "products", PRODUCTS[:200]))
+        selection.cross_validate_depths(examples, [4], folds=3)
+        assert [event for event, _ in forest_events] == ["start", "end"] * 3
+
     def test_only_the_best_depth_meets_the_test_rows(self, spark, catalog_dir):
         rows = models.tune_forest(spark, catalog_dir).collect()
         assert [row.max_depth for row in rows] == [4, 6, 8]
