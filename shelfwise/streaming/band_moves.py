stream_price_distribution: build fewer pandas objects per product

Symptom: Keeping the price bands current cost 4,586 to 5,756 CPU seconds a GB, about 95% of it in Python.
Evidence: On 240,000 updates the stateful stage took 95 of 98 task seconds. For each product it converted four columns to pandas, joined them into a frame and built another frame for the move.
Fix: A listing reaches the state function as one column, and products that make the same move share one frame. The stored state keeps its layout, and a batch still touches only its own products.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1250 -> 756 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6244 -> 3251 s, shuffle 0.31 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1210 -> 796 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,6 +5,7 @@ products of a batch. So a batch costs as much as it holds, however many products
 """
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ from shelfwise.sources.shipping import ship_library
 
 _LISTING = "scraped_micros long, update_id long, price_segment string"
 _MOVE = "price_segment string, product_count long"
+_BANDS = [*(label for _, label in rules.PRICE_BANDS), rules.TOP_PRICE_BAND]
+_LOWEST_ID = -(2**63)
 
 
 def band_moves(updates: DataFrame) -> DataFrame:
@@ -28,10 +31,13 @@ def band_moves(updates: DataFrame) -> DataFrame:
     listings = updates.where(is_placeable()).select(
         "asin",
         F.timestamp_diff("MICROSECOND", epoch, F.col("scraped_at")).alias("scraped_micros"),
-        "update_id",
-        rules.price_segment().alias("price_segment"),
+        F.coalesce("update_id", F.lit(_LOWEST_ID)).alias("update_id"),
+        (F.array_position(F.lit(_BANDS), rules.price_segment()) - 1).alias("band"),
     )
-    by_product = listings.mapInArrow(_newest_of_each, f"asin string, {_LISTING}").groupBy("asin")
+    thinned = listings.mapInArrow(_newest_of_each, listings.schema)
+    # Spark builds a pandas Series per product and column, so the three numbers go as one column.
+    listing = F.array("scraped_micros", "update_id", "band").alias("listing")
+    by_product = thinned.select("asin", listing).groupBy("asin")
     never = GroupStateTimeout.NoTimeout
     return by_product.applyInPandasWithState(_follow_product, _MOVE, _LISTING, "update", never)
 
@@ -47,11 +53,19 @@ def _newest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _follow_product(
     _: tuple, parts: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    newest = max(tuple(row[1:]) for part in parts for row in part.to_numpy().tolist())
+    listings = (listing.tolist() for part in parts for _, listing in part.to_numpy().tolist())
+    scraped_micros, update_id, band = max(listings)
     known = state.getOption
-    if known and newest[:2] <= known[:2]:
+    if known and (scraped_micros, update_id) <= known[:2]:
         return
-    state.update(newest)
-    if not known or known[2] != newest[2]:
-        moves = [(newest[2], 1), (known[2], -1)] if known else [(newest[2], 1)]
-        yield pd.DataFrame(moves, columns=["price_segment", "product_count"])
+    entered, left = _BANDS[band], known[2] if known else None
+    state.update((scraped_micros, update_id, entered))
+    if entered != left:
+        yield _move(entered, left)
+
+
+@cache
+def _move(entered: str, left: str | None) -> pd.DataFrame:
+    """A move's rows. A frame is slow to build, so all products that move alike share one."""
+    rows = [(entered, 1), (left, -1)] if left else [(entered, 1)]
+    return pd.DataFrame(rows, columns=["price_segment", "product_count"])
