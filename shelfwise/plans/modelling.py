@@ -28,7 +28,8 @@ def assess_forest(products: DataFrame, output: str, key: str = "asin") -> dict[s
     """
     spark = products.sparkSession
     split = with_split(labelled_examples(products).select(key, *FEATURES, "label"), key)
-    with staged(split) as examples, Output(spark, output).publish() as draft:
+    target = Output(spark, output)
+    with staged(split, partition_by=["data_split"]) as examples, target.publish() as draft:
         model = TrainingSet.prepare(examples.where(is_train()), key=key).fit_forest()
         test_rows = examples.where(is_test())
         sizes = split_sizes(examples).select(F.struct("*")).scalar()

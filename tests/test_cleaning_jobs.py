@@ -84,6 +84,25 @@ def test_a_rerun_replaces_the_cleaned_catalogue_and_leaves_nothing_staged(spark,
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("stage-*"))
 
 
+@pytest.mark.parametrize(
+    ("texts", "products", "rejected"),
+    [
+        ([], 0, 0),
+        ([None, "", SCRAPE_HEADER], 0, 0),
+        (["Error 503", "Error 503"], 0, 2),
+        (["," * 10, "," * 10, SCRAPE[2], SCRAPE[2]], 2, 0),
+        (["P2,cut", SCRAPE[2], ",cut", "," * 10], 2, 2),
+    ],
+    ids=["empty", "all skipped", "all rejected", "all accepted", "ids on both sides"],
+)
+def test_odd_scrapes_are_cleaned_and_counted(spark, tmp_path, output, texts, products, rejected):
+    cleaned = clean_scrape(parsed(spark, texts), output)
+    data_dir = add_files(tmp_path, "scrape_records", numbered(texts))
+    assert_matches_sql(cleaned, CLEAN_PRODUCTS_JOB_SQL, data_dir)
+    assert len(published_rows(spark, output, "quarantine")) == rejected
+    assert Output(spark, output).current().notes == {"products": products, "rejected": rejected}
+
+
 @pytest.mark.parametrize("split_bytes", ["128m", "2000"], ids=["whole", "split"])
 def test_csv_files_are_cleaned_like_their_records(spark, tmp_path, output, split_bytes):
     texts = [as_csv(row[name] for name in SCRAPE_COLUMNS) for row in odd_tables()["raw_products"]]
