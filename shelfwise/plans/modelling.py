@@ -30,12 +30,12 @@ def assess_forest(products: DataFrame, output: str, key: str = "asin") -> dict[s
     split = with_split(labelled_examples(products).select(key, *FEATURES, "label"), key)
     target = Output(spark, output)
     with staged(split, partition_by=["data_split"]) as examples, target.publish() as draft:
-        model = TrainingSet.prepare(examples.where(is_train()), key=key).fit_forest()
-        test_rows = examples.where(is_test())
-        sizes = split_sizes(examples).select(F.struct("*")).scalar()
-        metrics = evaluate(score(model, test_rows))
+        sizes = split_sizes(examples).first().asDict()
+        train_rows, test_rows = examples.where(is_train()), examples.where(is_test())
+        model = TrainingSet.prepare(train_rows, key=key, size=sizes["train_rows"]).fit_forest()
+        size_columns = [F.lit(size).cast("long").alias(name) for name, size in sizes.items()]
         findings = {
-            "metrics": metrics.withColumn("sizes", sizes).select("sizes.*", *metrics.columns),
+            "metrics": evaluate(score(model, test_rows)).select(*size_columns, "*"),
             "importances": feature_importances(spark, model),
             "sample_predictions": sample_predictions(model, test_rows, key),
         }

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from shelfwise.ml.features import labelled_examples
+from shelfwise.ml.scoring import feature_importances
+from shelfwise.ml.splits import is_train, with_split
+from shelfwise.ml.training import TrainingSet
 from shelfwise.plans import cleaning, modelling
+from shelfwise.sources.outputs import Output
 from shelfwise.sources.scratch import staged
 from shelfwise.sources.tables import table_path
 from tests.helpers import assert_same_rows, frame, table
@@ -18,7 +23,7 @@ def records(spark, odd_dir):
 
 @pytest.fixture
 def products(spark):
-    return table(spark, "products", learnable_products(200))
+    return table(spark, "products", learnable_products(2000))
 
 
 @pytest.fixture
@@ -37,6 +42,37 @@ def partition_filters(monkeypatch, capsys):
     return filters
 
 
+@pytest.fixture
+def counts(spark, monkeypatch):
+    """The result of every call of ``DataFrame.count``."""
+    frame_type = type(spark.range(0))
+    count, found = frame_type.count, []
+
+    def noted_count(rows):
+        found.append(count(rows))
+        return found[-1]
+
+    monkeypatch.setattr(frame_type, "count", noted_count)
+    return found
+
+
+def test_cleaned_products_are_counted_only_by_the_profile(spark, records, output, counts):
+    cleaned = cleaning.clean_scrape(records, output)
+    notes = Output(spark, output).current().notes
+    assert counts == [notes["rejected"]]
+    assert notes["products"] == cleaned.count()
+
+
+def test_the_split_sizes_spare_the_forest_its_count(spark, products, output, counts):
+    findings = modelling.assess_forest(products, output)
+    assert counts == []
+
+    train_rows = with_split(labelled_examples(products)).where(is_train())
+    expected = feature_importances(spark, TrainingSet.prepare(train_rows).fit_forest())
+    assert counts == [findings["metrics"].first().train_rows]
+    assert_same_rows(findings["importances"].collect(), expected.collect())
+
+
 def test_the_quarantine_reads_only_rejected_records(records, output, partition_filters):
     cleaning.clean_scrape(records, output)
     assert "NOT accepted" in partition_filters["quarantine"]
